@@ -48,15 +48,20 @@ class FraudScoring(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """Each id's first delivery, once.
 
-        ``dropDuplicates`` alone would keep an arbitrary delivery of a batch and shuffle every
-        copy. The aggregate picks the first and merges copies before the shuffle.
+        ``dropDuplicates`` would keep an arbitrary delivery of a batch and shuffle every copy. An
+        aggregate picks the first and merges copies before the shuffle. It reports an id in every
+        batch that has it, so the ids that span more than one batch time are old.
         """
         delivery = F.struct("delivery_id", *FEATURE_INPUTS, "is_fraud")
         return (
             stream.dropna(subset="trans_num")
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy("trans_num")
-            .agg(F.min_by(delivery, "delivery_id").alias("delivery"))
-            .dropDuplicates(["trans_num"])
+            .agg(
+                F.min_by(delivery, "delivery_id").alias("delivery"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
+            .where("is_new")
             .select("trans_num", "delivery.*")
         )
 
