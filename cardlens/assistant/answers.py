@@ -1,5 +1,6 @@
 """Answering a batch of questions: guard each reply, run it, and repair it once if it fails."""
 
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import batched
@@ -65,7 +66,8 @@ class _Runner:
         """``replies`` with the guard's verdict and, where it was safe, an error or a row count."""
         judged = scratch.write("judged", audit.with_verdicts(replies))
         statements = judged.where("is_safe").select("question_id", "cleaned_sql")
-        return judged.join(self._run_all(statements.toLocalIterator(), scratch), "question_id", "left")
+        runs = self._run_all(statements.toLocalIterator(), scratch)
+        return judged.join(runs, "question_id", "left")
 
     def _run_all(self, statements: Iterable[Row], scratch: Folder) -> DataFrame:
         spark, runs = scratch.spark, Versions(scratch.spark, (scratch / "runs").path)
@@ -76,16 +78,21 @@ class _Runner:
         return runs.read_all("results", _RUNS)
 
     def _run_one(self, statement: Row) -> tuple[int, str | None, int | None]:
+        question_id, folder_name = statement.question_id, f"question_id={statement.question_id}"
         try:
             answer = self.render(self.sandbox.select(statement.cleaned_sql))
-            with self.answers.publish(f"question_id={statement.question_id}") as draft:
+            with self.answers.publish(folder_name) as draft:
                 answer.write.mode("append").parquet(draft.path)
-                rows = draft.read(".", answer.schema).count()
-        except Py4JJavaError as failure:
-            return statement.question_id, failure.java_exception.toString(), None
-        except (RefusedStatement, PySparkException) as failure:
-            return statement.question_id, str(failure), None
-        return statement.question_id, None, rows
+        except (RefusedStatement, PySparkException, Py4JJavaError) as failure:
+            return question_id, _complaint(failure), None
+        return question_id, None, self.answers.read(folder_name, answer.schema).count()
+
+
+def _complaint(failure: Exception) -> str:
+    """A failure's message, without the stack trace or query plan that Spark appends to it."""
+    is_raw = isinstance(failure, Py4JJavaError)
+    message = failure.java_exception.toString() if is_raw else str(failure)
+    return re.split(r";\n|\n\tat ", message, maxsplit=1)[0].strip()
 
 
 def run_replies(replies: DataFrame, payments: DataFrame, output: Versions) -> DataFrame:
@@ -104,8 +111,8 @@ def run_replies(replies: DataFrame, payments: DataFrame, output: Versions) -> Da
 
 def answer_questions(
     questions: DataFrame,
-    payments: DataFrame,
     examples: DataFrame,
+    payments: DataFrame,
     respond: Responder,
     output: Versions,
 ) -> DataFrame:

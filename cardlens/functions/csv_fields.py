@@ -2,9 +2,12 @@
 
 Spark's CSV reader is forgiving: it skips empty lines, repairs broken quoting and accepts numbers
 such as ``1e3``. A bulk load has to refuse all of those, so lines are matched against RFC 4180 and
-values against their one permitted spelling before they are cast.
+values against their one permitted spelling before Spark parses and casts them.
 """
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,26 +31,47 @@ _SPELLINGS = {
 }
 
 
-def split_record(line: Column, width: int) -> Column:
-    """A line's fields as written, quotes included; null unless it has exactly ``width`` fields."""
-    is_record = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(is_record, fields)
+def lossless_dialect() -> dict[str, str]:
+    """Reader options under which Spark changes no text and tells null from empty text."""
+    # Spark turns text equal to ``nullValue`` into null even when quoted, so it must match nothing.
+    return {"escape": '"', "lineSep": "\n", "nullValue": uuid.uuid4().hex}
+
+
+def has_fields(line: Column, width: int) -> Column:
+    """Whether the line is exactly ``width`` correctly quoted fields."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
 
 
-def field_text(field: Column) -> Column:
-    """What a field says: null if it is empty and unquoted, else its text without the quoting."""
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+def is_well_spelt(line: Column, columns: Sequence[PaymentColumn]) -> Column:
+    """Whether the line has one field per column, each spelt as its type demands.
+
+    Most lines pass, and this one match then spares them a match per field.
+    """
+
+    def field(column: PaymentColumn) -> str:
+        return _FIELD if column.is_text else f'(?:{_spelling(column)}|"{_spelling(column)}"|)'
 
+    return line.rlike(rf"\A{','.join(map(field, columns))}\z")
 
-def typed_value(text: Column, column: PaymentColumn) -> Column:
+
+def field_texts(line: Column, columns: Sequence[PaymentColumn]) -> Column:
+    """A struct of what each field of a well-formed line says; an unquoted empty field is null."""
+    texts = ", ".join(f"`{column.name}` string" for column in columns)
+    # A field in front keeps the parser from taking the line's first character for a comment mark.
+    return F.from_csv(F.concat(F.lit(","), line), f"_lead string, {texts}", lossless_dialect())
+
+
+def typed_value(text: Column, column: PaymentColumn, spelt: Column | bool = False) -> Column:
     """``text`` as a value of the column's type; null if it is null or does not fit.
 
-    Text stays as it is. Decimals are rounded half away from zero to their scale.
+    Text stays as it is, and decimals are rounded half away from zero to their scale. Where
+    ``spelt`` is true the spelling is known to be right and is not checked again.
     """
-    if isinstance(column.data_type, T.StringType):
+    if column.is_text:
         return F.when(F.length(text) <= column.max_length, text)
-    is_well_spelt = text.rlike(rf"\A *+{_SPELLINGS[type(column.data_type)]} *+\z")
-    return F.when(is_well_spelt, F.trim(text).try_cast(column.data_type))
+    is_castable = F.lit(spelt) | text.rlike(rf"\A{_spelling(column)}\z")
+    return F.when(is_castable, text.try_cast(column.data_type))
+
+
+def _spelling(column: PaymentColumn) -> str:
+    return f" *+{_SPELLINGS[type(column.data_type)]} *+"

@@ -14,32 +14,38 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.ordering import ascending, sort_key
 from cardlens.operators.skew import split_hot
-from cardlens.session import pin
+from cardlens.session import pin, shuffle_width
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
 _SUMMARY = "_summary"
 
 
-def _range_slices(table: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _range_slices(table: DataFrame, order: Sequence[Column], count: int | None) -> DataFrame:
     """Rows in evenly filled slices that follow ``order``. Pin the result before reusing it.
 
     The input partition breaks ties, so that even identical rows can fall into several slices.
+    Without a ``count`` Spark sizes slices by their compressed bytes. That suits distinct rows, but
+    would put copies back together, since they compress to almost nothing.
     """
+    layout = [*order, _SLICE] if count is None else [count, *order, _SLICE]
     return (
         table.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(*order, _SLICE)
+        .repartitionByRange(*layout)
         .withColumn(_SLICE, F.spark_partition_id())
     )
 
 
-def with_position(table: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Number all rows from 1 in ``order``, each slice on its own task."""
-    in_order = _range_slices(table, order).sortWithinPartitions(*order)
+def with_position(
+    table: DataFrame, order: Sequence[Column], slices: int | None = None
+) -> DataFrame:
+    """Add ``position``, counting from 1 in ``order``. Give ``slices`` if rows can be copies."""
+    name = "position"
+    in_order = _range_slices(table, order, slices).sortWithinPartitions(*order)
     numbered = pin(in_order.withColumn(name, F.monotonically_increasing_id()))
-    slices = numbered.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()
+    extents = numbered.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()
     shifts, rows_before = [], 0
-    for number, first_id, rows in sorted(slices):
+    for number, first_id, rows in sorted(extents):
         shifts.append(f"{number}, {rows_before + 1 - first_id}L")
         rows_before += rows
     shift = F.expr(f"CAST(map({', '.join(shifts)}) AS MAP<INT, BIGINT>)")[F.col(_SLICE)]
@@ -55,42 +61,42 @@ class OrderedGroups:
 
     rows: DataFrame
     sliced: DataFrame | None
+    slices: int
     keys: Sequence[str]
     order: Sequence[str]
 
     @classmethod
-    def all_large(cls, table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """For a few groups that all grow with the data, such as the scores of each model."""
-        sliced = pin(_range_slices(table, ascending(*keys, *order)))
-        return cls(sliced, sliced, keys, order)
+    def all_large(
+        cls, table: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+    ) -> Self:
+        """For a few groups that all grow with the data. Give ``slices`` if rows can be copies."""
+        sliced = pin(_range_slices(table, ascending(*keys, *order), slices))
+        return cls(sliced, sliced, max(1, sliced.rdd.getNumPartitions()), keys, order)
 
     @classmethod
     def mostly_small(cls, table: DataFrame, key: str, order: Sequence[str]) -> Self:
         """For many small groups and a few hot ones, such as cards. Only hot groups are cut."""
         ordinary, hot = split_hot(table, key)
-        whole = ordinary.withColumn(_SLICE, F.lit(0))
         if hot is None:
-            return cls(whole, None, [key], order)
-        sliced = pin(_range_slices(hot, ascending(key, *order)))
-        return cls(whole.unionByName(sliced), sliced, [key], order)
+            return cls(ordinary.withColumn(_SLICE, F.lit(0)), None, 1, [key], order)
+        slices = shuffle_width(table.sparkSession)
+        whole = ordinary.withColumn(_SLICE, F.pmod(F.hash(key), slices))
+        sliced = pin(_range_slices(hot, ascending(key, *order), slices))
+        return cls(whole.unionByName(sliced), sliced, slices, [key], order)
 
     def with_running_sums(self, *names: str) -> DataFrame:
         """Add ``<name>_before``, the sum over earlier rows, and ``<name>_total``, over all."""
-        spans = {"before": _earlier_rows, "total": _all_rows}
-        sums = [(f"{name}_{span}", name, frame) for name in names for span, frame in spans.items()]
-        own = F.col(_SUMMARY)
-        from_other_slices = []
+        from_other_slices, added = [], {}
         for name in names:
-            before = F.sum(own[name]).over(_earlier_rows(self._across))
-            elsewhere = F.sum(own[name]).over(_all_rows(self._across)) - _or_zero(own[name])
-            from_other_slices += [before.alias(f"{name}_before"), elsewhere.alias(f"{name}_total")]
+            before, total, own = f"{name}_before", f"{name}_total", F.col(_SUMMARY)[name]
+            from_other_slices += [
+                _sum(own, _earlier_rows(self._across)).alias(before),
+                (_sum(own, _all_rows(self._across)) - _or_zero(own)).alias(total),
+            ]
+            added[before] = _sum(name, _earlier_rows(self._within)) + _or_zero(self._carried(before))
+            added[total] = _sum(name, _all_rows(self._within)) + _or_zero(self._carried(total))
         summary = F.struct(*(F.sum(name).alias(name) for name in names))
         rows = self._carry(summary, F.struct(*from_other_slices))
-        added = {
-            output: _or_zero(F.sum(name).over(frame(self._within)))
-            + _or_zero(self._carried(output))
-            for output, name, frame in sums
-        }
         return rows.withColumns(added).drop(_SLICE, _CARRIED)
 
     def with_previous(self, *names: str) -> DataFrame:
@@ -141,7 +147,8 @@ class OrderedGroups:
             )
             .where(F.col("_pieces") > 1)
         )
-        joined = self.rows.join(F.broadcast(carries), piece == F.col("_piece"), "left")
+        one_task_per_slice = self.rows.repartitionById(self.slices, _SLICE)
+        joined = one_task_per_slice.join(F.broadcast(carries), piece == F.col("_piece"), "left")
         return joined.drop("_piece", "_pieces")
 
     def _carried(self, name: str) -> Column:
@@ -158,3 +165,7 @@ def _all_rows(window: WindowSpec) -> WindowSpec:
 
 def _or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
+
+
+def _sum(values: Column | str, frame: WindowSpec) -> Column:
+    return _or_zero(F.sum(values).over(frame))

@@ -15,6 +15,11 @@ _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks it pays to spread this many rows over."""
+    return max(1, min(shuffle_width(spark), rows // MIN_HOT_ROWS))
+
+
 def hot_keys(table: DataFrame, key: str) -> list:
     """The values of ``key``, null among them, that would fill over half a task on their own.
 

@@ -15,6 +15,7 @@ from cardlens.operators.ordered import OrderedGroups
 from cardlens.operators.rates import fraud_rate
 from cardlens.operators.skew import split_hot
 from cardlens.schema import PAID_AT
+from cardlens.session import shuffle_width
 
 SPIKE_FACTOR = 5
 
@@ -133,8 +134,9 @@ def _recent_by_sweep(payments: DataFrame, hours: int) -> DataFrame:
     )
     readings = payments.select(*_PAYMENT, F.lit(True).alias("is_reading"))
     events = changes.unionByName(readings, allowMissingColumns=True)
+    slices = shuffle_width(payments.sparkSession)
     return (
-        OrderedGroups.all_large(events, ["cc_num"], [PAID_AT, "is_reading", "idx"])
+        OrderedGroups.all_large(events, ["cc_num"], [PAID_AT, "is_reading", "idx"], slices)
         .with_running_sums("payments", "amount")
         .where("is_reading")
         .select(

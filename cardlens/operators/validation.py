@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from cardlens import schema
 from cardlens.errors import SchemaMismatch
-from cardlens.functions.csv_fields import field_text, split_record, typed_value
+from cardlens.functions import csv_fields
 from cardlens.schema import PAYMENT_COLUMNS, PaymentColumn
 
 HEADER_LINE = 1
@@ -35,20 +35,23 @@ def validate(lines: DataFrame) -> DataFrame:
     ``value`` if the field of ``bad_column`` does not fit. Only bad records keep their text.
     Store the result before filtering it, or Spark repeats the parsing inside the filter.
     """
+    line, spelt, texts = F.col("csv_text"), F.col("_spelt"), F.col("_texts")
     names = schema.PAYMENTS.names
-    fields = F.col("_fields")
-    texts = {name: F.col(f"_text_{name}") for name in names}
-    typed = (
-        lines.withColumn("_fields", split_record(F.col("csv_text"), len(names)))
-        .withColumns({f"_text_{name}": field_text(fields[at]) for at, name in enumerate(names)})
-        .withColumns({spec.name: typed_value(texts[spec.name], spec) for spec in PAYMENT_COLUMNS})
-    )
+    is_record = spelt | csv_fields.has_fields(line, len(names))
+    values = {
+        column.name: csv_fields.typed_value(texts[column.name], column, spelt)
+        for column in PAYMENT_COLUMNS
+    }
     misfits = (F.when(texts[name].isNotNull() & F.col(name).isNull(), name) for name in names)
-    reason = F.when(fields.isNull(), "shape").when(F.col("bad_column").isNotNull(), "value")
+    first_misfit = F.get(F.filter(F.array(*misfits), lambda name: name.isNotNull()), 0)
+    reason = F.when(texts.isNull(), "shape").when(F.col("bad_column").isNotNull(), "value")
     return (
-        typed.withColumn("bad_column", F.coalesce(*misfits))
+        lines.withColumn("_spelt", csv_fields.is_well_spelt(line, PAYMENT_COLUMNS))
+        .withColumn("_texts", F.when(is_record, csv_fields.field_texts(line, PAYMENT_COLUMNS)))
+        .withColumns(values)
+        .withColumn("bad_column", first_misfit)
         .withColumn("reason", reason)
-        .withColumn("csv_text", F.when(is_bad(), F.col("csv_text")))
+        .withColumn("csv_text", F.when(is_bad(), line))
         .select(*lines.columns, "reason", "bad_column", *names)
     )
 
@@ -81,8 +84,8 @@ def conform(raw: DataFrame) -> DataFrame:
 
 def _conformed(spec: PaymentColumn, found_type: str) -> Column:
     raw = F.col(spec.name)
-    if found_type == "string" or spec.max_length is not None:
-        value = typed_value(raw.cast("string"), spec)
+    if found_type == "string" or spec.is_text:
+        value = csv_fields.typed_value(raw.cast("string"), spec)
     else:
         value = raw.try_cast(spec.data_type)
     complaint = F.raise_error(f"a value does not fit column {spec.name}")

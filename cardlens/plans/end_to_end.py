@@ -14,12 +14,14 @@ from cardlens.plans.csv_load import BulkLoad
 from cardlens.plans.dashboard import refresh_dashboard
 from cardlens.plans.profile_report import publish_profile
 from cardlens.plans.reports import OVERVIEW
+from cardlens.session import side_by_side
 from cardlens.sources.folders import Folder, Versions
 from cardlens.sources.payments_table import PaymentsTable
 
 log = logging.getLogger(__name__)
 
-STAGES = ("load", "profile", "charts", "models", "dashboard")
+# The stages in each group do not depend on each other and run side by side.
+_STAGES_AFTER_LOAD = (("models", "profile", "charts"), ("dashboard",))
 
 
 class Workflow:
@@ -49,15 +51,13 @@ class Workflow:
         loads = len(self.table.versions.numbers())
         return Versions(self.spark, f"{self.output}/results/{self.run_date}-{loads:04d}/{stage}")
 
-    def run(self, last_stage: str = STAGES[-1]) -> None:
-        """Do what is left to do, up to and including ``last_stage``."""
-        later_stages = STAGES[1 : STAGES.index(last_stage) + 1]
+    def run(self) -> None:
+        """Do whatever is left to do."""
         self.load.run()
-        for stage in later_stages:
-            if self.results(stage).numbers():
-                log.info("stage %s is already finished", stage)
-            else:
-                self._run_stage(stage)
+        for stages in _STAGES_AFTER_LOAD:
+            unfinished = [stage for stage in stages if not self.results(stage).numbers()]
+            log.info("of the stages %s, still to do: %s", stages, unfinished)
+            side_by_side(self.spark, self._run_stage, unfinished)
 
     def _run_stage(self, stage: str) -> None:
         payments, output, models = self.table.read(), self.results(stage), self.results("models")
@@ -79,15 +79,12 @@ class Workflow:
             F.count_if(F.col("status") == "loaded").alias("loaded_files"),
             F.count_if(F.col("status") == "refused").alias("refused_files"),
         )
+        overview = self.results("dashboard").latest().read(OVERVIEW)
+        winner = models.read(training.COMPARISON).where("selected")
         single_rows = {
-            "payments": self.results("dashboard")
-            .latest()
-            .read(OVERVIEW)
-            .select("total", "fraud_count"),
+            "payments": overview.select("total", "fraud_count"),
             "rows": models.read(training.ROW_COUNTS).select("model_rows", "n_test"),
-            "winner": models.read(training.COMPARISON)
-            .where("selected")
-            .select(F.col("model").alias("selected_model"), "f1", "roc_auc"),
+            "winner": winner.select(F.col("model").alias("selected_model"), "f1", "roc_auc"),
         }
         beside = {name: row.select(F.struct("*")).scalar() for name, row in single_rows.items()}
         return files.withColumns(beside).select(*files.columns, *(f"{name}.*" for name in beside))

@@ -125,7 +125,8 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def guarded_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full answers of those recorded first replies that pass the guard and run."""
     replies = _requests(spark, data_dir).selectExpr("question_id", "first_response AS response")
-    rows = answers.run_replies(replies, PAYMENTS.read(spark, data_dir), new_output(spark, "answers"))
+    payments, output = PAYMENTS.read(spark, data_dir), new_output(spark, "answers")
+    rows = answers.run_replies(replies, payments, output)
     return rows.select(F.col("question_id").alias("request_id"), "result_row")
 
 
@@ -134,8 +135,8 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     outcomes = answers.answer_questions(
         requests,
-        PAYMENTS.read(spark, data_dir),
         PROMPT_EXAMPLES.read(spark, data_dir),
+        PAYMENTS.read(spark, data_dir),
         answers.recorded_replies(requests),
         new_output(spark, "answers"),
     )

@@ -88,7 +88,7 @@ DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the workflow on the CSV exports, with a stop after the load, and sum up the results."""
     landing, output = landed_exports(spark, data_dir).path, fresh_path(spark, "workflow")
-    Workflow(spark, landing, RUN_DATE, output).run(last_stage="load")
+    Workflow(spark, landing, RUN_DATE, output).load.run()
     restarted = Workflow(spark, landing, RUN_DATE, output)
     restarted.run()
     return restarted.summary()

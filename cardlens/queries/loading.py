@@ -29,7 +29,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed_field_sql(text: str, column: PaymentColumn) -> str:
-    if column.max_length is not None:
+    if column.is_text:
         return f"CASE WHEN length({text}) <= {column.max_length} THEN {text} END"
     sql_type = column.data_type.simpleString().removesuffix("_ntz")
     spelling = {

@@ -18,6 +18,10 @@ class PaymentColumn(NamedTuple):
     meaning: str
     max_length: int | None = None
 
+    @property
+    def is_text(self) -> bool:
+        return isinstance(self.data_type, T.StringType)
+
 
 _TEXT = T.StringType()
 _LONG = T.LongType()

@@ -8,7 +8,7 @@ streaming checkpoints, this takes an atomic rename and one writer per output fol
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
@@ -37,6 +37,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path())
 
+    def make(self) -> None:
+        self._file_system().mkdirs(self._hadoop_path())
+
     def names(self) -> list[str]:
         """The folder's entries, sorted; none if it does not exist."""
         if not self.exists():
@@ -44,6 +47,11 @@ class Folder:
         entries = self._file_system().listStatus(self._hadoop_path())
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything below the folder matches a pattern with wildcards."""
+        wanted = Folder(self.spark, literal_path(self.path)) / pattern
+        return bool(self._file_system().globStatus(wanted._hadoop_path()))
+
     def qualified_path(self) -> str:
         """The absolute path with its file system, as Spark reports the paths of files."""
         return self._file_system().makeQualified(self._hadoop_path()).toString()
@@ -89,12 +97,11 @@ def _own_folder(folder: Folder) -> Iterator[Folder]:
     """Make a new folder, and remove whatever is left of it when the ``with`` block ends."""
     if folder.exists():
         raise FileExistsError(folder.path)
-    file_system, path = folder._file_system(), folder._hadoop_path()
-    file_system.mkdirs(path)
+    folder.make()
     try:
         yield folder
     finally:
-        file_system.delete(path, True)
+        folder._file_system().delete(folder._hadoop_path(), True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[Folder]:
@@ -131,13 +138,15 @@ class Versions:
             number = max(self.numbers(), default=-1) + 1
         return self.root.publish(self._name(number))
 
-    def read_all(self, name: str, schema: StructType, since: int = 0) -> DataFrame:
-        """The rows of table ``name`` in every version from ``since`` on that has it."""
-        parts = [self[number] / name for number in self.numbers() if number >= since]
-        paths = [literal_path(part.path) for part in parts if part.exists()]
-        if not paths:
+    def read_all(
+        self, name: str, schema: StructType, numbers: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The rows of table ``name`` in all versions that have it, or in the given ones."""
+        versions = "v*" if numbers is None else f"{{{','.join(map(self._name, numbers))}}}"
+        if versions == "{}" or not self.root.has_match(f"{versions}/{name}"):
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(f"{literal_path(self.root.path)}/{versions}/{name}")
 
     @staticmethod
     def _name(number: int) -> str:

@@ -18,15 +18,24 @@ class PaymentsTable:
 
     def read(self) -> DataFrame:
         """All payments; none, but with the declared schema, if nothing has been stored yet."""
-        newest_first = reversed(self.versions.numbers())
-        merged_at = next((n for n in newest_first if (self.versions[n] / MERGED).exists()), None)
-        if merged_at is None:
-            return self.versions.read_all(APPENDED, schema.PAYMENTS)
-        later = self.versions.read_all(APPENDED, schema.PAYMENTS, since=merged_at)
-        return self.versions[merged_at].read(MERGED, schema.PAYMENTS).unionByName(later)
+        since_merge = []
+        for number in reversed(self.versions.numbers()):
+            if (self.versions[number] / MERGED).exists():
+                later = self.versions.read_all(APPENDED, schema.PAYMENTS, since_merge)
+                return self.versions[number].read(MERGED, schema.PAYMENTS).unionByName(later)
+            since_merge.append(number)
+        return self.versions.read_all(APPENDED, schema.PAYMENTS)
 
     def append(self, payments: DataFrame) -> None:
         """Add rows without touching earlier ones; refuse them if their columns do not match."""
         rows = schema.require_schema(payments, schema.PAYMENTS)
         with self.versions.publish() as draft:
             draft.write(APPENDED, rows)
+
+
+def read_payments(spark: SparkSession, path: str) -> DataFrame:
+    """The payments at ``path``, which holds either a :class:`PaymentsTable` or plain Parquet."""
+    table = PaymentsTable(spark, path)
+    if table.versions.numbers():
+        return table.read()
+    return schema.require_schema(spark.read.parquet(path), schema.PAYMENTS)

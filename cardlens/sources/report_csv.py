@@ -1,16 +1,13 @@
 """CSV files of reports, written so that every value can be read back unchanged."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from cardlens.functions.csv_fields import lossless_dialect
 from cardlens.sources.folders import Folder, literal_path
 
-_DIALECT = {
+_LAYOUT = {
     "header": True,
-    "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -19,14 +16,10 @@ _DIALECT = {
 
 def write_csv(report: DataFrame, folder: Folder) -> None:
     """Write with a header. Null is an empty field and empty text is a pair of quotes."""
-    report.write.options(**_DIALECT).csv(folder.path)
+    report.write.options(**_LAYOUT, **lossless_dialect()).csv(folder.path, nullValue="")
 
 
 def read_csv(folder: Folder, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote."""
-    # Spark turns text equal to ``nullValue`` into null even when quoted, so it must match nothing.
-    unused_text = uuid.uuid4().hex
-    reader = folder.spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(
-        literal_path(folder.path), multiLine=True, nullValue=unused_text, mode="FAILFAST"
-    )
+    reader = folder.spark.read.schema(schema).options(**_LAYOUT, **lossless_dialect())
+    return reader.csv(literal_path(folder.path), multiLine=True, mode="FAILFAST")

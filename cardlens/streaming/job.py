@@ -60,9 +60,12 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     def _publish(self, batch: DataFrame, number: int) -> None:
-        if self.versions[number].exists():
+        # A version without this stream's mark is not a replayed batch, and publishing then fails.
+        mark = f"_stream-{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        if (self.versions[number] / mark).exists():
             # Spark saves a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         with self.versions.publish(number) as draft:
             self.write_batch(batch, number, draft)
+            (draft / mark).make()

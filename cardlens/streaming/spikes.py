@@ -47,8 +47,8 @@ class SpikeAlerts(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, number: int, draft: Folder) -> None:
-        last_full = (number - 1) // _FULL_STATE_EVERY * _FULL_STATE_EVERY
-        remembered = self.versions.read_all(_LATEST, _LATEST_PAYMENT, since=last_full)
+        last_full = max(number - 1, 0) // _FULL_STATE_EVERY * _FULL_STATE_EVERY
+        remembered = self.versions.read_all(_LATEST, _LATEST_PAYMENT, range(last_full, number))
         to_remember = batch.select("cc_num", "payment")
         if number % _FULL_STATE_EVERY == 0:
             to_remember = to_remember.unionByName(remembered)
