@@ -2,10 +2,10 @@
 
 import json
 import os
-import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http import HTTPStatus
+from time import sleep
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -71,7 +71,7 @@ class PatientClient:
         """The reply or ``None``, then ``answered``, ``busy`` or ``quota``, then the calls made."""
         for earlier_calls in range(self.max_calls):
             if earlier_calls:
-                time.sleep(self.first_wait_seconds * 2 ** (earlier_calls - 1))
+                sleep(self.first_wait_seconds * 2 ** (earlier_calls - 1))
             try:
                 return self.model(prompt), "answered", earlier_calls + 1
             except QuotaExhausted:

@@ -21,8 +21,9 @@ _SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.ansi.enabled": "true
 # Sources of rows that hold nothing but what the statement itself spells out.
 _INLINE_SOURCES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef"}
 _SPARKS_OWN = "org.apache.spark.sql."
+# Parts of the class names of the steps and expressions that run programs or user-defined code.
 _HOST_CODE = re.compile(
-    r"CallMethodViaReflection|TryReflect|ScriptTransformation|UD[AT]?F|Python|Scala|Hive|"
+    r"CallMethodViaReflection|TryReflect|ScriptTransformation|UD[AT]?F|ScalaAggregator|"
     r"SQL(Scalar|Table)?Function|ApplyFunctionExpression|V2Aggregator"
 )
 

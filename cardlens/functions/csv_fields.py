@@ -33,8 +33,14 @@ _SPELLINGS = {
 
 def lossless_dialect() -> dict[str, str]:
     """Reader options under which Spark changes no text and tells null from empty text."""
-    # Spark turns text equal to ``nullValue`` into null even when quoted, so it must match nothing.
-    return {"escape": '"', "lineSep": "\n", "nullValue": uuid.uuid4().hex}
+    return {
+        "escape": '"',
+        # Left unset, the parser gives this role to the NUL character and drops it from text.
+        "charToEscapeQuoteEscaping": '"',
+        "lineSep": "\n",
+        # Text equal to this becomes null even when it is quoted, so it must match nothing.
+        "nullValue": uuid.uuid4().hex,
+    }
 
 
 def has_fields(line: Column, width: int) -> Column:

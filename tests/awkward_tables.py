@@ -70,10 +70,10 @@ _BAD_LINES = [
 
 _REPLIES = [
     "SELECT 1",
-    "　```sql\nselect 2;\n```\x1c",
+    "\u3000```sql\nselect 2;\n```\x1c",
     "```\r\nSELECT 3\r\n```",
     "```SQL\nSELECT 4\n```",
-    "﻿SELECT 5",
+    "\ufeffSELECT 5",
     "SELECT last_update, Last_Update, walter FROM t",
     "SELECT dropped FROM t; delete from t",
     "SELECTRUNCATE",
