@@ -81,9 +81,11 @@ class PatientClient:
         return None, "busy", self.max_calls
 
     def ask_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """:meth:`ask` for each ``prompt`` of a partition, keeping its ``prompt_hash``."""
+        """:meth:`ask` for each ``prompt`` of a partition, until the quota runs out."""
+        status = None
         for batch in batches:
-            replies = pd.DataFrame(
-                map(self.ask, batch["prompt"]), columns=["response", "call_status", "calls"]
-            )
-            yield replies.assign(prompt_hash=batch["prompt_hash"].to_numpy())
+            replies = []
+            for prompt_hash, prompt in zip(batch["prompt_hash"], batch["prompt"], strict=True):
+                reply, status, calls = (None, status, 0) if status == "quota" else self.ask(prompt)
+                replies.append((reply, status, calls, prompt_hash))
+            yield pd.DataFrame(replies, columns=["response", "call_status", "calls", "prompt_hash"])

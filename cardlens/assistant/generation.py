@@ -1,6 +1,7 @@
 """Batch inference: sending a table of prompts to a hosted model from the executors."""
 
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from cardlens.assistant.audit import with_verdicts
 from cardlens.assistant.client import PatientClient
 from cardlens.assistant.prompts import PromptWriter
 from cardlens.operators.skew import lookup
-from cardlens.sources.folders import Versions
+from cardlens.sources.folders import Versions, scratch_folder
 
 GENERATED = "generated_sql"
 
@@ -27,34 +28,45 @@ _REPLY = schema.struct_of(
 
 @dataclass(frozen=True)
 class ModelResponder:
-    """Gets a reply for every prompt, over at most ``connections`` calls at a time.
+    """Gets a reply for every prompt, with at most ``connections`` calls under way at a time.
 
-    Calls cost time and money, so replies are kept in ``store`` and an equal prompt is never sent
-    again once it is answered. A later run asks only what is new or found the model unavailable.
+    Calls cost time and money, so replies are kept in ``store`` and a prompt is never sent again
+    once it is answered. They are stored in instalments, so that a stop wastes few of them.
     """
 
     client: PatientClient
     store: Versions
     connections: int = 8
+    prompts_per_task: int = 2_000
 
     def __call__(self, prompts: DataFrame) -> DataFrame:
-        """``prompts`` with the ``response``, null if none came, its ``call_status`` and ``calls``."""
+        """Add the ``response``, null if none came, its ``call_status`` and the ``calls`` made."""
         keyed = prompts.withColumn("prompt_hash", F.sha2("prompt", 256))
+        earlier = self.store.numbers()
         known = self.store.read_all(_REPLIES, _REPLY).where(F.col("call_status") == "answered")
-        unasked = keyed.select("prompt_hash", "prompt").distinct().join(known, "prompt_hash", "anti")
-        with self.store.publish() as draft:
-            spread = unasked.repartition(self.connections, "prompt_hash")
-            draft.write(_REPLIES, spread.mapInPandas(self.client.ask_all, _REPLY))
-        replies = known.unionByName(self.store.latest().read(_REPLIES, _REPLY))
-        return lookup(keyed, replies, "prompt_hash").drop("prompt_hash")
+        different = keyed.select("prompt_hash", "prompt").distinct()
+        self._ask(different.join(known, "prompt_hash", "anti"))
+        fresh = self.store.read_all(_REPLIES, _REPLY, self.store.numbers()[len(earlier) :])
+        return lookup(keyed, known.unionByName(fresh), "prompt_hash").drop("prompt_hash")
+
+    def _ask(self, prompts: DataFrame) -> None:
+        """Queue the prompts in small files, and work off one file per connection at a time."""
+        with scratch_folder(self.store.spark, "prompts") as queue:
+            writer = prompts.write.option("maxRecordsPerFile", self.prompts_per_task)
+            writer.mode("append").parquet(queue.path)
+            files = [(queue / name).path for name in queue.names() if name.endswith(".parquet")]
+            for instalment in batched(files, self.connections):
+                queued = queue.spark.read.parquet(*instalment).repartition(self.connections)
+                with self.store.publish() as draft:
+                    draft.write(_REPLIES, queued.mapInPandas(self.client.ask_all, _REPLY))
 
 
 def generate_sql(
     questions: DataFrame, prompts: PromptWriter, respond: Responder, output: Versions
 ) -> DataFrame:
     """Publish the model's SQL for every question, cleaned and judged by the guard but not run."""
-    replies = with_verdicts(respond(prompts.first_tries(questions).select("question_id", "prompt")))
-    generated = replies.drop("prompt")
+    asked = prompts.first_tries(questions).select("question_id", "attempt", "prompt")
+    generated = with_verdicts(respond(asked)).drop("attempt", "prompt")
     with output.publish() as draft:
         draft.write(GENERATED, generated)
     return output.latest().read(GENERATED, generated.schema)

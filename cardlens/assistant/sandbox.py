@@ -16,7 +16,12 @@ from cardlens.functions.sql_text import REQUIRED_OPENING
 
 TABLE_NAME = "transactions"
 
-_SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.ansi.enabled": "true"}
+_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.runSQLOnFiles": "false",
+    # Otherwise a statement could read settings and environment variables as ``${env:NAME}``.
+    "spark.sql.variable.substitute": "false",
+}
 
 # Sources of rows that hold nothing but what the statement itself spells out.
 _INLINE_SOURCES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef"}

@@ -16,7 +16,7 @@ from cardlens.models.features import FeatureEncoder, usable
 from cardlens.models.splitting import stratified_split
 from cardlens.operators.curves import roc_auc
 from cardlens.schema import PAID_AT
-from cardlens.session import pin, side_by_side, small_table
+from cardlens.session import on_all_cores, pin, side_by_side, small_table
 
 type Fit = Callable[[TrainingSet], Classifier]
 
@@ -31,7 +31,8 @@ class Holdout:
     @classmethod
     def of(cls, payments: DataFrame, run_date: date) -> Self:
         encoder = FeatureEncoder.fit(payments, run_date)
-        return cls(encoder, stratified_split(pin(usable(encoder.encode(payments)))))
+        features = pin(usable(encoder.encode(on_all_cores(payments))))
+        return cls(encoder, stratified_split(features))
 
     @property
     def train(self) -> DataFrame:
@@ -61,7 +62,8 @@ def backtest(
     payments: DataFrame, run_date: date, cutoff: datetime, fit: Fit = fit_forest
 ) -> DataFrame:
     """Train on the payments before ``cutoff`` and judge the model on each later month."""
-    features = usable(FeatureEncoder.fit(payments, run_date).encode(payments, keep=[PAID_AT]))
+    encoder = FeatureEncoder.fit(payments, run_date)
+    features = usable(encoder.encode(on_all_cores(payments), keep=[PAID_AT]))
     is_past = F.col(PAID_AT) < clock.wall_clock(cutoff)
     later = fit(TrainingSet.of(features.where(is_past))).score(features.where(~is_past))
     scores = pin(

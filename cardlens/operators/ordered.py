@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -40,16 +41,15 @@ def with_position(
     table: DataFrame, order: Sequence[Column], slices: int | None = None
 ) -> DataFrame:
     """Add ``position``, counting from 1 in ``order``. Give ``slices`` if rows can be copies."""
-    name = "position"
     in_order = _range_slices(table, order, slices).sortWithinPartitions(*order)
-    numbered = pin(in_order.withColumn(name, F.monotonically_increasing_id()))
-    extents = numbered.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()
-    shifts, rows_before = [], 0
+    numbered = pin(in_order.withColumn("position", F.monotonically_increasing_id()))
+    extents = numbered.groupBy(_SLICE).agg(F.min("position"), F.count("*")).collect()
+    shifts, rows_before = [0] * max(1, numbered.rdd.getNumPartitions()), 0
     for number, first_id, rows in sorted(extents):
-        shifts.append(f"{number}, {rows_before + 1 - first_id}L")
+        shifts[number] = rows_before + 1 - first_id
         rows_before += rows
-    shift = F.expr(f"CAST(map({', '.join(shifts)}) AS MAP<INT, BIGINT>)")[F.col(_SLICE)]
-    return numbered.withColumn(name, F.col(name) + shift).drop(_SLICE)
+    shift = F.lit(np.array(shifts, dtype=np.int64))[F.col(_SLICE)]
+    return numbered.withColumn("position", F.col("position") + shift).drop(_SLICE)
 
 
 @dataclass(frozen=True)
@@ -93,8 +93,8 @@ class OrderedGroups:
                 _sum(own, _earlier_rows(self._across)).alias(before),
                 (_sum(own, _all_rows(self._across)) - _or_zero(own)).alias(total),
             ]
-            added[before] = _sum(name, _earlier_rows(self._within)) + _or_zero(self._carried(before))
-            added[total] = _sum(name, _all_rows(self._within)) + _or_zero(self._carried(total))
+            for output, frame in ((before, _earlier_rows), (total, _all_rows)):
+                added[output] = _sum(name, frame(self._within)) + _or_zero(self._carried(output))
         summary = F.struct(*(F.sum(name).alias(name) for name in names))
         rows = self._carry(summary, F.struct(*from_other_slices))
         return rows.withColumns(added).drop(_SLICE, _CARRIED)

@@ -10,6 +10,7 @@ from cardlens import schema
 from cardlens.errors import require_count
 from cardlens.operators import validation
 from cardlens.operators.skew import lookup
+from cardlens.session import on_all_cores
 from cardlens.sources import csv_exports
 from cardlens.sources.folders import Folder, scratch_folder
 from cardlens.sources.payments_table import APPENDED, PaymentsTable
@@ -114,7 +115,7 @@ def sort_out_records(lines: DataFrame, draft: Folder) -> None:
     """
     records = validation.without_headers(lines)
     with scratch_folder(draft.spark, "validated") as scratch:
-        validated = scratch.write("records", validation.validate(records))
+        validated = scratch.write("records", validation.validate(on_all_cores(records)))
         good, bad = draft.write_all(
             {
                 APPENDED: validation.good_records(validated),

@@ -9,7 +9,7 @@ from cardlens import schema
 from cardlens.operators.skew import lookup
 from cardlens.session import small_table
 from cardlens.sources.folders import Folder, scratch_folder
-from cardlens.sources.payments_table import MERGED, PaymentsTable
+from cardlens.sources.payments_table import APPENDED, RETIRED, STORED_IN, PaymentsTable
 
 log = logging.getLogger(__name__)
 
@@ -35,26 +35,27 @@ def newest_deliveries(feed: DataFrame) -> DataFrame:
 def merge_feed(feed: DataFrame, table: PaymentsTable) -> Folder:
     """Let each id's newest delivery replace all stored rows with that id, or join the table.
 
-    The merged table is a new version, so a stop part-way leaves the earlier one readable. Returns
-    that version, which also holds the deliveries that had no id and the counts of the merge.
+    Only the files that hold a corrected id are rewritten, and they are found from the id column
+    alone. The result is a new version, so a stop part-way leaves the earlier table readable.
+    Returns that version, which also holds the deliveries without an id and the merge's counts.
     """
     feed = schema.require_schema(feed, schema.FEED)
-    stored = table.read()
-    with (
-        scratch_folder(feed.sparkSession, "newest") as scratch,
-        table.versions.publish() as draft,
-    ):
-        newest = scratch.write("payments", newest_deliveries(feed).select(*schema.PAYMENTS.names))
-        marked = lookup(stored, newest.select("trans_num", F.lit(1).alias("resent")), "trans_num")
-        untouched = marked.where(F.col("resent").isNull()).select(*schema.PAYMENTS.names)
-        replaced = marked.where(F.col("resent").isNotNull()).select("trans_num").distinct().count()
+    with scratch_folder(table.spark, "merge") as scratch, table.versions.publish() as draft:
+        newest = scratch.write("newest", newest_deliveries(feed).select(*schema.PAYMENTS.names))
+        stored_ids = table.read_by_file().select("trans_num", STORED_IN)
+        matches = lookup(stored_ids, newest.select("trans_num"), "trans_num", "left_semi")
+        outdated = scratch.write("outdated", matches.distinct())
+        corrected_ids = scratch.write("corrected_ids", outdated.select("trans_num").distinct())
+        retired = draft.write(RETIRED, outdated.select(STORED_IN).distinct())
+        survivors = lookup(table.read_by_file(retired), corrected_ids, "trans_num", "left_anti")
+
+        replaced = corrected_ids.count()
         added = newest.count() - replaced
-        counts = small_table(draft.spark, [(added, replaced)], "added bigint, replaced bigint")
         draft.write_all(
             {
-                MERGED: untouched.unionByName(newest),
+                APPENDED: newest.unionByName(survivors.drop(STORED_IN)),
                 SET_ASIDE: feed.where(F.col("trans_num").isNull()),
-                COUNTS: counts,
+                COUNTS: small_table(table.spark, [(added, replaced)], "added long, replaced long"),
             }
         )
     log.info("merged the feed: %d payments added, %d replaced", added, replaced)

@@ -63,6 +63,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """A stored table ready for costly work per row; it is shuffled only if cores would idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -1,37 +1,61 @@
-"""The stored payments table, which loads add to and merges rewrite."""
+"""The stored payments table, which loads add to and merges correct."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cardlens import schema
-from cardlens.sources.folders import Versions
+from cardlens.session import small_table
+from cardlens.sources.folders import Versions, literal_path
+
+# Each version adds rows. A merge also names the earlier Parquet files that its rows replace.
+APPENDED = "payments"
+RETIRED = "retired_files"
 
-# A version holds either rows that join the table, or the whole table as a merge left it.
-APPENDED = "appended"
-MERGED = "merged"
+STORED_IN = "stored_in"
+
+_FILE_NAMES = schema.struct_of(stored_in=StringType())
 
 
 class PaymentsTable:
     """Typed payments in a versioned Parquet folder. The table has no key and keeps repeats."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.versions = Versions(spark, path)
 
-    def read(self) -> DataFrame:
-        """All payments; none, but with the declared schema, if nothing has been stored yet."""
-        since_merge = []
-        for number in reversed(self.versions.numbers()):
-            if (self.versions[number] / MERGED).exists():
-                later = self.versions.read_all(APPENDED, schema.PAYMENTS, since_merge)
-                return self.versions[number].read(MERGED, schema.PAYMENTS).unionByName(later)
-            since_merge.append(number)
-        return self.versions.read_all(APPENDED, schema.PAYMENTS)
-
     def append(self, payments: DataFrame) -> None:
         """Add rows without touching earlier ones; refuse them if their columns do not match."""
         rows = schema.require_schema(payments, schema.PAYMENTS)
         with self.versions.publish() as draft:
             draft.write(APPENDED, rows)
 
+    def read(self) -> DataFrame:
+        """All payments; none, but with the declared schema, if nothing has been stored yet."""
+        return self.read_by_file().drop(STORED_IN)
+
+    def read_by_file(self, only: DataFrame | None = None) -> DataFrame:
+        """The payments, or those of ``only`` some files, with their file's name in ``stored_in``.
+
+        Files are picked by name from the listing that Spark needs anyway to plan a scan.
+        """
+        numbers = self.versions.numbers()
+        written = self.versions.read_all(APPENDED, schema.PAYMENTS, numbers).inputFiles()
+        paths = {uri.rpartition("/")[2]: literal_path(unquote(uri)) for uri in written}
+        names = paths.keys() - _names(self.versions.read_all(RETIRED, _FILE_NAMES, numbers))
+        if only is not None:
+            names &= _names(only)
+        if not names:
+            return small_table(self.spark, [], schema.PAYMENTS).withColumn(STORED_IN, F.lit(""))
+        rows = self.spark.read.schema(schema.PAYMENTS).parquet(*sorted(map(paths.get, names)))
+        return rows.withColumn(STORED_IN, F.col("_metadata.file_name"))
+
+
+def _names(files: DataFrame) -> set[str]:
+    return {row[STORED_IN] for row in files.collect()}
+
 
 def read_payments(spark: SparkSession, path: str) -> DataFrame:
     """The payments at ``path``, which holds either a :class:`PaymentsTable` or plain Parquet."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cardlens.session import using_settings
 from cardlens.sources.folders import Folder, Versions
 
 
@@ -19,6 +20,7 @@ class StreamJob(ABC):
 
     input_schema: ClassVar[StructType]
     output_mode: ClassVar[str] = "append"
+    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         self.spark = spark
@@ -37,23 +39,26 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, every: str | None = None, max_files: int = 10_000) -> StreamingQuery:
-        """Start or resume the job, taking up to ``max_files`` files into each micro-batch.
+    def start(self, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Start or resume the job.
 
-        It looks for files at the interval ``every``, such as ``"1 minute"``. Without one it
-        stops when it has caught up.
+        It looks for files at the interval ``every``, such as ``"1 minute"``, or without one stops
+        when it has caught up. A micro-batch takes all new files or the oldest ``max_files``; give
+        that to a job that needs its rows in order only if each file's rows follow the last one's.
         """
         reader = self.spark.readStream.schema(self.input_schema)
-        stream = reader.option("maxFilesPerTrigger", max_files).parquet(self.inbox)
+        if max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.versions.root / "_checkpoint").path)
-            .trigger(**trigger)
-            .foreachBatch(self._publish)
-            .start()
-        )
+        with using_settings(self.spark, self.settings):
+            return (
+                self.transform(reader.parquet(self.inbox))
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", (self.versions.root / "_checkpoint").path)
+                .trigger(**trigger)
+                .foreachBatch(self._publish)
+                .start()
+            )
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""

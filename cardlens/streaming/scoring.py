@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from cardlens import schema
 from cardlens.models.features import FEATURE_INPUTS
 from cardlens.models.scorer import Scorer
-from cardlens.session import pin, using_settings
+from cardlens.session import pin
 from cardlens.sources.folders import Folder
 from cardlens.streaming.job import StreamJob
 
@@ -36,15 +35,12 @@ class FraudScoring(StreamJob):
 
     input_schema = schema.FEED
     output_mode = "update"
+    settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, scorer: Scorer):
         super().__init__(spark, inbox, output)
         self.scorer = scorer
 
-    def start(self, every: str | None = None, max_files: int = 10_000) -> StreamingQuery:
-        with using_settings(self.spark, _STATE_ON_DISK):
-            return super().start(every, max_files)
-
     def transform(self, stream: DataFrame) -> DataFrame:
         """Each id's first delivery, once.
 

@@ -30,7 +30,7 @@ _PAYMENT_VALUES = {
     "idx": range(-3, 60),
     "trans_date_trans_time": _TIMES,
     "cc_num": [9999999999999999] * 7 + [9999999999999998, *range(-1, 13)],
-    "merchant": ["", " ", 'Say "hi", Ltd', "two\nlines", "cr\r\nlf", "#1", "a\\", "😀", *"ABCDEFGH"],
+    "merchant": ["", " ", 'Say "hi", Co', "l\nf", "cr\r\nlf", "#1", "a\\", "😀", *"ABCDEFGH"],
     "category": ["a_net", "a_pos", "b_net", "_net", "_pos", "A_NET", "", " a", "ｚ", "😀"],
     "amt": ["-50.01", "-0.01", 0, "0.01", 10, 10, 50, 50, "50.01", 60, "1999.99", 2000, 99999999],
     "gender": ["M", "F", "M", "F", "f", ""],

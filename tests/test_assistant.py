@@ -79,7 +79,8 @@ def test_prompts_hold_their_parts_verbatim_and_in_order(spark, examples):
     ]
     questions = table(spark, schema.QUESTIONS, asked)
     first, blank = writer.first_tries(questions).collect()
-    repair, retry = sorted(writer.repairs(questions, table(spark, schema.ATTEMPTS, failed)).collect())
+    attempts = table(spark, schema.ATTEMPTS, failed)
+    repair, retry = sorted(writer.repairs(questions, attempts).collect())
 
     described = ["transactions", *(f"- {name} " for name in schema.PAYMENTS.names)]
     lessons = ["First %s question?", "SELECT 1", "Second {question}?", "SELECT 2"]
@@ -168,6 +169,9 @@ class TestSandbox:
             sandbox.select(statement.format(path=secret_path))
         assert not spark.catalog.tableExists("made")
 
+    def test_the_hosts_environment_is_not_substituted(self, sandbox):
+        assert rows_of(sandbox.select("SELECT '${env:PATH}'")) == [("${env:PATH}",)]
+
 
 def test_answers_are_whole_and_one_failure_spares_the_others(spark, output):
     rows = payments(spark, {"amt": 0}, {"amt": 2, "job": None}, {"amt": 2, "job": None})
@@ -190,8 +194,8 @@ def test_answers_are_whole_and_one_failure_spares_the_others(spark, output):
 def test_recorded_example_questions_agree_with_the_reports(spark, sample_dir):
     answered = assistant.guarded_select(spark, sample_dir)
     assert set(column_of(answered, "request_id")) == {1, 2, 3, 4, 5, 7}
-    reports = {1: amounts.avg_amount_by_label, 2: rates.top_categories_by_rate, 3: cards.busiest_card}
-    for request_id, report in reports.items():
+    reports = amounts.avg_amount_by_label, rates.top_categories_by_rate, cards.busiest_card
+    for request_id, report in enumerate(reports, start=1):
         found = answered.where(F.col("request_id") == request_id).select("result_row")
         assert_same_rows(found, answers.as_text(report(spark, sample_dir)))
 

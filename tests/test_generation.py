@@ -4,6 +4,7 @@ import io
 import json
 from urllib.error import HTTPError, URLError
 
+import pandas as pd
 import pytest
 
 from cardlens import schema
@@ -44,6 +45,13 @@ def test_only_a_busy_model_is_asked_again(monkeypatch, events, outcome, expected
     assert waits == expected_waits
 
 
+def test_no_more_calls_are_made_once_the_quota_is_used_up():
+    prompts = pd.DataFrame({"prompt_hash": list("abc"), "prompt": list("abc")})
+    (replies,) = PatientClient(scripted("SELECT 1", QuotaExhausted())).ask_all([prompts])
+    assert list(replies["call_status"]) == ["answered", "quota", "quota"]
+    assert list(replies["calls"]) == [1, 1, 0]
+
+
 def test_other_errors_are_not_hidden():
     with pytest.raises(PermissionError):
         PatientClient(scripted(PermissionError())).ask("prompt")
@@ -64,7 +72,8 @@ def test_the_endpoint_sends_the_prompt_and_the_key(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("status", "raised"), [(503, ModelBusy), (None, ModelBusy), (429, QuotaExhausted), (401, HTTPError)]
+    ("status", "raised"),
+    [(503, ModelBusy), (None, ModelBusy), (429, QuotaExhausted), (401, HTTPError)],
 )
 def test_the_endpoint_tells_passing_failures_from_lasting_ones(monkeypatch, status, raised):
     failure = HTTPError("", status, "", {}, None) if status else URLError("no route")
@@ -84,10 +93,11 @@ def test_equal_prompts_are_sent_once_and_a_rerun_asks_only_what_is_open(spark, t
             calls.add(1)
             question = prompt.rpartition("\n")[2]
             if question not in known:
-                raise QuotaExhausted
+                raise ModelBusy
             return known[question]
 
-        responder = ModelResponder(PatientClient(model), Versions(spark, str(tmp_path / "kept")), 2)
+        kept = Versions(spark, str(tmp_path / "kept"))
+        responder = ModelResponder(PatientClient(model, max_calls=1), kept, 2, prompts_per_task=1)
         generated = generate_sql(questions, prompts, responder, output)
         return rows_of(generated, "question_id", "cleaned_sql", "reason")
 
@@ -97,3 +107,4 @@ def test_equal_prompts_are_sent_once_and_a_rerun_asks_only_what_is_open(spark, t
     assert calls.value == 3
     assert_same_rows(generate({"": "SELECT 2"}), [*answered, (4, "SELECT 2", "safe")])
     assert calls.value == 4
+    assert len(generate({})) == 5 and calls.value == 4

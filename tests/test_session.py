@@ -36,6 +36,7 @@ def test_a_single_machine_gets_a_temporary_folder():
 
 def test_settings_are_put_back(spark):
     before = spark.conf.getAll
-    with using_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.cbo.enabled": "true"}):
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.cbo.enabled": "true"}
+    with using_settings(spark, settings):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.getAll == before

@@ -26,7 +26,7 @@ from tests.builders import assert_same_rows, column_of, feed, payments, rows_of
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return PaymentsTable(spark, str(tmp_path / "table"))
+    return PaymentsTable(spark, str(tmp_path / "table [100%]"))
 
 
 def test_a_version_is_never_published_twice(spark, output):
@@ -76,6 +76,14 @@ class TestMerge:
         table.append(payments(spark, {"trans_num": "later", "amt": 5}))
         assert_same_rows(rows_of(table.read(), "trans_num", "amt"), [*merged, ("later", 5)])
 
+    def test_only_files_with_a_corrected_id_are_rewritten(self, table, deliveries):
+        before = rows_of(table.read_by_file(), "trans_num", "stored_in")
+        corrected_files = {file for name, file in before if name == "fixed"}
+        other_files = {file for _, file in before} - corrected_files
+        feed_merge.merge_feed(deliveries, table)
+        after = set(column_of(table.read_by_file(), "stored_in"))
+        assert other_files and other_files <= after and not corrected_files & after
+
     def test_a_stop_leaves_the_earlier_table(self, table, deliveries, monkeypatch):
         before, write_all = rows_of(table.read()), Folder.write_all
 
