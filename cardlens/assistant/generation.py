@@ -54,8 +54,7 @@ class ModelResponder:
         with scratch_folder(self.store.spark, "prompts") as queue:
             writer = prompts.write.option("maxRecordsPerFile", self.prompts_per_task)
             writer.mode("append").parquet(queue.path)
-            files = [(queue / name).path for name in queue.names() if name.endswith(".parquet")]
-            for instalment in batched(files, self.connections):
+            for instalment in batched(queue.paths("*.parquet"), self.connections):
                 queued = queue.spark.read.parquet(*instalment).repartition(self.connections)
                 with self.store.publish() as draft:
                     draft.write(_REPLIES, queued.mapInPandas(self.client.ask_all, _REPLY))

@@ -111,6 +111,7 @@ class Classifier:
 
     def save(self, folder: Folder) -> None:
         """Store the model under its name in ``folder``."""
+        (folder / self.name).make()
         if self.model is not None:
             self.model.save((folder / self.name / "model").path)
         if self.scaler is not None:
@@ -118,9 +119,11 @@ class Classifier:
 
     @classmethod
     def load(cls, folder: Folder, name: str) -> Self:
-        model_type, model, scaler = _MODEL_TYPES[name], None, None
+        if not (folder / name).exists():
+            raise FileNotFoundError(f"{folder.path} holds no model named {name}")
+        model = scaler = None
         if (folder / name / "model").exists():
-            model = model_type.load((folder / name / "model").path)
+            model = _MODEL_TYPES[name].load((folder / name / "model").path)
         if (folder / name / "scaler").exists():
             scaler = Scaler.load(folder / name)
         return cls(name, model, scaler)

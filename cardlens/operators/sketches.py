@@ -64,20 +64,16 @@ def heavy_cards(payments: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The known cards that each made at least one in ``one_in`` of the payments with a card.
 
     A frequent-items sketch names at most ``2 * one_in`` candidates and cannot miss such a card.
-    A second scan counts the candidates and lumps all others, so no shuffle is as long as the list
-    of cards.
+    Only the candidates are then counted, so no shuffle is as long as the list of cards.
     """
-    cards = payments.select("cc_num").where(F.col("cc_num").isNotNull())
+    cards = payments.select("cc_num").dropna()
     sketch = _few_partitions(cards).freqItems(["cc_num"], support=0.5 / one_in)
-    candidates = sketch.select(F.explode("cc_num_freqItems").alias("candidate"))
-    counts = (
-        cards.join(F.broadcast(candidates), F.col("cc_num") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("cc_num"))
+    candidates = sketch.select(F.explode("cc_num_freqItems").alias("cc_num"))
+    return (
+        cards.join(F.broadcast(candidates), "cc_num", "left_semi")
+        .groupBy("cc_num")
         .agg(F.count("*").alias("estimated_transactions"))
-    )
-    all_payments = cards.agg(F.count("*")).scalar()
-    return counts.where(
-        F.col("cc_num").isNotNull() & (F.col("estimated_transactions") * one_in >= all_payments)
+        .where(F.col("estimated_transactions") * one_in >= cards.agg(F.count("*")).scalar())
     )
 
 

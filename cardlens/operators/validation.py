@@ -31,13 +31,13 @@ def without_headers(lines: DataFrame) -> DataFrame:
 def validate(lines: DataFrame) -> DataFrame:
     """Check each ``csv_text`` and add ``reason``, ``bad_column`` and the typed payment columns.
 
-    ``reason`` is null for a good record, ``shape`` if the line is not one field per column, and
-    ``value`` if the field of ``bad_column`` does not fit. Only bad records keep their text.
-    Store the result before filtering it, or Spark repeats the parsing inside the filter.
+    ``reason`` is null for a good record, ``shape`` if the line is not UTF-8 with one field per
+    column, and ``value`` if the field of ``bad_column`` does not fit. Only bad records keep their
+    text. Store the result before filtering it, or Spark repeats the parsing inside the filter.
     """
     line, spelt, texts = F.col("csv_text"), F.col("_spelt"), F.col("_texts")
     names = schema.PAYMENTS.names
-    is_record = spelt | csv_fields.has_fields(line, len(names))
+    is_record = F.is_valid_utf8(line) & (spelt | csv_fields.has_fields(line, len(names)))
     values = {
         column.name: csv_fields.typed_value(texts[column.name], column, spelt)
         for column in PAYMENT_COLUMNS
@@ -66,9 +66,9 @@ def good_records(validated: DataFrame) -> DataFrame:
     return validated.where(~is_bad()).select(*GOOD_RECORDS.names)
 
 
-def bad_records(validated: DataFrame) -> DataFrame:
+def bad_records(validated: DataFrame, *also: str) -> DataFrame:
     """The rejected records, unchanged, each with its file, line and reason."""
-    return validated.where(is_bad()).select(*BAD_RECORDS.names)
+    return validated.where(is_bad()).select(*BAD_RECORDS.names, *also)
 
 
 def conform(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,17 +25,20 @@ SETTLED_FILES = schema.struct_of(
     records=T.LongType(),
     bad_records=T.LongType(),
 )
+_QUARANTINED = T.StructType([*validation.BAD_RECORDS, T.StructField("file_path", T.StringType())])
 
 
 class BulkLoad:
     """Loads the exports of a landing folder into a table, each whole or not at all.
 
-    An export with any bad record is refused, and its bad records go to a quarantine. A batch's
-    rows and the list of the files that it settled are published in one step, so a load that stops
-    at any point can simply be run again.
+    An export with any bad record is refused and its bad records go to a quarantine; once mended,
+    it must land under a new name. A batch's rows and the list of the files that it settled are
+    published in one step, so a load that stops at any point can simply be run again.
     """
 
     def __init__(self, landing: Folder, table: PaymentsTable, files_per_batch: int = 10_000):
+        if files_per_batch < 1:
+            raise ValueError("a batch must take at least one file")
         self.landing = landing
         self.table = table
         self.files_per_batch = files_per_batch
@@ -62,8 +65,8 @@ class BulkLoad:
         return self.settled().where(F.col("status") == "refused")
 
     def quarantine(self) -> DataFrame:
-        """The records for which exports were refused."""
-        return self.table.versions.read_all(QUARANTINE, validation.BAD_RECORDS)
+        """The records for which exports were refused, each with the file that holds it."""
+        return self.table.versions.read_all(QUARANTINE, _QUARANTINED)
 
     def audit(self) -> DataFrame:
         """:meth:`settled` beside the rows and frauds that were really stored for each export."""
@@ -88,14 +91,20 @@ class BulkLoad:
             stored = draft.write_all(
                 {
                     APPENDED: validation.good_records(accepted),
-                    QUARANTINE: validation.bad_records(records),
+                    QUARANTINE: validation.bad_records(records, "file_path"),
                 }
             )
             rows, frauds = stored[APPENDED].agg(F.count("*"), F.count_if("is_fraud")).first()
-            loaded_files, expected_rows = loaded.agg(F.count("*"), F.sum("records")).first()
-            require_count("the loaded exports", rows, expected_rows or 0)
-        refused_files = len(entries) - loaded_files
-        log.info("loaded %d rows, %d of them frauds; refused %d files", rows, frauds, refused_files)
+            _check_and_report(files.collect(), rows, frauds)
+
+
+def _check_and_report(batch_files: list[Row], rows: int, frauds: int) -> None:
+    loaded = [file for file in batch_files if file.status == "loaded"]
+    require_count("the loaded exports", rows, sum(file.records for file in loaded))
+    log.info("%d exports gave %d rows, %d of them frauds", len(loaded), rows, frauds)
+    for file in batch_files:
+        if file.status == "refused":
+            log.warning("refused %s: %d bad records", file.file_name, file.bad_records)
 
 
 def _verdict_per_file(lines: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def resumable_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     def new_load(**settings: int) -> BulkLoad:
         return BulkLoad(landing, PaymentsTable(spark, table_path), **settings)
 
-    new_load(files_per_batch=csv_exports.list_exports(landing).count() // 2).run_batch()
+    half = max(1, csv_exports.list_exports(landing).count() // 2)
+    new_load(files_per_batch=half).run_batch()
     new_load().run()
     with_nothing_new = new_load()
     with_nothing_new.run()

@@ -50,7 +50,7 @@ def read_lines(landing: Folder, entries: Sequence[str]) -> DataFrame:
 
 
 def number_lines(landing: Folder, stored_lines: DataFrame) -> DataFrame:
-    """Give stored lines their export's ``file_name`` and their ``line_no`` in their own file."""
+    """Give stored lines their export's ``file_name`` and their ``line_no`` in ``file_path``."""
     block = F.concat_ws("@", "file_path", "block_start").alias("block")
     earlier_blocks = Window.partitionBy("file_path").orderBy("block_start")
     lines_before = F.sum("lines").over(earlier_blocks) - F.col("lines")
@@ -66,7 +66,7 @@ def number_lines(landing: Folder, stored_lines: DataFrame) -> DataFrame:
     return (
         lookup(stored_lines.select("*", block), pin(blocks), "block")
         .withColumn("line_no", F.col("sequence") + F.col("shift"))
-        .drop("block", "file_path", "block_start", "sequence", "shift")
+        .drop("block", "block_start", "sequence", "shift")
     )
 
 

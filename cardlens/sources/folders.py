@@ -42,15 +42,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The folder's entries, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self._file_system().listStatus(self._hadoop_path())
-        return sorted(entry.getPath().getName() for entry in entries)
+        return [path.rpartition("/")[2] for path in self.paths("*")]
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether anything below the folder matches a pattern with wildcards."""
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted paths below the folder that match a pattern with wildcards."""
         wanted = Folder(self.spark, literal_path(self.path)) / pattern
-        return bool(self._file_system().globStatus(wanted._hadoop_path()))
+        matches = self._file_system().globStatus(wanted._hadoop_path())
+        return sorted(match.getPath().toString() for match in matches or [])
 
     def qualified_path(self) -> str:
         """The absolute path with its file system, as Spark reports the paths of files."""
@@ -142,11 +140,11 @@ class Versions:
         self, name: str, schema: StructType, numbers: Iterable[int] | None = None
     ) -> DataFrame:
         """The rows of table ``name`` in all versions that have it, or in the given ones."""
-        versions = "v*" if numbers is None else f"{{{','.join(map(self._name, numbers))}}}"
-        if versions == "{}" or not self.root.has_match(f"{versions}/{name}"):
+        wanted = ["v*"] if numbers is None else [self._name(number) for number in numbers]
+        paths = self.root.paths("{" + ",".join(wanted) + "}/" + name) if wanted else []
+        if not paths:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema)
-        return reader.parquet(f"{literal_path(self.root.path)}/{versions}/{name}")
+        return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
 
     @staticmethod
     def _name(number: int) -> str:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder as the source and one output version per batch."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 from cardlens.session import using_settings
 from cardlens.sources.folders import Folder, Versions
 
+# A stream copies the session's settings as it starts, and must not catch another job's.
+_ONE_START_AT_A_TIME = Lock()
+
 
 class StreamJob(ABC):
     """Follows the Parquet files that arrive in ``inbox`` and publishes results in ``output``.
@@ -20,13 +24,16 @@ class StreamJob(ABC):
 
     input_schema: ClassVar[StructType]
     output_mode: ClassVar[str] = "append"
-    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         self.spark = spark
         self.inbox = inbox
         self.versions = Versions(spark, output)
 
+    def settings(self) -> dict[str, str]:
+        """Session settings for this job alone."""
+        return {}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose state Spark keeps."""
         return stream
@@ -50,7 +57,7 @@ class StreamJob(ABC):
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with using_settings(self.spark, self.settings):
+        with _ONE_START_AT_A_TIME, using_settings(self.spark, self.settings()):
             return (
                 self.transform(reader.parquet(self.inbox))
                 .writeStream.outputMode(self.output_mode)

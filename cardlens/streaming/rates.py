@@ -15,10 +15,20 @@ from cardlens.streaming.job import StreamJob
 _RATES = "rates"
 
 
-class CategoryRates(StreamJob):
+class _LiveRates(StreamJob):
+    input_schema = schema.PAYMENTS
+
+    def settings(self) -> dict[str, str]:
+        """Every batch commits every state partition, so this small state gets one per core."""
+        return {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+
+    def read(self) -> DataFrame:
+        return self.versions.latest().read(_RATES)
+
+
+class CategoryRates(_LiveRates):
     """Publishes the fraud rate of every category after each batch."""
 
-    input_schema = schema.PAYMENTS
     output_mode = "complete"
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -27,14 +37,10 @@ class CategoryRates(StreamJob):
     def write_batch(self, batch: DataFrame, number: int, draft: Folder) -> None:
         draft.write(_RATES, batch.hint("rebalance"))
 
-    def read(self) -> DataFrame:
-        return self.versions.latest().read(_RATES)
 
-
-class HourlyWindows(StreamJob):
+class HourlyWindows(_LiveRates):
     """Keeps payments, frauds and losses per clock hour; late payments correct earlier hours."""
 
-    input_schema = schema.PAYMENTS
     output_mode = "update"
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -50,6 +56,3 @@ class HourlyWindows(StreamJob):
             earlier = self.versions[number - 1].read(_RATES, changed.schema)
             hours = earlier.join(changed, "window_start", "anti").unionByName(changed)
         draft.write(_RATES, hours.hint("rebalance"))
-
-    def read(self) -> DataFrame:
-        return self.versions.latest().read(_RATES)

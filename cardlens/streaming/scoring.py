@@ -21,13 +21,7 @@ _SCORE = schema.struct_of(
     prediction=T.BooleanType(),
 )
 
-# No payment id is ever forgotten, so the state has to live on disk rather than on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class FraudScoring(StreamJob):
@@ -35,12 +29,18 @@ class FraudScoring(StreamJob):
 
     input_schema = schema.FEED
     output_mode = "update"
-    settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, scorer: Scorer):
         super().__init__(spark, inbox, output)
         self.scorer = scorer
 
+    def settings(self) -> dict[str, str]:
+        """No payment id is ever forgotten, so the state lives on disk rather than on the heap."""
+        return {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """Each id's first delivery, once.
 

@@ -118,7 +118,8 @@ class TestBulkLoad:
         load.run()
         assert sorted(column_of(load.table.read(), "idx")) == [2, 3, 4]
         assert column_of(load.refused(), "file_name") == ["gap.csv"]
-        assert rows_of(load.quarantine()) == [("gap.csv", 3, "shape", None, "")]
+        (bad,) = load.quarantine().collect()
+        assert bad[:5] == ("gap.csv", 3, "shape", None, "") and bad.file_path.endswith("/gap.csv")
         assert_same_rows(
             load.audit(),
             [
@@ -130,6 +131,12 @@ class TestBulkLoad:
             ],
         )
 
+    def test_text_in_another_encoding_is_refused_not_garbled(self, landing, new_load):
+        (landing / "latin.csv").write_bytes(f"h\n{csv_line(merchant='Café')}".encode("latin-1"))
+        load = new_load()
+        load.run()
+        assert column_of(load.refused(), "file_name") == ["latin.csv"]
+
     def test_a_file_read_in_blocks_loses_only_its_header(self, spark, landing, new_load):
         lines = [csv_line(idx=number) for number in range(1, 301)]
         (landing / "good.csv").write_text("\n".join(lines))

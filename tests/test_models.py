@@ -138,3 +138,9 @@ def test_without_frauds_nothing_is_fitted_and_nothing_is_scored(spark, output):
     assert published.read(classifiers.IMPORTANCES).isEmpty()
     verdicts = Scorer.load(published).score(feed(spark, {}), keep=["delivery_id"])
     assert rows_of(verdicts) == [(0, False, False, None, None)]
+
+
+def test_asking_for_a_model_that_was_not_trained_is_an_error(spark, output):
+    published = training.train_scorer(payments(spark, {}), RUN_DATE, output)
+    with pytest.raises(FileNotFoundError, match="boosted"):
+        Scorer.load(published, "boosted")

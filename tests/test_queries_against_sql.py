@@ -1,15 +1,21 @@
-"""Every ready-made query that has a ``_SQL`` constant gives what DuckDB gives for that SQL."""
+"""Every ready-made query that has a ``_SQL`` constant gives what DuckDB gives for that SQL.
+
+The queries run on the sample tables, and on the awkward ones as if those were huge.
+"""
 
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
 import duckdb
 import pytest
 
 from cardlens import queries
-from tests.builders import assert_same_rows
+from tests.builders import assert_same_rows, rows_of
+from tests.conftest import pretending_tables_are_huge
 
 
 def _queries_with_sql():
@@ -18,25 +24,44 @@ def _queries_with_sql():
         for name, query in inspect.getmembers(module, inspect.isfunction):
             sql = getattr(module, f"{name.upper()}_SQL", None)
             if sql is not None and query.__module__ == module.__name__:
-                yield pytest.param(query, sql, id=name)
+                yield query, sql
+
+
+SQL_OF = dict(_queries_with_sql())
+
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
-def _compare(spark, query, sql, data_dir):
-    database = duckdb.connect()
+
+@pytest.fixture(scope="module")
+def database(data_dir):
+    connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.read_parquet(str(files)).create_view(path.stem)
-    result, expected = query(spark, data_dir), database.sql(sql)
-    assert result.columns == expected.columns
-    expected_rows = expected.fetchall()
-    assert expected_rows
-    assert_same_rows(result, expected_rows)
+        connection.read_parquet(str(files)).create_view(path.stem)
+    return connection
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir, awkward_dir):
+    """The finished run of each selected query. Small queries mostly wait, so they run together."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result.columns, rows_of(result)
 
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in own_tests)
+    size = pretending_tables_are_huge(spark) if data_dir == awkward_dir else nullcontext()
+    with size, ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in selected}
 
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-class TestQuery:
-    def test_on_the_sample_tables(self, spark, sample_dir, query, sql):
-        _compare(spark, query, sql, sample_dir)
 
-    def test_on_awkward_tables_as_if_large(self, spark, awkward_dir, as_if_large, query, sql):
-        _compare(spark, query, sql, awkward_dir)
+@pytest.mark.parametrize("query", SQL_OF)
+def test_query_agrees_with_its_sql(runs, database, query):
+    columns, rows = runs[query].result()
+    expected = database.sql(SQL_OF[query])
+    assert columns == expected.columns and rows
+    assert_same_rows(rows, expected.fetchall())
