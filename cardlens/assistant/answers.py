@@ -78,7 +78,7 @@ class _Runner:
         return runs.read_all("results", _RUNS)
 
     def _run_one(self, statement: Row) -> tuple[int, str | None, int | None]:
-        question_id, folder_name = statement.question_id, f"question_id={statement.question_id}"
+        question_id, folder_name = statement.question_id, _answer_folder(statement.question_id)
         try:
             answer = self.render(self.sandbox.select(statement.cleaned_sql))
             with self.answers.publish(folder_name) as draft:
@@ -88,6 +88,15 @@ class _Runner:
         return question_id, None, self.answers.read(folder_name, answer.schema).count()
 
 
+def _answer_folder(question_id: int) -> str:
+    return f"question_id={question_id}"
+
+
+def stored_answer(version: Folder, question_id: int) -> DataFrame:
+    """The rows with which a published run answered one question."""
+    return (version / ANSWERS).read(_answer_folder(question_id))
+
+
 def _complaint(failure: Exception) -> str:
     """A failure's message, without the stack trace or query plan that Spark appends to it."""
     is_raw = isinstance(failure, Py4JJavaError)

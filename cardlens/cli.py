@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens import schema
-from cardlens.assistant.answers import answer_questions
+from cardlens.assistant import answers
 from cardlens.assistant.client import ChatEndpoint, PatientClient
 from cardlens.assistant.generation import ModelResponder
 from cardlens.assistant.sandbox import Sandbox
@@ -24,7 +24,7 @@ from cardlens.plans.feed_merge import COUNTS, merge_feed
 from cardlens.plans.profile_report import profile_numbers, publish_profile
 from cardlens.plans.rate_refresh import MonthlyRates
 from cardlens.plans.scoring import score_deliveries
-from cardlens.session import build_session
+from cardlens.session import build_session, small_table
 from cardlens.sources.database import Database
 from cardlens.sources.folders import Folder, Versions
 from cardlens.sources.payments_table import PaymentsTable, read_payments
@@ -64,6 +64,7 @@ _OPTIONS = {
     "split-on": {"help": "integer column by which the read is divided", "default": "idx"},
     "secret-variable": {"help": "environment variable with the password or key", "default": None},
     "statement": {"help": "one SELECT over the table transactions"},
+    "question": {"help": "a question about the payments"},
     "questions": {"help": "Parquet with question_id and question"},
     "examples": {"help": "Parquet with example_id, question and sql_text"},
     "endpoint": {"help": "HTTP address of a chat-completions service"},
@@ -154,15 +155,29 @@ def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def _ask(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Answer a table of plain-language questions with SQL from a hosted language model."""
+    """Answer one plain-language question with SQL from a hosted language model."""
+    question = small_table(spark, [(1, None, given.question)], schema.QUESTIONS)
+    outcomes, output = _answer_all(question, given)
+    outcome = outcomes.first()
+    if outcome.final_sql is None:
+        return outcomes
+    print(outcome.final_sql)
+    return answers.stored_answer(output.latest(), outcome.question_id)
+
+
+def _ask_many(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Answer a table of questions in the same way, and store each answer."""
+    outcomes, _ = _answer_all(spark.read.parquet(given.questions), given)
+    return outcomes
+
+
+def _answer_all(questions: DataFrame, given: argparse.Namespace) -> tuple[DataFrame, Versions]:
+    spark = questions.sparkSession
     model = ChatEndpoint(given.endpoint, given.language_model, given.secret_variable)
-    return answer_questions(
-        spark.read.parquet(given.questions),
-        spark.read.schema(schema.PROMPT_EXAMPLES).parquet(given.examples),
-        read_payments(spark, given.payments),
-        ModelResponder(PatientClient(model), Versions(spark, f"{given.output}/replies")),
-        Versions(spark, f"{given.output}/answers"),
-    )
+    respond = ModelResponder(PatientClient(model), Versions(spark, f"{given.output}/replies"))
+    examples, payments = spark.read.parquet(given.examples), read_payments(spark, given.payments)
+    output = Versions(spark, f"{given.output}/runs")
+    return answers.answer_questions(questions, examples, payments, respond, output), output
 
 
 def _stream(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -188,6 +203,8 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return workflow.summary()
 
 
+_ASSISTANT_OPTIONS = "payments examples endpoint language-model secret-variable output"
+
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "run": (_run, "landing run-date output"),
     "load": (_load, "landing table"),
@@ -200,7 +217,8 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "score": (_score, "feed training model output"),
     "dashboard": (_dashboard, "payments training scores run-date output"),
     "sql": (_sql, "payments statement"),
-    "ask": (_ask, "payments questions examples endpoint language-model secret-variable output"),
+    "ask": (_ask, f"question {_ASSISTANT_OPTIONS}"),
+    "ask-many": (_ask_many, f"questions {_ASSISTANT_OPTIONS}"),
     "stream": (_stream, "job inbox output every"),
     "stream-scores": (_stream_scores, "inbox training model output every"),
 }

@@ -35,7 +35,10 @@ COEFFICIENTS = "logistic_coefficients"
 CONVERGENCE = "logistic_convergence"
 IMPORTANCES = "feature_importance"
 
-_MAX_ROWS_PER_PARTITION = 1_000_000
+_MIN_PARTITIONS = 8
+_MIN_ROWS_PER_PARTITION = 2_500
+_MAX_ROWS_PER_PARTITION = 500_000
+
 _MODEL_TYPES = {
     "logistic": LogisticRegressionModel,
     "forest": RandomForestClassificationModel,
@@ -74,8 +77,9 @@ class TrainingSet:
 
 
 def _partitions_for(rows: int) -> int:
-    """Few partitions, since each sends its own histograms in every pass, but none too large."""
-    return math.ceil(max(1, math.sqrt(rows) / 40, rows / _MAX_ROWS_PER_PARTITION))
+    """Large partitions, since each sends its own histograms in every pass, but not too few."""
+    for_small_sets = min(_MIN_PARTITIONS, rows / _MIN_ROWS_PER_PARTITION)
+    return math.ceil(max(1, for_small_sets, rows / _MAX_ROWS_PER_PARTITION))
 
 
 def _feature_vector(scaler: Scaler | None) -> Column:

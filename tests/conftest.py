@@ -12,6 +12,7 @@ from cardlens.operators import skew
 from cardlens.session import build_session, using_settings
 from cardlens.sources.folders import Versions
 from tests.awkward_tables import write_awkward_tables
+from tests.builders import csv_line
 
 
 @pytest.fixture(scope="session")
@@ -75,3 +76,15 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def output(spark: SparkSession, tmp_path: Path) -> Versions:
     return Versions(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def exports(tmp_path: Path) -> Path:
+    """A landing folder: one export of 51 payments whose frauds are large, and a broken one."""
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    records = [csv_line(idx=n, amt=900 + n, is_fraud=True) for n in range(10)]
+    records += [csv_line(idx=n, amt=n) for n in range(10, 50)] + [csv_line(gender="U")]
+    (folder / "good.csv").write_text("\n".join(["header", *records]))
+    (folder / "bad.csv").write_text("header\nnot a record")
+    return folder

@@ -1,6 +1,6 @@
 """Every ready-made query that has a ``_SQL`` constant gives what DuckDB gives for that SQL.
 
-The queries run on the sample tables, and on the awkward ones as if those were huge.
+The queries run on the sample tables, on the awkward ones as if those were huge, and on empty ones.
 """
 
 import importlib
@@ -14,6 +14,8 @@ import duckdb
 import pytest
 
 from cardlens import queries
+from cardlens.sources import tables
+from tests.awkward_tables import write_table
 from tests.builders import assert_same_rows, rows_of
 from tests.conftest import pretending_tables_are_huge
 
@@ -30,7 +32,16 @@ def _queries_with_sql():
 SQL_OF = dict(_queries_with_sql())
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in vars(tables).values():
+        if isinstance(table, tables.InputTable):
+            write_table(folder, table, [], files=1)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -60,8 +71,9 @@ def runs(request, spark, data_dir, awkward_dir):
 
 
 @pytest.mark.parametrize("query", SQL_OF)
-def test_query_agrees_with_its_sql(runs, database, query):
+def test_query_agrees_with_its_sql(runs, database, data_dir, empty_dir, query):
     columns, rows = runs[query].result()
     expected = database.sql(SQL_OF[query])
-    assert columns == expected.columns and rows
+    assert columns == expected.columns
+    assert rows or data_dir == empty_dir
     assert_same_rows(rows, expected.fetchall())
