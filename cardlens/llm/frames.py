@@ -1,8 +1,10 @@
 """DataFrame and Column helpers that the corpus operators share."""
 
+import pickle
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.session import pin, using_settings
@@ -20,6 +22,16 @@ def settle(table: DataFrame) -> DataFrame:
         return pin(table.select("*"))
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a bounded ``value`` together with its classes, as Spark does for task code."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 

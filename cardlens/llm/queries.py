@@ -1,17 +1,38 @@
 """Each corpus operator over a whole table of a data folder, with texts reduced to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.llm.bpe import Vocabulary
 from cardlens.llm.frames import settle, text_or_empty, word_count
+from cardlens.llm.inner_products import top_inner_products
+from cardlens.llm.language_model import PitmanYorModel
 from cardlens.llm.line_dedup import drop_repeated_lines
 from cardlens.llm.mixing import mix_sources
+from cardlens.llm.near_dedup import Similarity, near_duplicate_groups
+from cardlens.llm.neighbours import nearest_neighbours
+from cardlens.llm.quality import QualityClassifier
 from cardlens.llm.substring_dedup import remove_repeated_passages
 from cardlens.llm.suffix_dedup import remove_later_copies
-from cardlens.llm.tables import read_documents
+from cardlens.llm.tables import read_documents, read_embeddings, read_labels
+from cardlens.llm.tokenizing import encode_documents
 
 # The standard mix: weights that repeat over the sources, the budget and the cap on repetition.
 STANDARD_MIX = {"weights": (3, 1, 2), "budget_share": 1.5, "max_epochs": 2}
+STANDARD_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in one of ``folds`` parts that any tool can recompute from its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score. The labels of a third are held out to judge the scores by."""
+    documents, held_out = read_documents(spark, data_dir), _in_fold(1, 3)
+    classifier = QualityClassifier.fit(documents, read_labels(spark, data_dir).where(~held_out))
+    scored = classifier.score(documents.select("doc_id", "text"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +72,40 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+TOP_K_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS whole
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.whole, v.whole)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+
+def top_k_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five exact best inner products, among all vectors, of every fiftieth vector."""
+    vectors = read_embeddings(spark, data_dir)
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5, scale=256.0)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of what they decode to."""
+    vocabulary, ids = Vocabulary.load(STANDARD_VOCABULARY), F.col("ids")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    return encode_documents(documents, vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside its source's target."""
     size = word_count(text_or_empty()).alias("size")
@@ -60,6 +115,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked at a Jaccard similarity of 0.85."""
+    return near_duplicate_groups(read_documents(spark, data_dir), Similarity(threshold=0.85))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model that has not seen a seventh of them."""
+    documents, held_out = read_documents(spark, data_dir), _in_fold(2, 7)
+    model = PitmanYorModel.fit(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.corpus.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found, among all vectors, for every hundredth vector."""
+    vectors = read_embeddings(spark, data_dir)
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once all passages of 35 words that occur twice are removed."""
     return remove_repeated_passages(read_documents(spark, data_dir), min_words=35).select(
