@@ -2,25 +2,73 @@
 
 import json
 import os
+import sys
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from email.utils import mktime_tz, parsedate_tz
 from http import HTTPStatus
-from time import sleep
+from http.client import HTTPException
+from threading import Event
+from time import sleep, time
+from typing import ClassVar, NamedTuple
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pandas as pd
+from pyspark import cloudpickle
 
-# Takes a prompt and returns the reply. It must be picklable.
-Model = Callable[[str], str]
+# This module travels with each job, so executors need not have cardlens installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Takes a prompt and returns the reply. It must be picklable and safe to call from several threads.
+Model = Callable[[str], str | None]
 
-class ModelBusy(Exception):
-    """The service failed for the moment; the same call may work shortly."""
+ANSWERED = "answered"
 
 
-class QuotaExhausted(Exception):
-    """The account may make no more calls for now; trying again at once is pointless."""
+class CallFailed(Exception):
+    """A call that brought no reply. ``retry_after`` is the wait that the service asks for."""
+
+    status: ClassVar[str]
+    may_pass: ClassVar[bool] = False
+
+    def __init__(self, message: str = "", retry_after: float = 0):
+        super().__init__(message)
+        self.retry_after = retry_after
+
+
+class ModelBusy(CallFailed):
+    """The service failed for the moment."""
+
+    status, may_pass = "busy", True
+
+
+class QuotaExhausted(CallFailed):
+    """The account may make no more calls for now."""
+
+    status, may_pass = "quota", True
+
+
+class PromptRejected(CallFailed):
+    """The service will not take this prompt, for instance because it is too long."""
+
+    status = "rejected"
+
+
+class AccessDenied(CallFailed):
+    """The service will take no prompt with this key."""
+
+    status = "denied"
+
+
+class Reply(NamedTuple):
+    """How a prompt fared: its ``response`` or the service's ``complaint``, after some ``calls``."""
+
+    response: str | None
+    call_status: str
+    calls: int
+    complaint: str | None = None
 
 
 @dataclass(frozen=True)
@@ -36,7 +84,7 @@ class ChatEndpoint:
     key_variable: str | None = None
     timeout_seconds: float = 60
 
-    def __call__(self, prompt: str) -> str:
+    def __call__(self, prompt: str) -> str | None:
         headers = {"Content-Type": "application/json"}
         if self.key_variable:
             headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
@@ -46,46 +94,103 @@ class ChatEndpoint:
             with urlopen(request, timeout=self.timeout_seconds) as reply:
                 return json.load(reply)["choices"][0]["message"]["content"]
         except HTTPError as error:
-            if error.code == HTTPStatus.TOO_MANY_REQUESTS:
-                raise QuotaExhausted from error
-            if error.code >= HTTPStatus.INTERNAL_SERVER_ERROR:
-                raise ModelBusy from error
-            raise
-        except OSError as error:
-            raise ModelBusy from error
+            raise _failure_of(error) from error
+        except (OSError, HTTPException, json.JSONDecodeError, LookupError) as error:
+            raise ModelBusy(repr(error)) from error
+
+
+def _failure_of(error: HTTPError) -> CallFailed:
+    if error.code in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN):
+        return AccessDenied(str(error))
+    if error.code == HTTPStatus.TOO_MANY_REQUESTS:
+        return QuotaExhausted(str(error), _retry_after(error))
+    if error.code >= HTTPStatus.INTERNAL_SERVER_ERROR or error.code == HTTPStatus.REQUEST_TIMEOUT:
+        return ModelBusy(str(error), _retry_after(error))
+    return PromptRejected(str(error))
+
+
+def _retry_after(error: HTTPError) -> float:
+    """The seconds that a ``Retry-After`` header asks for, as a number or as a date."""
+    header = error.headers.get("Retry-After", "").strip()
+    if moment := parsedate_tz(header):
+        return mktime_tz(moment) - time()
+    return int(header) if header.isdecimal() else 0
 
 
 @dataclass(frozen=True)
 class PatientClient:
-    """Asks a model, and waits twice as long each time that it is busy.
+    """Asks a model, and waits twice as long each time that it is busy or out of quota."""
 
-    Errors other than :class:`ModelBusy` and :class:`QuotaExhausted`, such as a wrong key, are
-    raised, since every other call would meet them too.
-    """
+    # The columns that make up a request, and the failures that every further prompt would meet.
+    inputs: ClassVar[tuple[str, ...]] = ("prompt",)
+    stoppers: ClassVar[dict[str, type[CallFailed]]] = {
+        failure.status: failure for failure in (QuotaExhausted, AccessDenied)
+    }
 
     model: Model
     max_calls: int = 4
     first_wait_seconds: float = 1.0
+    max_wait_seconds: float = 300.0
 
-    def ask(self, prompt: str) -> tuple[str | None, str, int]:
-        """The reply or ``None``, then ``answered``, ``busy`` or ``quota``, then the calls made."""
-        for earlier_calls in range(self.max_calls):
-            if earlier_calls:
-                sleep(self.first_wait_seconds * 2 ** (earlier_calls - 1))
+    def ask(self, prompt: str) -> Reply:
+        """Call until there is a reply, a lasting failure, or no call or patience left."""
+        calls = 0
+        while True:
+            calls += 1
             try:
-                return self.model(prompt), "answered", earlier_calls + 1
-            except QuotaExhausted:
-                return None, "quota", earlier_calls + 1
-            except ModelBusy:
-                continue
-        return None, "busy", self.max_calls
-
-    def ask_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """:meth:`ask` for each ``prompt`` of a partition, until the quota runs out."""
-        status = None
-        for batch in batches:
-            replies = []
-            for prompt_hash, prompt in zip(batch["prompt_hash"], batch["prompt"], strict=True):
-                reply, status, calls = (None, status, 0) if status == "quota" else self.ask(prompt)
-                replies.append((reply, status, calls, prompt_hash))
-            yield pd.DataFrame(replies, columns=["response", "call_status", "calls", "prompt_hash"])
+                return Reply(self.model(prompt), ANSWERED, calls)
+            except CallFailed as failure:
+                wait = max(self.first_wait_seconds * 2 ** (calls - 1), failure.retry_after)
+                if not failure.may_pass or calls >= self.max_calls or wait > self.max_wait_seconds:
+                    return Reply(None, failure.status, calls, str(failure))
+                sleep(wait)
+
+    def ask_all(self, batches: Iterator[pd.DataFrame], threads: int) -> Iterator[pd.DataFrame]:
+        """A :class:`Reply` for each request of a partition, with ``threads`` calls under way.
+
+        After one of the ``stoppers`` the remaining requests stay open and get no row. The caller
+        must then store the replies so far and fail.
+        """
+        stopped = Event()
+
+        def answer(request: tuple) -> tuple | None:
+            request_hash, *inputs = request
+            if stopped.is_set():
+                return None
+            reply = self.ask(*inputs)
+            if reply.call_status in self.stoppers:
+                stopped.set()
+            return *reply, request_hash
+
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                requests = batch[["request_hash", *self.inputs]].itertuples(index=False)
+                replies = filter(None, pool.map(answer, requests))
+                yield pd.DataFrame(replies, columns=[*Reply._fields, "request_hash"])
+
+
+@dataclass(frozen=True)
+class ReplayClient(PatientClient):
+    """Retries in the same way against each request's ``recording``, a JSON list of its calls.
+
+    A recording says nothing about other prompts, so no failure in it stops the job. Calls beyond
+    its end, and unknown outcomes, count as a busy service.
+    """
+
+    inputs = ("prompt", "recording")
+    stoppers = {}
+
+    model: Model | None = None
+    first_wait_seconds: float = 0.0
+
+    def ask(self, prompt: str, recording: str = "[]") -> Reply:
+        calls = iter(json.loads(recording))
+        failures = {failure.status: failure for failure in (QuotaExhausted, PromptRejected)}
+
+        def play(_: str) -> str | None:
+            call = next(calls, {})
+            if call.get("outcome") == "reply":
+                return call.get("response")
+            raise failures.get(call.get("outcome"), ModelBusy)(call.get("response") or "")
+
+        return PatientClient.ask(replace(self, model=play), prompt)

@@ -1,17 +1,18 @@
 """Batch inference: sending a table of prompts to a hosted model from the executors."""
 
+import math
 from dataclasses import dataclass
-from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlens import schema
 from cardlens.assistant.answers import Responder
 from cardlens.assistant.audit import with_verdicts
-from cardlens.assistant.client import PatientClient
+from cardlens.assistant.client import ANSWERED, PatientClient, ReplayClient
 from cardlens.assistant.prompts import PromptWriter
+from cardlens.errors import require_count
 from cardlens.operators.skew import lookup
 from cardlens.sources.folders import Versions, scratch_folder
 
@@ -22,42 +23,87 @@ _REPLY = schema.struct_of(
     response=T.StringType(),
     call_status=T.StringType(),
     calls=T.LongType(),
-    prompt_hash=T.StringType(),
+    complaint=T.StringType(),
+    request_hash=T.StringType(),
 )
 
 
 @dataclass(frozen=True)
 class ModelResponder:
-    """Gets a reply for every prompt, with at most ``connections`` calls under way at a time.
+    """Sends every prompt, with up to ``tasks`` times ``calls_per_task`` calls under way.
 
-    Calls cost time and money, so replies are kept in ``store`` and a prompt is never sent again
-    once it is answered. They are stored in instalments, so that a stop wastes few of them.
+    ``tasks`` is by default the number of cores. Calls cost time and money, so replies are kept in
+    ``store`` and a prompt is never sent again once it is answered. They are stored in instalments,
+    so that a stop wastes few of them.
+
+    A rejected prompt, or one for which the service stays busy, costs only itself. If the quota
+    stays exhausted or the key is refused, the replies so far are stored and the failure is raised;
+    a later run asks only for the rest.
     """
 
     client: PatientClient
     store: Versions
-    connections: int = 8
+    tasks: int | None = None
+    calls_per_task: int = 4
     prompts_per_task: int = 2_000
 
     def __call__(self, prompts: DataFrame) -> DataFrame:
-        """Add the ``response``, null if none came, its ``call_status`` and the ``calls`` made."""
-        keyed = prompts.withColumn("prompt_hash", F.sha2("prompt", 256))
+        """Add ``response``, null if none came, ``call_status``, ``calls`` and ``complaint``."""
+        keyed = prompts.withColumn("request_hash", F.sha2(F.concat(*self.client.inputs), 256))
         earlier = self.store.numbers()
-        known = self.store.read_all(_REPLIES, _REPLY).where(F.col("call_status") == "answered")
-        different = keyed.select("prompt_hash", "prompt").distinct()
-        self._ask(different.join(known, "prompt_hash", "anti"))
+        known = self.store.read_all(_REPLIES, _REPLY).where(F.col("call_status") == ANSWERED)
+        different = keyed.select("request_hash", *self.client.inputs).distinct()
+        self._ask(different.join(known, "request_hash", "anti"))
         fresh = self.store.read_all(_REPLIES, _REPLY, self.store.numbers()[len(earlier) :])
-        return lookup(keyed, known.unionByName(fresh), "prompt_hash").drop("prompt_hash")
-
-    def _ask(self, prompts: DataFrame) -> None:
-        """Queue the prompts in small files, and work off one file per connection at a time."""
-        with scratch_folder(self.store.spark, "prompts") as queue:
-            writer = prompts.write.option("maxRecordsPerFile", self.prompts_per_task)
-            writer.mode("append").parquet(queue.path)
-            for instalment in batched(queue.paths("*.parquet"), self.connections):
-                queued = queue.spark.read.parquet(*instalment).repartition(self.connections)
-                with self.store.publish() as draft:
-                    draft.write(_REPLIES, queued.mapInPandas(self.client.ask_all, _REPLY))
+        return lookup(keyed, known.unionByName(fresh), "request_hash").drop("request_hash")
+
+    def _ask(self, requests: DataFrame) -> None:
+        """Queue the requests in order of a hash, so that an instalment reads only its own range."""
+        spark = self.store.spark
+        tasks = self.tasks or spark.sparkContext.defaultParallelism
+        turn = F.shiftrightunsigned(F.xxhash64("request_hash"), 11) / 2**53
+        in_order = requests.withColumn("turn", turn).orderBy("turn")
+        with scratch_folder(spark, "prompts") as scratch:
+            queue = scratch.write("queue", in_order)
+            waiting = queue.count()
+            instalments = math.ceil(waiting / (tasks * self.prompts_per_task))
+            sent = 0
+            for number in range(instalments):
+                first, end = number / instalments, (number + 1) / instalments
+                due = queue.where((F.col("turn") >= first) & (F.col("turn") < end))
+                sent += self._send(due.repartition(tasks))
+        require_count("the replies", sent, waiting)
+
+    def _send(self, requests: DataFrame) -> int:
+        client, threads = self.client, self.calls_per_task
+        replies = requests.mapInPandas(lambda batches: client.ask_all(batches, threads), _REPLY)
+        with self.store.publish() as draft:
+            by_status = draft.write(_REPLIES, replies).groupBy("call_status")
+            outcomes = by_status.agg(F.count("*"), F.max("complaint")).collect()
+        for status, _, complaint in outcomes:
+            if status in client.stoppers:
+                raise client.stoppers[status](f"{complaint}; the replies so far are stored")
+        return sum(count for _, count, _ in outcomes)
+
+
+def replayed_calls(calls: DataFrame, store: Versions) -> Responder:
+    """A responder that gets, for each ``question_id``, what its recorded ``calls`` got in turn."""
+    client = ReplayClient()
+    turn = F.row_number().over(Window.partitionBy("question_id").orderBy("call_id"))
+    in_order = F.array_sort(F.collect_list(F.struct("turn", "outcome", "response")))
+    recordings = (
+        calls.distinct()
+        .withColumn("turn", turn)
+        .where(F.col("turn") <= client.max_calls)
+        .groupBy("question_id")
+        .agg(F.to_json(in_order).alias("recording"))
+    )
+
+    def respond(prompts: DataFrame) -> DataFrame:
+        requests = prompts.join(recordings, "question_id", "left").fillna({"recording": "[]"})
+        return ModelResponder(client, store)(requests).drop("recording")
+
+    return respond
 
 
 def generate_sql(

@@ -28,8 +28,14 @@ class PromptWriter:
     worked_examples: str
 
     @classmethod
-    def of(cls, payments_schema: StructType, examples: DataFrame) -> Self:
-        return cls(_describe(payments_schema), _join_examples(examples))
+    def of(
+        cls,
+        payments_schema: StructType,
+        examples: DataFrame,
+        max_example_characters: int = MAX_EXAMPLE_CHARACTERS,
+    ) -> Self:
+        """Raises, rather than leave an example out, if together they are too long."""
+        return cls(_describe(payments_schema), _join_examples(examples, max_example_characters))
 
     def first_tries(self, questions: DataFrame) -> DataFrame:
         """A first-try prompt for every question."""
@@ -88,9 +94,9 @@ def _describe(payments_schema: StructType) -> str:
     return "\n".join([f"The only table is {TABLE_NAME}, with these columns:", *lines])
 
 
-def _join_examples(examples: DataFrame) -> str:
+def _join_examples(examples: DataFrame, max_characters: int) -> str:
     text: Column = F.format_string("Asked: %s\nAnswered: %s\n\n", "question", "sql_text")
     characters = examples.agg(F.sum(F.length(text))).first()[0] or 0
-    if characters > MAX_EXAMPLE_CHARACTERS:
+    if characters > max_characters:
         raise ValueError(f"{characters} characters of examples do not fit into a prompt")
     return "".join(example for _, example in sorted(examples.select("example_id", text).collect()))

@@ -69,6 +69,8 @@ _OPTIONS = {
     "examples": {"help": "Parquet with example_id, question and sql_text"},
     "endpoint": {"help": "HTTP address of a chat-completions service"},
     "language-model": {"help": "name of the model at that service"},
+    "tasks": {"help": "tasks that call the model (default: all cores)", "type": int, "default": None},
+    "calls-per-task": {"help": "calls that each task has under way", "type": int, "default": 4},
     "job": {"choices": list(_STREAMS)},
     "inbox": {"help": "folder in which the stream's Parquet files arrive"},
     "every": {"help": "interval such as '1 minute' (default: stop when done)", "default": None},
@@ -174,7 +176,8 @@ def _ask_many(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def _answer_all(questions: DataFrame, given: argparse.Namespace) -> tuple[DataFrame, Versions]:
     spark = questions.sparkSession
     model = ChatEndpoint(given.endpoint, given.language_model, given.secret_variable)
-    respond = ModelResponder(PatientClient(model), Versions(spark, f"{given.output}/replies"))
+    replies = Versions(spark, f"{given.output}/replies")
+    respond = ModelResponder(PatientClient(model), replies, given.tasks, given.calls_per_task)
     examples, payments = spark.read.parquet(given.examples), read_payments(spark, given.payments)
     output = Versions(spark, f"{given.output}/runs")
     return answers.answer_questions(questions, examples, payments, respond, output), output
@@ -203,7 +206,9 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return workflow.summary()
 
 
-_ASSISTANT_OPTIONS = "payments examples endpoint language-model secret-variable output"
+_ASSISTANT_OPTIONS = (
+    "payments examples endpoint language-model secret-variable tasks calls-per-task output"
+)
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "run": (_run, "landing run-date output"),

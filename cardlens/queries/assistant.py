@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.assistant import answers, audit
+from cardlens.assistant import answers, audit, generation
 from cardlens.assistant.prompts import PromptWriter
 from cardlens.functions.sql_text import FORBIDDEN_KEYWORDS
 from cardlens.queries.common import new_output
-from cardlens.sources.tables import ATTEMPTS, PAYMENTS, PROMPT_EXAMPLES, QUESTIONS, REQUESTS
+from cardlens.sources.tables import (
+    ATTEMPTS,
+    MODEL_CALLS,
+    PAYMENTS,
+    PROMPT_EXAMPLES,
+    QUESTIONS,
+    REQUESTS,
+)
 
 
 def sql_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +125,16 @@ def sql_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return writer.first_tries(questions).unionByName(writer.repairs(questions, attempts))
 
 
+def generate_sql_for_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question with the SQL that it gets, with retries, from a recording of the model."""
+    return generation.generate_sql(
+        QUESTIONS.read(spark, data_dir),
+        PromptWriter.of(PAYMENTS.declared, PROMPT_EXAMPLES.read(spark, data_dir)),
+        generation.replayed_calls(MODEL_CALLS.read(spark, data_dir), new_output(spark, "replies")),
+        new_output(spark, "generated-sql"),
+    )
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return REQUESTS.read(spark, data_dir).withColumnRenamed("request_id", "question_id")
 

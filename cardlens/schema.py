@@ -85,6 +85,7 @@ ATTEMPTS = struct_of(
     response=_TEXT,
     error=_TEXT,
 )
+MODEL_CALLS = struct_of(call_id=_LONG, question_id=_LONG, outcome=_TEXT, response=_TEXT)
 REQUESTS = struct_of(request_id=_LONG, question=_TEXT, first_response=_TEXT, repair_response=_TEXT)
 PROMPT_EXAMPLES = struct_of(example_id=_LONG, question=_TEXT, sql_text=_TEXT)
 

@@ -34,6 +34,7 @@ FEED = InputTable("card_feed", schema.FEED)
 SCORE_LOG = InputTable("score_log", schema.SCORE_LOG)
 QUESTIONS = InputTable("analyst_questions", schema.QUESTIONS)
 ATTEMPTS = InputTable("sql_attempts", schema.ATTEMPTS)
+MODEL_CALLS = InputTable("model_calls", schema.MODEL_CALLS)
 REQUESTS = InputTable("adhoc_requests", schema.REQUESTS)
 PROMPT_EXAMPLES = InputTable("prompt_examples", schema.PROMPT_EXAMPLES)
 

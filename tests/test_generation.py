@@ -2,6 +2,7 @@
 
 import io
 import json
+from threading import Barrier
 from urllib.error import HTTPError, URLError
 
 import pandas as pd
@@ -9,14 +10,36 @@ import pytest
 
 from cardlens import schema
 from cardlens.assistant import client
-from cardlens.assistant.client import ChatEndpoint, ModelBusy, PatientClient, QuotaExhausted
-from cardlens.assistant.generation import ModelResponder, generate_sql
+from cardlens.assistant.client import (
+    AccessDenied,
+    ChatEndpoint,
+    ModelBusy,
+    PatientClient,
+    PromptRejected,
+    QuotaExhausted,
+)
+from cardlens.assistant.generation import ModelResponder, generate_sql, replayed_calls
 from cardlens.assistant.prompts import PromptWriter
 from cardlens.session import small_table
 from cardlens.sources.folders import Versions
 from tests.builders import assert_same_rows, rows_of
 
 
+@pytest.fixture
+def prompts(spark):
+    return PromptWriter.of(schema.PAYMENTS, small_table(spark, [], schema.PROMPT_EXAMPLES))
+
+
+@pytest.fixture
+def kept(spark, tmp_path):
+    return Versions(spark, str(tmp_path / "kept"))
+
+
+def numbered_questions(spark, count):
+    rows = [(number, str(number)) for number in range(count)]
+    return small_table(spark, rows, "question_id bigint, question string")
+
+
 def scripted(*events):
     """A function that raises or returns the next of ``events`` on each call."""
     remaining = iter(events)
@@ -33,23 +56,95 @@ def scripted(*events):
 @pytest.mark.parametrize(
     ("events", "outcome", "expected_waits"),
     [
-        ([ModelBusy(), ModelBusy(), "SELECT 1"], ("SELECT 1", "answered", 3), [1, 2]),
-        ([ModelBusy()] * 4, (None, "busy", 4), [1, 2, 4]),
-        ([QuotaExhausted()], (None, "quota", 1), []),
+        ([ModelBusy(), ModelBusy(), "SELECT 1"], ("SELECT 1", "answered", 3, None), [1, 2]),
+        ([ModelBusy("down")] * 4, (None, "busy", 4, "down"), [1, 2, 4]),
+        ([QuotaExhausted(retry_after=30), "SELECT 1"], ("SELECT 1", "answered", 2, None), [30]),
+        ([QuotaExhausted("tomorrow", retry_after=86_400)], (None, "quota", 1, "tomorrow"), []),
+        ([PromptRejected("too long")], (None, "rejected", 1, "too long"), []),
     ],
 )
-def test_only_a_busy_model_is_asked_again(monkeypatch, events, outcome, expected_waits):
+def test_only_passing_failures_are_waited_out(monkeypatch, events, outcome, expected_waits):
     waits = []
     monkeypatch.setattr(client, "sleep", waits.append)
     assert PatientClient(scripted(*events)).ask("prompt") == outcome
     assert waits == expected_waits
 
 
-def test_no_more_calls_are_made_once_the_quota_is_used_up():
-    prompts = pd.DataFrame({"prompt_hash": list("abc"), "prompt": list("abc")})
-    (replies,) = PatientClient(scripted("SELECT 1", QuotaExhausted())).ask_all([prompts])
-    assert list(replies["call_status"]) == ["answered", "quota", "quota"]
-    assert list(replies["calls"]) == [1, 1, 0]
+def test_a_task_has_several_calls_under_way():
+    all_three = Barrier(3, timeout=10)
+    requests = pd.DataFrame({"request_hash": list("abc"), "prompt": list("abc")})
+    (replies,) = PatientClient(lambda _: str(all_three.wait())).ask_all([requests], threads=3)
+    assert sorted(replies["response"]) == ["0", "1", "2"]
+
+
+def test_a_rate_limit_and_a_rejection_cost_no_other_question(spark, prompts, kept, output):
+    limited = ["7"]
+
+    def model(prompt):
+        question = prompt.rpartition("\n")[2]
+        if question in limited:
+            raise QuotaExhausted(limited.pop())
+        if question == "8":
+            raise PromptRejected("too long")
+        return f"SELECT {question}"
+
+    respond = ModelResponder(PatientClient(model, first_wait_seconds=0), kept, 2, 3, 80)
+    generated = generate_sql(numbered_questions(spark, 400), prompts, respond, output)
+    assert_same_rows(
+        rows_of(generated, "question_id", "cleaned_sql", "calls", "complaint"),
+        [(8, None, 1, "too long")]
+        + [(n, f"SELECT {n}", 2 if n == 7 else 1, None) for n in range(400) if n != 8],
+    )
+
+
+@pytest.mark.parametrize("failure", [QuotaExhausted, AccessDenied])
+def test_a_lasting_refusal_keeps_the_replies_and_publishes_nothing(
+    spark, prompts, kept, output, failure
+):
+    allowance = ["SELECT 'before'"] * 30
+
+    def failing_model(_):
+        if not allowance:
+            raise failure("no more")
+        return allowance.pop()
+
+    def generate(model):
+        respond = ModelResponder(PatientClient(model, first_wait_seconds=0), kept, 1, 1)
+        return generate_sql(numbered_questions(spark, 100), prompts, respond, output)
+
+    with pytest.raises(failure, match="no more"):
+        generate(failing_model)
+    assert not output.numbers()
+    counts = generate(lambda _: "SELECT 'after'").groupBy("cleaned_sql").count()
+    assert_same_rows(counts, [("SELECT 'before'", 30), ("SELECT 'after'", 70)])
+
+
+def test_recorded_calls_are_replayed_in_order_once_each(spark, prompts, kept, output):
+    stories = [
+        (["reply", "reply"], "reply 0", "answered", 1),
+        (["busy", "quota", None, "reply"], "reply 3", "answered", 4),
+        (["timeout", "rejected", "reply"], None, "rejected", 2),
+        (["busy"] * 4 + ["reply"], None, "busy", 4),
+        (["quota"] * 500, None, "quota", 4),
+        ([], None, "busy", 4),
+    ]
+    calls = [
+        (10 * turn + number, number, outcome, f"{outcome} {turn}")
+        for number, (outcomes, *_) in enumerate([*stories, (["reply"],)])
+        for turn, outcome in enumerate(outcomes)
+    ]
+    respond = replayed_calls(small_table(spark, calls[::-1] * 2, schema.MODEL_CALLS), kept)
+    generated = generate_sql(numbered_questions(spark, len(stories)), prompts, respond, output)
+    assert_same_rows(
+        rows_of(generated, "question_id", "response", "call_status", "calls"),
+        [(number, *story[1:]) for number, story in enumerate(stories)],
+    )
+
+
+def test_examples_that_are_too_long_are_refused_not_cut(spark):
+    examples = small_table(spark, [(1, "Why?", "SELECT 1")], schema.PROMPT_EXAMPLES)
+    with pytest.raises(ValueError, match="do not fit"):
+        PromptWriter.of(schema.PAYMENTS, examples, max_example_characters=10)
 
 
 def test_other_errors_are_not_hidden():
@@ -73,7 +168,13 @@ def test_the_endpoint_sends_the_prompt_and_the_key(monkeypatch):
 
 @pytest.mark.parametrize(
     ("status", "raised"),
-    [(503, ModelBusy), (None, ModelBusy), (429, QuotaExhausted), (401, HTTPError)],
+    [
+        (None, ModelBusy),
+        (503, ModelBusy),
+        (429, QuotaExhausted),
+        *((status, PromptRejected) for status in (400, 413, 422)),
+        *((status, AccessDenied) for status in (401, 403)),
+    ],
 )
 def test_the_endpoint_tells_passing_failures_from_lasting_ones(monkeypatch, status, raised):
     failure = HTTPError("", status, "", {}, None) if status else URLError("no route")
@@ -82,10 +183,21 @@ def test_the_endpoint_tells_passing_failures_from_lasting_ones(monkeypatch, stat
         ChatEndpoint("https://model.invalid/chat", "m")("Why?")
 
 
-def test_equal_prompts_are_sent_once_and_a_rerun_asks_only_what_is_open(spark, tmp_path, output):
+@pytest.mark.parametrize(
+    ("header", "seconds"), [("12", 12), ("Thu, 01 Jan 1970 00:01:00 GMT", 50), ("soon", 0)]
+)
+def test_the_endpoint_passes_on_the_wait_that_is_asked_for(monkeypatch, header, seconds):
+    monkeypatch.setattr(client, "time", lambda: 10)
+    refusal = HTTPError("", 429, "", {"Retry-After": header}, None)
+    monkeypatch.setattr(client, "urlopen", scripted(refusal))
+    with pytest.raises(QuotaExhausted) as raised:
+        ChatEndpoint("https://model.invalid/chat", "m")("Why?")
+    assert raised.value.retry_after == seconds
+
+
+def test_equal_prompts_are_sent_once_and_a_rerun_asks_only_what_is_open(spark, prompts, kept, output):
     asked = ["count", "count", "count", "wipe", None]
     questions = small_table(spark, enumerate(asked), "question_id bigint, question string")
-    prompts = PromptWriter.of(schema.PAYMENTS, small_table(spark, [], schema.PROMPT_EXAMPLES))
     calls = spark.sparkContext.accumulator(0)
 
     def generate(known):
@@ -96,7 +208,6 @@ def test_equal_prompts_are_sent_once_and_a_rerun_asks_only_what_is_open(spark, t
                 raise ModelBusy
             return known[question]
 
-        kept = Versions(spark, str(tmp_path / "kept"))
         responder = ModelResponder(PatientClient(model, max_calls=1), kept, 2, prompts_per_task=1)
         generated = generate_sql(questions, prompts, responder, output)
         return rows_of(generated, "question_id", "cleaned_sql", "reason")
