@@ -29,18 +29,37 @@ _RUNS = schema.struct_of(question_id=T.LongType(), error=T.StringType(), result_
 _TEXT_ROWS = schema.struct_of(result_row=T.StringType(), question_id=T.LongType())
 _STATEMENTS_AT_A_TIME = 1_000
 
+# The Java errors of disks and file systems, and those of their kind that are only about bad values.
+_STORAGE_ERRORS = {"java.io.IOException", "org.apache.hadoop.fs.FSError"}
+_VALUE_ERRORS = {
+    "com.fasterxml.jackson.core.JacksonException",
+    "java.io.CharConversionException",
+    "java.io.UnsupportedEncodingException",
+    "java.nio.charset.CharacterCodingException",
+}
+
 
 def as_table(answer: DataFrame) -> DataFrame:
-    """An answer as Parquet can hold it: with distinct column names and no exotic types."""
-    names = answer.columns
-    if len({name.lower() for name in names}) < len(names):
-        names = [f"{name}_{number}" for number, name in enumerate(names, start=1)]
+    """An answer as Parquet can hold it: with distinct names at every depth and no exotic types."""
     numbered = _with_numbered_columns(answer)
-    values = [
-        F.col(name).cast("string") if "void" in kind or "interval" in kind else F.col(name)
-        for name, kind in numbered.dtypes
-    ]
-    return numbered.select(*values).toDF(*names)
+    columns = zip(numbered.columns, _storable(answer.schema), strict=True)
+    return numbered.select(*(F.col(name).cast(to.dataType).alias(to.name) for name, to in columns))
+
+
+def _storable(data_type: T.DataType) -> T.DataType:
+    match data_type:
+        case T.NullType() | T.CalendarIntervalType() | T.AnsiIntervalType() | T.StructType(names=[]):
+            return T.StringType()
+        case T.StructType(names=names):
+            if len({name.lower() for name in names}) < len(names):
+                names = [f"{name}_{number}" for number, name in enumerate(names, start=1)]
+            types = (_storable(field.dataType) for field in data_type)
+            return T.StructType(list(map(T.StructField, names, types)))
+        case T.ArrayType():
+            return T.ArrayType(_storable(data_type.elementType))
+        case T.MapType():
+            return T.MapType(_storable(data_type.keyType), _storable(data_type.valueType))
+    return data_type
 
 
 def as_text(answer: DataFrame) -> DataFrame:
@@ -83,9 +102,26 @@ class _Runner:
             answer = self.render(self.sandbox.select(statement.cleaned_sql))
             with self.answers.publish(folder_name) as draft:
                 answer.write.mode("append").parquet(draft.path)
+                rows = draft.read("", answer.schema).count()
         except (RefusedStatement, PySparkException, Py4JJavaError) as failure:
+            if _is_storage_failure(failure):
+                raise
             return question_id, _complaint(failure), None
-        return question_id, None, self.answers.read(folder_name, answer.schema).count()
+        return question_id, None, rows
+
+
+def _is_storage_failure(failure: Exception) -> bool:
+    """Whether the fault lies with storage. No repair of the statement would help then."""
+    cause = getattr(failure, "java_exception", None) or getattr(failure, "_origin", None)
+    while cause is not None:
+        kinds, kind = set(), cause.getClass()
+        while kind is not None:
+            kinds.add(kind.getName())
+            kind = kind.getSuperclass()
+        if kinds & _STORAGE_ERRORS:
+            return not kinds & _VALUE_ERRORS
+        cause = cause.getCause()
+    return False
 
 
 def _answer_folder(question_id: int) -> str:

@@ -1,7 +1,8 @@
 """A place to run untrusted SQL, in which the payments are the only thing that can be read.
 
-Statements are resolved by Spark's own analyzer in a session of their own, and the resolved plan
-is inspected before anything runs. On a cluster, also give the job read-only storage credentials.
+Statements are resolved by Spark's own analyzer in a session of their own, from which the functions
+that reach the host are withdrawn, and the resolved plan is inspected before anything runs. On a
+cluster, also give the job read-only storage credentials.
 """
 
 import json
@@ -10,7 +11,8 @@ import uuid
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.functions.sql_text import REQUIRED_OPENING
 
@@ -23,13 +25,23 @@ _SETTINGS = {
     "spark.sql.variable.substitute": "false",
 }
 
+# The built-in functions that call host code, can open a path or address that an option or a
+# document names, or report on files, accounts and software. The analyzer evaluates some constant
+# expressions before a plan can be inspected, so these must not even resolve.
+_HOST_FUNCTIONS = re.compile(
+    r"(try_)?reflect|java_method|\w+_(xml|avro|protobuf)|xpath\w*|input_file_\w+|"
+    r"(current_|session_)?user|current_(catalog|database|schema)|version"
+)
+_NO_HOST = "a statement may not call code on the host, open its files or report on it"
+
 # Sources of rows that hold nothing but what the statement itself spells out.
 _INLINE_SOURCES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef"}
 _SPARKS_OWN = "org.apache.spark.sql."
-# Parts of the class names of the steps and expressions that run programs or user-defined code.
+# Parts of the class names of the steps and expressions that run programs or user-defined code, or
+# that name the account through a keyword rather than a function.
 _HOST_CODE = re.compile(
     r"CallMethodViaReflection|TryReflect|ScriptTransformation|UD[AT]?F|ScalaAggregator|"
-    r"SQL(Scalar|Table)?Function|ApplyFunctionExpression|V2Aggregator"
+    r"SQL(Scalar|Table)?Function|ApplyFunctionExpression|V2Aggregator|CurrentUser"
 )
 
 
@@ -46,6 +58,7 @@ class Sandbox:
         for name, value in {**caller.conf.getAll, **_SETTINGS}.items():
             if self._session.conf.isModifiable(name):
                 self._session.conf.set(name, value)
+        _withdraw_host_functions(self._session)
         handover = f"payments_{uuid.uuid4().hex}"
         payments.createGlobalTempView(handover)
         try:
@@ -62,12 +75,25 @@ class Sandbox:
         # Spark runs commands as soon as it sees them, and none of them opens with this word.
         if not statement.upper().startswith(REQUIRED_OPENING):
             raise RefusedStatement(f"a statement must start with {REQUIRED_OPENING}")
-        answer = self._session.sql(statement)
+        try:
+            answer = self._session.sql(statement)
+        except AnalysisException as failure:
+            routine = (failure.getMessageParameters() or {}).get("routineName", "")
+            if _HOST_FUNCTIONS.fullmatch(routine.rpartition(".")[2].strip("`").lower()):
+                raise RefusedStatement(f"{_NO_HOST}, as {routine} can") from failure
+            raise
         for step in _steps(answer._jdf.queryExecution().analyzed()):
             _inspect(step)
         return answer
 
 
+def _withdraw_host_functions(session: SparkSession) -> None:
+    """Each session has its own copy of the function registry, so no other is affected."""
+    registry = session._jsparkSession.sessionState().functionRegistry()
+    for name in filter(_HOST_FUNCTIONS.fullmatch, registry.listFunction().mkString(" ").split()):
+        registry.dropFunction(session._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name))
+
+
 def _members(sequence: JavaObject) -> list[JavaObject]:
     return [sequence.apply(index) for index in range(sequence.size())]
 
@@ -90,4 +116,4 @@ def _inspect(step: JavaObject) -> None:
     for expression in _members(step.expressions()):
         classes += [node["class"] for node in json.loads(expression.toJSON())]
     if any(_HOST_CODE.search(name) or not name.startswith(_SPARKS_OWN) for name in classes):
-        raise RefusedStatement("a statement may not call code on the host")
+        raise RefusedStatement(_NO_HOST)

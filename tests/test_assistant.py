@@ -1,6 +1,10 @@
 """The SQL assistant. All questions, replies and attacks in this file are made up for the tests."""
 
+import re
+from itertools import filterfalse
+
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -10,7 +14,7 @@ from cardlens.assistant.prompts import PromptWriter
 from cardlens.assistant.sandbox import RefusedStatement, Sandbox
 from cardlens.queries import amounts, assistant, cards, rates
 from cardlens.session import small_table
-from cardlens.sources.tables import ATTEMPTS, QUESTIONS
+from cardlens.sources.tables import ATTEMPTS, PAYMENTS, QUESTIONS
 from tests.builders import assert_same_rows, column_of, payments, rows_of, table
 
 
@@ -169,6 +173,41 @@ class TestSandbox:
             sandbox.select(statement.format(path=secret_path))
         assert not spark.catalog.tableExists("made")
 
+    @pytest.mark.parametrize(
+        "statement",
+        [
+            "SELECT from_xml('<r><a>1</a></r>', 'a INT', map('rowValidationXSDPath', '/x')).a",
+            "SELECT * FROM VALUES (schema_of_xml('<r/>', map('rowValidationXSDPath', '/x')))",
+            "SELECT IDENTIFIER('FROM_' || 'XML')('<r/>', 'a INT', map('rowValidationXSDPath', '/x'))",
+            """SELECT xpath_string('<!DOCTYPE r SYSTEM "file:///x"><r/>', 'r')""",
+            "SELECT input_file_name() FROM transactions",
+            "SELECT current_user()",
+            "SELECT session_user",
+            "SELECT * FROM VALUES (current_user)",
+            "SELECT version()",
+        ],
+    )
+    def test_the_host_can_be_neither_probed_nor_described(self, sandbox, statement):
+        with pytest.raises(RefusedStatement, match="host"):
+            sandbox.select(statement)
+
+    def test_the_paths_of_the_payments_stay_hidden(self, spark, sample_dir):
+        stored = Sandbox(PAYMENTS.read(spark, sample_dir))
+        with pytest.raises(PySparkException, match="UNRESOLVED_COLUMN"):
+            stored.select("SELECT _metadata.file_path FROM transactions")
+
+    def test_no_registered_function_of_a_doubtful_group_is_left_unvetted(self, spark, sandbox):
+        vetted = r"(try_)?aes_.*|assert_true|bitmap_.*|(hll|kll|theta)_.*|approx_top_k_estimate|"
+        vetted += r"monotonically_increasing_id|raise_error|spark_partition_id|typeof|uuid"
+        registry = spark._jsparkSession.sessionState().functionRegistry()
+        names = registry.listFunction()
+        functions = (registry.lookupFunction(names.apply(at)).get() for at in range(names.size()))
+        doubtful = [f.getName() for f in functions if re.match("misc|xml|avro", f.getGroup())]
+        assert {"from_xml", "input_file_name", "reflect"} < set(doubtful)
+        for name in filterfalse(re.compile(vetted).fullmatch, doubtful):
+            with pytest.raises(RefusedStatement):
+                sandbox.select(f"SELECT {name}()")
+
     def test_the_hosts_environment_is_not_substituted(self, sandbox):
         assert rows_of(sandbox.select("SELECT '${env:PATH}'")) == [("${env:PATH}",)]
 
@@ -191,6 +230,40 @@ def test_answers_are_whole_and_one_failure_spares_the_others(spark, output):
     assert "DIVIDE_BY_ZERO" in log[1].error and log[3].reason == "not_select"
 
 
+def test_awkward_answers_are_stored_and_bad_values_cost_only_their_request(spark, examples, output):
+    statuses = {
+        "SELECT 1": "ok",
+        "SELECT struct(amt, amt) FROM transactions": "ok",
+        "SELECT array(map('k', struct(idx, IDX, NULL))), struct(), map() FROM transactions": "ok",
+        "SELECT make_interval(1), INTERVAL '1' YEAR AS `a.b`": "ok",
+        "SELECT parse_json(job) FROM transactions": "uncorrectable",
+        "SELECT from_json(job, 'a INT', map('mode', 'FAILFAST')) FROM transactions": "uncorrectable",
+        "SELECT raise_error('java.io.IOException')": "uncorrectable",
+        "SELECT current_user()": "uncorrectable",
+    }
+    recordings = small_table(
+        spark,
+        [(number, "Why?", statement, None) for number, statement in enumerate(statuses)],
+        "question_id bigint, question string, first_response string, repair_response string",
+    )
+    outcomes = answers.answer_questions(
+        recordings, examples, payments(spark, {}), answers.recorded_replies(recordings), output
+    )
+    assert column_of(outcomes.orderBy("question_id"), "status") == list(statuses.values())
+    assert rows_of(answers.stored_answer(output.latest(), 1)) == [((10, 10),)]
+
+
+def test_a_storage_failure_stops_the_run_instead_of_counting_as_bad_sql(spark, output, tmp_path):
+    payments(spark, {}).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    (tmp_path / "stored").rename(tmp_path / "unreachable")
+    statement = [(1, "SELECT amt FROM transactions")]
+    replies = small_table(spark, statement, "question_id bigint, response string")
+    with pytest.raises(Py4JJavaError, match="FileNotFoundException"):
+        answers.run_replies(replies, stored, output)
+    assert not output.numbers()
+
+
 def test_recorded_example_questions_agree_with_the_reports(spark, sample_dir):
     answered = assistant.guarded_select(spark, sample_dir)
     assert set(column_of(answered, "request_id")) == {1, 2, 3, 4, 5, 7}
