@@ -74,7 +74,9 @@ def bad_records(validated: DataFrame, *also: str) -> DataFrame:
 def conform(raw: DataFrame) -> DataFrame:
     """Give a table with the payment columns, such as one from a database, the declared types.
 
-    A malformed, overflowing or over-long value fails the job that reads it.
+    A malformed, overflowing or over-long value fails the job that reads it. So does one that
+    would change, such as a fraction in a whole-number column or a numeric label other than 0 or 1.
+    Only decimals are rounded to their scale, as in a CSV load.
     """
     found = {name.lower(): data_type for name, data_type in raw.dtypes}
     if missing := [name for name in schema.PAYMENTS.names if name not in found]:
@@ -88,5 +90,7 @@ def _conformed(spec: PaymentColumn, found_type: str) -> Column:
         value = csv_fields.typed_value(raw.cast("string"), spec)
     else:
         value = raw.try_cast(spec.data_type)
+        if isinstance(spec.data_type, T.IntegralType | T.BooleanType | T.DateType):
+            value = F.when(value.try_cast(found_type) == raw, value)
     complaint = F.raise_error(f"a value does not fit column {spec.name}")
     return F.coalesce(value, F.when(raw.isNotNull(), complaint)).alias(spec.name)
