@@ -1,6 +1,9 @@
 """Loading raw CSV exports: file by file into the payments table, or record by record."""
 
 import logging
+from collections.abc import Sequence
+from itertools import batched, islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -9,8 +12,7 @@ from pyspark.sql import types as T
 from cardlens import schema
 from cardlens.errors import require_count
 from cardlens.operators import validation
-from cardlens.operators.skew import lookup
-from cardlens.session import on_all_cores
+from cardlens.session import on_all_cores, pin, small_table
 from cardlens.sources import csv_exports
 from cardlens.sources.folders import Folder, scratch_folder
 from cardlens.sources.payments_table import APPENDED, PaymentsTable
@@ -43,18 +45,15 @@ class BulkLoad:
         self.table = table
         self.files_per_batch = files_per_batch
 
-    def run(self) -> None:
-        """Settle every export that is not settled yet."""
-        while self.run_batch() == self.files_per_batch:
-            pass
+    def run(self, max_batches: int | None = None) -> None:
+        """Settle every export that is not settled yet, or only ``max_batches`` of them.
 
-    def run_batch(self) -> int:
-        """Settle the next batch of exports and return how many there were."""
+        The landing folder is listed once; exports that arrive meanwhile wait for the next run.
+        """
         pending = csv_exports.list_exports(self.landing).join(self.settled(), "file_name", "anti")
-        batch = pending.select("entry").orderBy("entry").take(self.files_per_batch)
-        if batch:
-            self._settle([row.entry for row in batch])
-        return len(batch)
+        queue = pin(pending.select(*csv_exports.EXPORTS.names).sortWithinPartitions("entry"))
+        for batch in islice(batched(queue.toLocalIterator(), self.files_per_batch), max_batches):
+            self._settle(batch)
 
     def settled(self) -> DataFrame:
         """Each settled export: ``loaded`` or ``refused``, its records and its bad records."""
@@ -77,46 +76,55 @@ class BulkLoad:
         )
         return self.settled().join(stored, "file_name", "left").fillna(0)
 
-    def _settle(self, entries: list[str]) -> None:
+    def _settle(self, batch: Sequence[Row]) -> None:
+        """A batch has a bounded number of exports, so tables about them can be broadcast."""
+        spark, entries = self.landing.spark, [export.entry for export in batch]
         lines = validation.validate(csv_exports.read_lines(self.landing, entries))
-        with (
-            scratch_folder(self.landing.spark, "validated") as scratch,
-            self.table.versions.publish() as draft,
-        ):
-            numbered = csv_exports.number_lines(self.landing, scratch.write("lines", lines))
-            files = draft.write(SETTLED, _verdict_per_file(numbered))
-            loaded = files.where(F.col("status") == "loaded")
+        exports = F.broadcast(small_table(spark, batch, csv_exports.EXPORTS))
+        with scratch_folder(spark, "validated") as scratch, self.table.versions.publish() as draft:
+            numbered = csv_exports.number_lines(self.landing, scratch.write("lines", lines), exports)
+            verdicts = _verdicts(numbered, [export.file_name for export in batch])
+            files = small_table(spark, verdicts, SETTLED_FILES)
+            loaded = F.broadcast(files.where(F.col("status") == "loaded"))
             records = validation.without_headers(numbered)
-            accepted = lookup(records, loaded.select("file_name"), "file_name", "left_semi")
             stored = draft.write_all(
                 {
-                    APPENDED: validation.good_records(accepted),
+                    SETTLED: files.coalesce(1),
+                    APPENDED: validation.good_records(records.join(loaded, "file_name", "semi")),
                     QUARANTINE: validation.bad_records(records, "file_path"),
                 }
             )
             rows, frauds = stored[APPENDED].agg(F.count("*"), F.count_if("is_fraud")).first()
-            _check_and_report(files.collect(), rows, frauds)
+            _check_and_report(verdicts, rows, frauds)
 
 
-def _check_and_report(batch_files: list[Row], rows: int, frauds: int) -> None:
-    loaded = [file for file in batch_files if file.status == "loaded"]
+class _Verdict(NamedTuple):
+    file_name: str
+    status: str
+    records: int
+    bad_records: int
+
+
+def _verdicts(lines: DataFrame, file_names: Sequence[str]) -> list[_Verdict]:
+    """A verdict on each of the named exports, even on one without a single line."""
+    records = validation.without_headers(lines).groupBy("file_name")
+    counted = records.agg(F.count("*"), F.count_if(validation.is_bad())).collect()
+    counts = dict.fromkeys(file_names, (0, 0)) | {name: sums for name, *sums in counted}
+    return [
+        _Verdict(name, "refused" if bad else "loaded", total, bad)
+        for name, (total, bad) in counts.items()
+    ]
+
+
+def _check_and_report(verdicts: Sequence[_Verdict], rows: int, frauds: int) -> None:
+    loaded = [file for file in verdicts if file.status == "loaded"]
     require_count("the loaded exports", rows, sum(file.records for file in loaded))
     log.info("%d exports gave %d rows, %d of them frauds", len(loaded), rows, frauds)
-    for file in batch_files:
+    for file in verdicts:
         if file.status == "refused":
             log.warning("refused %s: %d bad records", file.file_name, file.bad_records)
 
 
-def _verdict_per_file(lines: DataFrame) -> DataFrame:
-    is_record = F.col("line_no") != validation.HEADER_LINE
-    bad_records = F.count_if(is_record & validation.is_bad())
-    return lines.groupBy("file_name").agg(
-        F.when(bad_records > 0, "refused").otherwise("loaded").alias("status"),
-        F.count_if(is_record).alias("records"),
-        bad_records.alias("bad_records"),
-    )
-
-
 def sort_out_records(lines: DataFrame, draft: Folder) -> None:
     """Write the good records of numbered lines as typed payments and quarantine the bad ones.
 

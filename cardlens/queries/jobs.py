@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlens.errors import require_count
 from cardlens.plans import charts, dashboard, profile_report
 from cardlens.plans.end_to_end import Workflow
 from cardlens.plans.reports import REPORT_KEYS
@@ -87,8 +88,10 @@ DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the workflow on the CSV exports, with a stop after the load, and sum up the results."""
-    landing, output = landed_exports(spark, data_dir).path, fresh_path(spark, "workflow")
-    Workflow(spark, landing, RUN_DATE, output).load.run()
-    restarted = Workflow(spark, landing, RUN_DATE, output)
-    restarted.run()
+    output = fresh_path(spark, "workflow")
+    with landed_exports(spark, data_dir) as (landing, exports):
+        Workflow(spark, landing.path, RUN_DATE, output).load.run()
+        restarted = Workflow(spark, landing.path, RUN_DATE, output)
+        restarted.run()
+    require_count("the settled exports", restarted.load.settled().count(), exports)
     return restarted.summary()

@@ -1,23 +1,27 @@
 """Validating and loading raw CSV exports."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlens.errors import require_count
 from cardlens.plans import csv_load
 from cardlens.plans.csv_load import BulkLoad
 from cardlens.queries.common import FRAUDS_SQL, PAYMENT_COLUMNS_SQL, new_output
 from cardlens.schema import PAYMENT_COLUMNS, PaymentColumn
 from cardlens.session import fresh_path
 from cardlens.sources import csv_exports
-from cardlens.sources.folders import Folder
+from cardlens.sources.folders import Folder, scratch_folder
 from cardlens.sources.payments_table import PaymentsTable
 from cardlens.sources.tables import CSV_LINES
 
 
-def landed_exports(spark: SparkSession, data_dir: str) -> Folder:
-    """A new landing folder that holds the table of CSV lines as files."""
-    landing = Folder(spark, fresh_path(spark, "landing"))
-    csv_exports.write_exports(CSV_LINES.read(spark, data_dir), landing)
-    return landing
+@contextmanager
+def landed_exports(spark: SparkSession, data_dir: str) -> Iterator[tuple[Folder, int]]:
+    """For a ``with`` block: a landing folder with the CSV lines as exports, and their number."""
+    with scratch_folder(spark, "landing") as landing:
+        yield landing, csv_exports.write_exports(CSV_LINES.read(spark, data_dir), landing)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +81,10 @@ FROM ({VALIDATED_RECORDS_SQL}) WHERE reason IS NOT NULL
 def csv_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports that have no bad record into a new table, and read the table back."""
     table = PaymentsTable(spark, fresh_path(spark, "payments"))
-    BulkLoad(landed_exports(spark, data_dir), table).run()
+    with landed_exports(spark, data_dir) as (landing, exports):
+        load = BulkLoad(landing, table)
+        load.run()
+    require_count("the settled exports", load.settled().count(), exports)
     return table.read()
 
 
@@ -89,16 +96,13 @@ QUALIFY count(reason) OVER (PARTITION BY file_name) = 0
 
 def resumable_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load half the exports, stop, restart twice, and show what became of each export."""
-    landing, table_path = landed_exports(spark, data_dir), fresh_path(spark, "payments")
-
-    def new_load(**settings: int) -> BulkLoad:
-        return BulkLoad(landing, PaymentsTable(spark, table_path), **settings)
-
-    half = max(1, csv_exports.list_exports(landing).count() // 2)
-    new_load(files_per_batch=half).run_batch()
-    new_load().run()
-    with_nothing_new = new_load()
-    with_nothing_new.run()
+    table = PaymentsTable(spark, fresh_path(spark, "payments"))
+    with landed_exports(spark, data_dir) as (landing, exports):
+        BulkLoad(landing, table, files_per_batch=max(1, exports // 2)).run(max_batches=1)
+        BulkLoad(landing, table).run()
+        with_nothing_new = BulkLoad(landing, table)
+        with_nothing_new.run()
+    require_count("the settled exports", with_nothing_new.settled().count(), exports)
     return with_nothing_new.audit()
 
 

@@ -2,7 +2,8 @@
 
 An export is a file, or a folder of part files that each start with a header, as distributed
 systems write them. It is known by its name in the landing folder and must not change once it is
-there; names that start with ``_`` or ``.`` are ignored, so uploads can use them until complete.
+there. Names that start with ``_`` or ``.`` or end in ``._COPYING_`` mark uploads that are not yet
+complete, and are ignored.
 """
 
 import math
@@ -10,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cardlens import schema
 from cardlens.operators.skew import lookup
@@ -17,8 +19,11 @@ from cardlens.operators.validation import HEADER_LINE, without_headers
 from cardlens.session import pin, shuffle_width
 from cardlens.sources.folders import Folder, literal_path
 
-# Exports written by this module are folders named with this prefix and the URL-encoded name.
-_NAME_PREFIX = "export="
+EXPORTS = schema.struct_of(entry=StringType(), file_name=StringType())
+
+# A name can be too long or too odd for a file system. So this module writes each export under a
+# hash of its name, and keeps the names in a hidden table of the landing folder.
+_MANIFEST = "_manifest/names"
 _MIN_LINES_PER_PART = 10_000
 _MAX_LINES_PER_PART = 2_000_000
 
@@ -28,7 +33,10 @@ def list_exports(landing: Folder) -> DataFrame:
     reader = landing.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(literal_path(landing.path))
     entries = files.select(_entry(landing).alias("entry")).distinct()
-    return entries.withColumn("file_name", _export_name(F.col("entry")))
+    if not (landing / _MANIFEST).exists():
+        return entries.withColumn("file_name", F.col("entry"))
+    named = entries.join(landing.read(_MANIFEST, EXPORTS).distinct(), "entry", "left")
+    return named.withColumn("file_name", F.coalesce("file_name", "entry"))
 
 
 def read_lines(landing: Folder, entries: Sequence[str]) -> DataFrame:
@@ -49,19 +57,16 @@ def read_lines(landing: Folder, entries: Sequence[str]) -> DataFrame:
     )
 
 
-def number_lines(landing: Folder, stored_lines: DataFrame) -> DataFrame:
-    """Give stored lines their export's ``file_name`` and their ``line_no`` in ``file_path``."""
+def number_lines(landing: Folder, stored_lines: DataFrame, exports: DataFrame) -> DataFrame:
+    """Give stored lines their ``file_name`` in ``exports`` and their ``line_no`` in the file."""
     block = F.concat_ws("@", "file_path", "block_start").alias("block")
     earlier_blocks = Window.partitionBy("file_path").orderBy("block_start")
     lines_before = F.sum("lines").over(earlier_blocks) - F.col("lines")
     blocks = (
         stored_lines.groupBy("file_path", "block_start")
         .agg(F.min("sequence").alias("opens_at"), F.count("*").alias("lines"))
-        .select(
-            block,
-            _export_name(_entry(landing, "file_path")).alias("file_name"),
-            (lines_before + 1 - F.col("opens_at")).alias("shift"),
-        )
+        .join(exports, _entry(landing, "file_path") == F.col("entry"))
+        .select(block, "file_name", (lines_before + 1 - F.col("opens_at")).alias("shift"))
     )
     return (
         lookup(stored_lines.select("*", block), pin(blocks), "block")
@@ -73,25 +78,17 @@ def number_lines(landing: Folder, stored_lines: DataFrame) -> DataFrame:
 def _entry(landing: Folder, file_uri: str = "_metadata.file_path") -> Column:
     """The entry of the landing folder that holds the file at ``file_uri``."""
     depth = len([step for step in landing.qualified_path().split("/") if step])
-    return _percent_decoded(F.split(file_uri, "/+")[depth])
-
-
-def _export_name(entry: Column) -> Column:
-    encoded = _percent_decoded(F.substring(entry, F.lit(len(_NAME_PREFIX) + 1), F.length(entry)))
-    name = F.try_url_decode(F.nullif(encoded, F.lit("__HIVE_DEFAULT_PARTITION__")))
-    return F.when(entry.startswith(_NAME_PREFIX), F.coalesce(name, F.lit(""))).otherwise(entry)
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.try_url_decode(F.replace(F.split(file_uri, "/+")[depth], F.lit("+"), F.lit("%2B")))
 
 
-def write_exports(lines: DataFrame, landing: Folder) -> None:
-    """Lay out a table of numbered lines as exports in a landing folder.
+def write_exports(lines: DataFrame, landing: Folder) -> int:
+    """Lay out a table of numbered lines as exports in a landing folder, and return how many.
 
     A long export is cut into parts that repeat its header, so no task writes all of it.
     """
-    per_task = math.ceil(lines.count() / shuffle_width(landing.spark))
+    files = pin(lines.groupBy("file_name").count())
+    exports, all_lines = files.agg(F.count("*"), F.sum("count")).first()
+    per_task = math.ceil((all_lines or 0) / shuffle_width(landing.spark))
     part_length = min(max(per_task, _MIN_LINES_PER_PART), _MAX_LINES_PER_PART)
     in_parts = lines.withColumn("part", F.floor(F.col("line_no") / part_length))
     headers = (
@@ -100,9 +97,12 @@ def write_exports(lines: DataFrame, landing: Folder) -> None:
         .join(lines.where(F.col("line_no") == HEADER_LINE).drop("line_no"), "file_name", "left")
         .fillna({"csv_text": ",".join(schema.PAYMENTS.names)})
     )
+    export = F.sha2("file_name", 256)
+    manifest = files.select(F.concat(F.lit("export="), export).alias("entry"), "file_name")
+    manifest.write.mode("append").parquet((landing / _MANIFEST).path)
     (
         headers.unionByName(without_headers(in_parts), allowMissingColumns=True)
-        .withColumn("export", F.url_encode("file_name"))
+        .withColumn("export", export)
         .repartition("export", "part")
         .sortWithinPartitions("export", "part", F.asc_nulls_first("line_no"))
         .select("export", "part", "csv_text")
@@ -110,3 +110,4 @@ def write_exports(lines: DataFrame, landing: Folder) -> None:
         .mode("append")
         .text(landing.path, lineSep="\r\n")
     )
+    return exports

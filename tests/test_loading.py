@@ -4,6 +4,7 @@ import gzip
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,10 +15,13 @@ from cardlens.errors import SchemaMismatch
 from cardlens.operators import validation
 from cardlens.plans import csv_load
 from cardlens.plans.csv_load import BulkLoad
+from cardlens.queries import loading
 from cardlens.session import small_table, using_settings
 from cardlens.sources import csv_exports
 from cardlens.sources.folders import Folder
 from cardlens.sources.payments_table import PaymentsTable
+from cardlens.sources.tables import CSV_LINES
+from tests.awkward_tables import write_table
 from tests.builders import assert_same_rows, column_of, csv_line, payments, rows_of
 
 
@@ -85,13 +89,30 @@ def test_conforming_casts_what_fits_and_fails_on_the_rest(spark):
     rows = payments(spark, {}, {"amt": None})
     as_text = rows.select(*(F.col(name).cast("string") for name in reversed(rows.columns)))
     assert rows_of(validation.conform(as_text)) == rows_of(rows)
-    for column, value in [("amt", 1e8), ("gender", "MF"), ("is_fraud", "maybe")]:
+    as_numbers = rows.withColumns({"city_pop": F.lit(1000.0), "is_fraud": F.lit(0)})
+    assert rows_of(validation.conform(as_numbers)) == rows_of(rows)
+    misfits = [("amt", 1e8), ("gender", "MF"), ("is_fraud", "maybe"), ("is_fraud", 7)]
+    misfits += [("idx", 1.7), ("city_pop", Decimal("12.9")), ("dob", datetime(1980, 1, 1, 12))]
+    for column, value in misfits:
         with pytest.raises(PySparkException, match=f"does not fit column {column}"):
             validation.conform(rows.withColumn(column, F.lit(value))).collect()
     with pytest.raises(SchemaMismatch, match="zip"):
         validation.conform(rows.drop("zip"))
 
 
+def test_no_export_is_lost_whatever_its_name(spark, tmp_path):
+    names = ["выгрузка_платежей_за_январь_месяц.csv", "n" * 300, "b.csv._COPYING_", "", "_a/../.b*"]
+    lines = [
+        {"file_name": name, "line_no": line_no, "csv_text": csv_line(idx=number)}
+        for number, name in enumerate(names)
+        for line_no in (1, 2)
+    ]
+    write_table(tmp_path, CSV_LINES, lines)
+    assert sorted(column_of(loading.csv_bulk_load(spark, str(tmp_path)), "idx")) == [0, 1, 2, 3, 4]
+    audit = loading.resumable_csv_load(spark, str(tmp_path))
+    assert_same_rows(audit, [(name, "loaded", 1, 0, 1, 0) for name in names])
+
+
 class TestBulkLoad:
     @pytest.fixture
     def landing(self, tmp_path):
@@ -158,7 +179,7 @@ class TestBulkLoad:
     def test_a_crash_leaves_no_trace_and_a_restart_finishes(self, landing, new_load, monkeypatch):
         for number in (1, 2):
             (landing / f"{number}.csv").write_text(f"h\n{csv_line(idx=number)}\n")
-        assert new_load(files_per_batch=1).run_batch() == 1
+        new_load(files_per_batch=1).run(max_batches=1)
 
         def crash(*_):
             raise KeyboardInterrupt
@@ -174,6 +195,17 @@ class TestBulkLoad:
         assert sorted(column_of(table.read(), "idx")) == [1, 2]
         assert table.versions.root.names() == ["v00000000", "v00000001"]
 
+    def test_the_landing_folder_is_listed_once_per_run(self, landing, new_load, monkeypatch):
+        for number in range(2):
+            (landing / f"{number}.csv").write_text(f"h\n{csv_line(idx=number)}\n")
+        (landing / "no lines.csv.gz").write_bytes(gzip.compress(b""))
+        listing = Mock(wraps=csv_exports.list_exports)
+        monkeypatch.setattr(csv_exports, "list_exports", listing)
+        load = new_load(files_per_batch=1)
+        load.run()
+        assert listing.call_count == 1
+        assert load.settled().count() == len(load.table.versions.numbers()) == 3
+
     def test_an_empty_landing_folder_loads_nothing(self, new_load):
         load = new_load()
         load.run()
