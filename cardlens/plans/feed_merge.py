@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens import schema
 from cardlens.operators.skew import lookup
 from cardlens.session import small_table
-from cardlens.sources.folders import Folder, scratch_folder
-from cardlens.sources.payments_table import APPENDED, RETIRED, STORED_IN, PaymentsTable
+from cardlens.sources.folders import Folder
+from cardlens.sources.payments_table import CORRECTIONS, PaymentsTable
 
 log = logging.getLogger(__name__)
 
@@ -18,42 +18,41 @@ COUNTS = "merge_counts"
 
 
 def newest_deliveries(feed: DataFrame) -> DataFrame:
-    """The last delivery of each known payment id.
+    """The last delivery of each known payment id."""
+    return _one_per_id(feed, F.desc("delivery_id"))
 
-    Spark applies the filter on the row number before the shuffle too, so each task sends one row
-    per id, however often a payment was resent.
-    """
-    newest_first = Window.partitionBy("trans_num").orderBy(F.desc("delivery_id"))
+
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """The first delivery of each known payment id."""
+    return _one_per_id(feed, F.asc("delivery_id"))
+
+
+def _one_per_id(feed: DataFrame, order: Column) -> DataFrame:
+    """Spark filters on the row number before the shuffle too, so a task sends one row per id."""
     return (
         feed.where(F.col("trans_num").isNotNull())
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") == 1)
-        .drop("age")
+        .withColumn("turn", F.row_number().over(Window.partitionBy("trans_num").orderBy(order)))
+        .where(F.col("turn") == 1)
+        .drop("turn")
     )
 
 
 def merge_feed(feed: DataFrame, table: PaymentsTable) -> Folder:
     """Let each id's newest delivery replace all stored rows with that id, or join the table.
 
-    Only the files that hold a corrected id are rewritten, and they are found from the id column
-    alone. The result is a new version, so a stop part-way leaves the earlier table readable.
-    Returns that version, which also holds the deliveries without an id and the merge's counts.
+    Only those deliveries are written, and only the table's ids are read; the replaced rows are
+    left out on reading until the table is compacted. The result is a new version, so a stop
+    part-way leaves the earlier table readable. Returns that version, which also holds the
+    deliveries without an id and the merge's counts.
     """
-    feed = schema.require_schema(feed, schema.FEED)
-    with scratch_folder(table.spark, "merge") as scratch, table.versions.publish() as draft:
-        newest = scratch.write("newest", newest_deliveries(feed).select(*schema.PAYMENTS.names))
-        stored_ids = table.read_by_file().select("trans_num", STORED_IN)
-        matches = lookup(stored_ids, newest.select("trans_num"), "trans_num", "left_semi")
-        outdated = scratch.write("outdated", matches.distinct())
-        corrected_ids = scratch.write("corrected_ids", outdated.select("trans_num").distinct())
-        retired = draft.write(RETIRED, outdated.select(STORED_IN).distinct())
-        survivors = lookup(table.read_by_file(retired), corrected_ids, "trans_num", "left_anti")
-
-        replaced = corrected_ids.count()
+    feed, stored_ids = schema.require_schema(feed, schema.FEED), table.read().select("trans_num")
+    with table.versions.publish() as draft:
+        newest = draft.write(CORRECTIONS, newest_deliveries(feed).select(*schema.PAYMENTS.names))
+        known = lookup(stored_ids, newest.select("trans_num"), "trans_num", "left_semi")
+        replaced = known.distinct().count()
         added = newest.count() - replaced
         draft.write_all(
             {
-                APPENDED: newest.unionByName(survivors.drop(STORED_IN)),
                 SET_ASIDE: feed.where(F.col("trans_num").isNull()),
                 COUNTS: small_table(table.spark, [(added, replaced)], "added long, replaced long"),
             }

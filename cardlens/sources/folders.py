@@ -14,10 +14,13 @@ from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlens.session import fresh_path, side_by_side, small_table
 
+VERSION = "version"
+
 
 def literal_path(path: str) -> str:
     """``path`` with the characters escaped that Spark's readers would take as wildcards."""
@@ -121,8 +124,11 @@ class Versions:
     def __getitem__(self, number: int) -> Folder:
         return self.root / self._name(number)
 
-    def numbers(self) -> list[int]:
-        return sorted(int(name[1:]) for name in self.root.names() if re.fullmatch(r"v\d+", name))
+    def numbers(self, having: str | None = None) -> list[int]:
+        """The published versions, or those ``having`` a table of that name."""
+        paths = self.root.paths(f"v*/{having}" if having else "v*")
+        names = (path.split("/")[-2 if having else -1] for path in paths)
+        return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))
 
     def latest(self) -> Folder:
         numbers = self.numbers()
@@ -140,11 +146,19 @@ class Versions:
         self, name: str, schema: StructType, numbers: Iterable[int] | None = None
     ) -> DataFrame:
         """The rows of table ``name`` in all versions that have it, or in the given ones."""
+        return self.read_numbered(name, schema, numbers).drop(VERSION)
+
+    def read_numbered(
+        self, name: str, schema: StructType, numbers: Iterable[int] | None = None
+    ) -> DataFrame:
+        """:meth:`read_all` with the number of each row's ``version``."""
         wanted = ["v*"] if numbers is None else [self._name(number) for number in numbers]
         paths = self.root.paths("{" + ",".join(wanted) + "}/" + name) if wanted else []
         if not paths:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
+            return small_table(self.spark, [], schema).withColumn(VERSION, F.lit(0))
+        rows = self.spark.read.schema(schema).parquet(*map(literal_path, paths))
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+        return rows.withColumn(VERSION, F.ltrim(folder, F.lit("v")).cast("int"))
 
     @staticmethod
     def _name(number: int) -> str:

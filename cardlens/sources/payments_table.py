@@ -1,22 +1,18 @@
 """The stored payments table, which loads add to and merges correct."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cardlens import schema
-from cardlens.session import small_table
-from cardlens.sources.folders import Versions, literal_path
+from cardlens.operators.skew import lookup
+from cardlens.session import pin
+from cardlens.sources.folders import VERSION, Versions
 
-# Each version adds rows. A merge also names the earlier Parquet files that its rows replace.
+# A version holds rows that are added, rows that replace all earlier ones with their id, or the
+# whole table as a compaction found it.
 APPENDED = "payments"
-RETIRED = "retired_files"
-
-STORED_IN = "stored_in"
-
-_FILE_NAMES = schema.struct_of(stored_in=StringType())
+CORRECTIONS = "corrections"
+COMPACTED = "compacted"
 
 
 class PaymentsTable:
@@ -32,29 +28,27 @@ class PaymentsTable:
         with self.versions.publish() as draft:
             draft.write(APPENDED, rows)
 
-    def read(self) -> DataFrame:
-        """All payments; none, but with the declared schema, if nothing has been stored yet."""
-        return self.read_by_file().drop(STORED_IN)
-
-    def read_by_file(self, only: DataFrame | None = None) -> DataFrame:
-        """The payments, or those of ``only`` some files, with their file's name in ``stored_in``.
-
-        Files are picked by name from the listing that Spark needs anyway to plan a scan.
-        """
-        numbers = self.versions.numbers()
-        written = self.versions.read_all(APPENDED, schema.PAYMENTS, numbers).inputFiles()
-        paths = {uri.rpartition("/")[2]: literal_path(unquote(uri)) for uri in written}
-        names = paths.keys() - _names(self.versions.read_all(RETIRED, _FILE_NAMES, numbers))
-        if only is not None:
-            names &= _names(only)
-        if not names:
-            return small_table(self.spark, [], schema.PAYMENTS).withColumn(STORED_IN, F.lit(""))
-        rows = self.spark.read.schema(schema.PAYMENTS).parquet(*sorted(map(paths.get, names)))
-        return rows.withColumn(STORED_IN, F.col("_metadata.file_name"))
-
-
-def _names(files: DataFrame) -> set[str]:
-    return {row[STORED_IN] for row in files.collect()}
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """All payments, now or ``as_of`` a version; none if nothing has been stored yet."""
+        numbers = [number for number in self.versions.numbers() if as_of is None or number <= as_of]
+        start = max(set(numbers) & set(self.versions.numbers(having=COMPACTED)), default=0)
+        current = [number for number in numbers if number >= start]
+        rows = self._read(f"{{{COMPACTED},{APPENDED},{CORRECTIONS}}}", current)
+        if set(current).isdisjoint(self.versions.numbers(having=CORRECTIONS)):
+            return rows.drop(VERSION)
+        corrected = self._read(CORRECTIONS, current).groupBy("trans_num")
+        rows = lookup(rows, pin(corrected.agg(F.max(VERSION).alias("corrected_in"))), "trans_num")
+        is_current = F.col("corrected_in").isNull() | (F.col(VERSION) >= F.col("corrected_in"))
+        return rows.where(is_current).select(*schema.PAYMENTS.names)
+
+    def compact(self) -> None:
+        """Rewrite the table with its corrections applied, so that reading it needs no join."""
+        number = max(self.versions.numbers(), default=-1) + 1
+        with self.versions.publish(number) as draft:
+            draft.write(COMPACTED, self.read(as_of=number - 1))
+
+    def _read(self, name: str, numbers: list[int]) -> DataFrame:
+        return self.versions.read_numbered(name, schema.PAYMENTS, numbers)
 
 
 def read_payments(spark: SparkSession, path: str) -> DataFrame:

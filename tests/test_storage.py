@@ -3,7 +3,9 @@
 import random
 from datetime import datetime
 from itertools import product
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,13 +78,26 @@ class TestMerge:
         table.append(payments(spark, {"trans_num": "later", "amt": 5}))
         assert_same_rows(rows_of(table.read(), "trans_num", "amt"), [*merged, ("later", 5)])
 
-    def test_only_files_with_a_corrected_id_are_rewritten(self, table, deliveries):
-        before = rows_of(table.read_by_file(), "trans_num", "stored_in")
-        corrected_files = {file for name, file in before if name == "fixed"}
-        other_files = {file for _, file in before} - corrected_files
+    def test_scattered_corrections_write_only_as_many_rows_as_the_feed_has(self, spark, table):
+        table.append(payments(spark, *[{}] * 2_000).repartition(8))
+        corrections = feed(spark, *({"trans_num": f"t{n}", "amt": 0} for n in range(0, 2_000, 100)))
+        files = Path(feed_merge.merge_feed(corrections, table).path).rglob("*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in files) == 20 + 1
+        assert_same_rows(table.read().groupBy("amt").count(), [(0, 20), (10, 1_980)])
+
+    def test_earlier_versions_stay_readable_and_compaction_changes_nothing(
+        self, spark, table, deliveries
+    ):
+        before = rows_of(table.read())
         feed_merge.merge_feed(deliveries, table)
-        after = set(column_of(table.read_by_file(), "stored_in"))
-        assert other_files and other_files <= after and not corrected_files & after
+        table.append(payments(spark, {"trans_num": "fixed", "amt": 7}))
+        merged = rows_of(table.read())
+        table.compact()
+        assert len(merged) == 6 and all("compacted" in file for file in table.read().inputFiles())
+        assert_same_rows(table.read(), merged)
+        assert_same_rows(table.read(as_of=0), before)
+        feed_merge.merge_feed(feed(spark, {"trans_num": "fixed", "amt": 8}), table)
+        assert column_of(table.read().where("trans_num = 'fixed'"), "amt") == [8]
 
     def test_a_stop_leaves_the_earlier_table(self, table, deliveries, monkeypatch):
         before, write_all = rows_of(table.read()), Folder.write_all
@@ -98,7 +113,7 @@ class TestMerge:
 
 
 def test_monthly_rates_ignore_the_order_and_repetition_of_batches(
-    spark, awkward_dir, table, tmp_path
+    spark, awkward_dir, table, tmp_path, any_size
 ):
     stored, deliveries = PAYMENTS.read(spark, awkward_dir), FEED.read(spark, awkward_dir)
     monthly = MonthlyRates(spark, str(tmp_path / "rates"))
@@ -161,6 +176,14 @@ class TestDatabase:
         expected = stored.where("idx IS NULL").select("idx", "amt")
         assert_same_rows(database.extract(query, '"idx"'), expected)
 
+    def test_conditions_divide_a_skewed_read_and_leave_out_no_row(self, database, stored):
+        conditions = ['"idx" < 50', '"idx" >= 50 AND "amt" > 10']
+        scan = database.read("payments", conditions)
+        assert scan.rdd.getNumPartitions() == 3
+        assert_same_rows(validation.conform(scan), stored)
+        with pytest.raises(CountMismatch):
+            database.extract("payments", ['"idx" < 50', '"idx" < 60'])
+
     def test_lost_rows_are_noticed(self, database, monkeypatch):
         read = Database.read
         monkeypatch.setattr(Database, "read", lambda *arguments: read(*arguments).limit(3))
