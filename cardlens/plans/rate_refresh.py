@@ -6,13 +6,12 @@ from pyspark.sql import types as T
 
 from cardlens import schema
 from cardlens.functions import clock, measures
-from cardlens.operators.skew import lookup
 from cardlens.plans.feed_merge import newest_deliveries
 from cardlens.session import pin
 from cardlens.sources.folders import Versions
+from cardlens.sources.keyed_state import KeyedState
 
 _SUMMARY = "summary"
-_SHARES = "shares"
 _SHARE = schema.struct_of(
     trans_num=T.StringType(),
     delivery_id=T.LongType(),
@@ -33,6 +32,7 @@ class MonthlyRates:
 
     def __init__(self, spark: SparkSession, path: str):
         self.versions = Versions(spark, path)
+        self._shares = KeyedState(self.versions, "shares", _SHARE, "trans_num", _in_force)
 
     def read(self) -> DataFrame:
         """Payments, frauds and fraud rate per month and category."""
@@ -43,8 +43,10 @@ class MonthlyRates:
         shares = payments.groupBy("trans_num", clock.month_of(), "category").agg(
             measures.total(), measures.fraud_count()
         )
+        shares = pin(shares.withColumn("delivery_id", F.lit(None).cast("long")))
         with self.versions.publish(0) as draft:
-            draft.write(_SUMMARY, _summed(draft.write(_SHARES, shares)))
+            draft.write(_SUMMARY, _summed(shares))
+            self._shares.remember(shares, 0, draft)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Bring the summary up to date with a batch of the feed."""
@@ -58,16 +60,20 @@ class MonthlyRates:
                 F.col("is_fraud").eqNullSafe(True).cast("long").alias("fraud_count"),
             )
         )
-        history = self.versions.read_all(_SHARES, _SHARE)
-        earlier = lookup(history, offered.select("trans_num"), "trans_num", "left_semi")
-        changes = pin(_changes(earlier, offered))
+        number = len(self.versions.numbers())
+        changes = pin(_changes(self._shares.recall(offered, number), offered))
         signed = changes.withColumns(
             {name: F.col(name) * F.col("sign") for name in ("total", "fraud_count")}
         )
         summary = _summed(self.read().unionByName(signed, allowMissingColumns=True))
-        added = changes.where(F.col("sign") > 0).select(*_SHARE.names)
-        with self.versions.publish() as draft:
-            draft.write_all({_SUMMARY: summary, _SHARES: added})
+        with self.versions.publish(number) as draft:
+            draft.write(_SUMMARY, summary)
+            self._shares.remember(changes.where(F.col("sign") > 0), number, draft)
+
+
+def _in_force(shares: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("trans_num").orderBy(F.desc_nulls_last("delivery_id"))
+    return shares.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
 
 
 def _changes(earlier: DataFrame, offered: DataFrame) -> DataFrame:

@@ -7,23 +7,27 @@ from cardlens.queries.loading import VALIDATED_RECORDS_SQL
 from cardlens.queries.models import saved_forest
 from cardlens.queries.rates import FRAUD_RATE_BY_CATEGORY_SQL
 from cardlens.session import fresh_path
+from cardlens.sources.folders import scratch_folder
 from cardlens.sources.tables import CSV_LINES, FEED, PAYMENTS
 from cardlens.streaming.ingest import CsvIngest
+from cardlens.streaming.job import StreamJob
 from cardlens.streaming.rates import CategoryRates, HourlyWindows
 from cardlens.streaming.replay import replay
 from cardlens.streaming.scoring import FraudScoring
 from cardlens.streaming.spikes import SpikeAlerts
 
 
-def _inbox_and_output(spark: SparkSession) -> tuple[str, str]:
-    folder = fresh_path(spark, "stream")
-    return f"{folder}/inbox", f"{folder}/output"
+def _streamed(table: DataFrame, arrival: str, job_type: type[StreamJob], *settings) -> DataFrame:
+    """The result of a new job that is fed ``table`` through an inbox that is removed afterwards."""
+    spark = table.sparkSession
+    with scratch_folder(spark, "inbox") as inbox:
+        job = job_type(spark, inbox.path, fresh_path(spark, "stream"), *settings)
+        return replay(table, arrival, job)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table after all CSV lines have streamed through validation."""
-    job = CsvIngest(spark, *_inbox_and_output(spark))
-    return replay(CSV_LINES.read(spark, data_dir), "line_no", job)
+    return _streamed(CSV_LINES.read(spark, data_dir), "line_no", CsvIngest)
 
 
 STREAM_CSV_INGEST_SQL = f"""
@@ -33,8 +37,7 @@ SELECT file_name, line_no, {PAYMENT_COLUMNS_SQL} FROM ({VALIDATED_RECORDS_SQL})
 
 def stream_fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live fraud rates per category after all payments have streamed in."""
-    job = CategoryRates(spark, *_inbox_and_output(spark))
-    return replay(PAYMENTS.read(spark, data_dir), "idx", job)
+    return _streamed(PAYMENTS.read(spark, data_dir), "idx", CategoryRates)
 
 
 STREAM_FRAUD_RATE_BY_CATEGORY_SQL = FRAUD_RATE_BY_CATEGORY_SQL
@@ -42,8 +45,7 @@ STREAM_FRAUD_RATE_BY_CATEGORY_SQL = FRAUD_RATE_BY_CATEGORY_SQL
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of clock hours after all payments have streamed in."""
-    job = HourlyWindows(spark, *_inbox_and_output(spark))
-    return replay(PAYMENTS.read(spark, data_dir), "idx", job)
+    return _streamed(PAYMENTS.read(spark, data_dir), "idx", HourlyWindows)
 
 
 STREAM_HOURLY_WINDOWS_SQL = f"""
@@ -55,8 +57,7 @@ FROM card_transactions WHERE trans_date_trans_time IS NOT NULL GROUP BY 1
 
 def stream_spending_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spike alerts raised while the feed streams in."""
-    job = SpikeAlerts(spark, *_inbox_and_output(spark))
-    return replay(FEED.read(spark, data_dir), "delivery_id", job)
+    return _streamed(FEED.read(spark, data_dir), "delivery_id", SpikeAlerts)
 
 
 STREAM_SPENDING_SPIKES_SQL = """
@@ -73,5 +74,5 @@ FROM accepted QUALIFY amt > 5 * prev_amt
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's verdict on each payment of the streaming feed, given once."""
-    job = FraudScoring(spark, *_inbox_and_output(spark), saved_forest(spark, data_dir))
-    return replay(FEED.read(spark, data_dir), "delivery_id", job)
+    scorer = saved_forest(spark, data_dir)
+    return _streamed(FEED.read(spark, data_dir), "delivery_id", FraudScoring, scorer)

@@ -1,14 +1,15 @@
 """Scoring of payments as the feed delivers them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlens import schema
 from cardlens.models.features import FEATURE_INPUTS
 from cardlens.models.scorer import Scorer
+from cardlens.plans.feed_merge import first_deliveries
 from cardlens.session import pin
 from cardlens.sources.folders import Folder
+from cardlens.sources.keyed_state import KeyedState
 from cardlens.streaming.job import StreamJob
 
 _SCORES = "scores"
@@ -20,49 +21,31 @@ _SCORE = schema.struct_of(
     fraud_probability=T.DoubleType(),
     prediction=T.BooleanType(),
 )
-
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SEEN_ID = schema.struct_of(trans_num=T.StringType())
 
 
 class FraudScoring(StreamJob):
-    """Scores the first delivery of each payment id and drops later ones, however late."""
+    """Scores the first delivery of each payment id and drops later ones, however late.
+
+    Of a scored payment only its id is remembered. ``dropDuplicates`` would do that too, but would
+    keep an arbitrary delivery of a batch and send every copy of an id to one task.
+    """
 
     input_schema = schema.FEED
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, scorer: Scorer):
         super().__init__(spark, inbox, output)
         self.scorer = scorer
 
-    def settings(self) -> dict[str, str]:
-        """No payment id is ever forgotten, so the state lives on disk rather than on the heap."""
-        return {
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Each id's first delivery, once.
-
-        ``dropDuplicates`` would keep an arbitrary delivery of a batch and shuffle every copy. An
-        aggregate picks the first and merges copies before the shuffle. It reports an id in every
-        batch that has it, so the ids that span more than one batch time are old.
-        """
-        delivery = F.struct("delivery_id", *FEATURE_INPUTS, "is_fraud")
-        return (
-            stream.dropna(subset="trans_num")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("trans_num")
-            .agg(
-                F.min_by(delivery, "delivery_id").alias("delivery"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-            .where("is_new")
-            .select("trans_num", "delivery.*")
-        )
+        return stream.select("trans_num", "delivery_id", *FEATURE_INPUTS, "is_fraud")
 
     def write_batch(self, batch: DataFrame, number: int, draft: Folder) -> None:
-        draft.write(_SCORES, self.scorer.score(pin(batch), keep=["trans_num", "delivery_id"]))
+        seen = KeyedState(self.versions, "seen_ids", _SEEN_ID, "trans_num")
+        firsts = pin(first_deliveries(batch))
+        fresh = firsts.join(seen.recall(firsts, number), "trans_num", "left_anti")
+        scores = draft.write(_SCORES, self.scorer.score(fresh, keep=["trans_num", "delivery_id"]))
+        seen.remember(scores, number, draft)
 
     def read(self) -> DataFrame:
         return self.versions.read_all(_SCORES, _SCORE)

@@ -6,10 +6,11 @@ from pyspark.sql import types as T
 
 from cardlens import schema
 from cardlens.operators.ordered import OrderedGroups
-from cardlens.operators.skew import lookup
 from cardlens.operators.timelines import is_spike
 from cardlens.schema import PAID_AT
+from cardlens.session import pin
 from cardlens.sources.folders import Folder
+from cardlens.sources.keyed_state import KeyedState
 from cardlens.streaming.job import StreamJob
 
 
@@ -21,12 +22,8 @@ _ALERTS = "alerts"
 _DELIVERY = _feed_fields("delivery_id", "cc_num", "trans_num", PAID_AT, "amt")
 _ALERT = T.StructType([*_DELIVERY, T.StructField("prev_amt", schema.PAYMENT_TYPES["amt"])])
 
-_LATEST = "latest_payments"
 _PAYMENT = _feed_fields(PAID_AT, "delivery_id", "amt")
-_LATEST_PAYMENT = _feed_fields("cc_num").add("payment", _PAYMENT)
-
-# Most batches store only the cards that they touched; one in this many stores all cards.
-_FULL_STATE_EVERY = 16
+_CARD = _feed_fields("cc_num").add("payment", _PAYMENT)
 
 
 class SpikeAlerts(StreamJob):
@@ -47,19 +44,19 @@ class SpikeAlerts(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, number: int, draft: Folder) -> None:
-        last_full = max(number - 1, 0) // _FULL_STATE_EVERY * _FULL_STATE_EVERY
-        remembered = self.versions.read_all(_LATEST, _LATEST_PAYMENT, range(last_full, number))
-        to_remember = batch.select("cc_num", "payment")
-        if number % _FULL_STATE_EVERY == 0:
-            to_remember = to_remember.unionByName(remembered)
-        latest = to_remember.groupBy("cc_num").agg(F.max("payment").alias("payment"))
-        cards = draft.write(_LATEST, latest).select("cc_num")
-        draft.write(_ALERTS, _alerts(batch, lookup(remembered, cards, "cc_num", "left_semi")))
+        state = KeyedState(self.versions, "latest_payments", _CARD, "cc_num", _latest_per_card)
+        cards = pin(_latest_per_card(batch))
+        state.remember(cards, number, draft)
+        draft.write(_ALERTS, _alerts(batch, pin(state.recall(cards, number))))
 
     def read(self) -> DataFrame:
         return self.versions.read_all(_ALERTS, _ALERT)
 
 
+def _latest_per_card(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("cc_num").agg(F.max("payment").alias("payment"))
+
+
 def _alerts(deliveries: DataFrame, remembered: DataFrame) -> DataFrame:
     """Remembered payments take their place in the order, but have no ``amt`` to alert on."""
     earlier = remembered.withColumn("delivery_id", F.col("payment.delivery_id"))

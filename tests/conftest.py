@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from cardlens.operators import skew
 from cardlens.session import build_session, using_settings
+from cardlens.sources import keyed_state
 from cardlens.sources.folders import Versions
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import csv_line
@@ -36,13 +37,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @contextmanager
 def pretending_tables_are_huge(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows take the paths meant for huge tables: hot keys, slices and salted joins."""
+    """Make a few rows take the paths meant for huge tables: slices, buckets and salted joins."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with using_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "MIN_HOT_ROWS", 3)
+        patch.setattr(keyed_state, "ROWS_PER_BUCKET", 20)
         yield
 
 
@@ -60,9 +62,16 @@ def any_size(request: pytest.FixtureRequest) -> None:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: str) -> str:
     """The supplied tables with about twelve thousand payments."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

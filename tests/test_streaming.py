@@ -4,6 +4,7 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from cardlens.models import classifiers
 from cardlens.models.scorer import Scorer
 from cardlens.plans.training import train_scorer
+from cardlens.sources import keyed_state
 from cardlens.sources.tables import CSV_LINES, FEED, PAYMENTS
-from cardlens.streaming import spikes
 from cardlens.streaming.ingest import CsvIngest
 from cardlens.streaming.job import StreamJob
 from cardlens.streaming.rates import CategoryRates, HourlyWindows
@@ -96,7 +97,7 @@ def test_a_stream_does_not_mistake_another_writers_version_for_its_own(spark, tm
 
 
 def test_a_card_is_never_forgotten_and_late_deliveries_are_ignored(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(spikes, "_FULL_STATE_EVERY", 2)
+    monkeypatch.setattr(keyed_state, "ROWS_PER_BUCKET", 1)
     deliveries = feed(
         spark,
         {"cc_num": 1, "amt": 10},
@@ -121,3 +122,5 @@ def test_streamed_scores_equal_batch_scores_of_first_deliveries(
         replay_with_crashes(deliveries, "delivery_id", job),
         scorer.score(firsts, keep=["trans_num", "delivery_id"]),
     )
+    state_files = tmp_path.rglob("seen_ids/*/*.parquet")
+    assert {tuple(pq.read_schema(file).names) for file in state_files} == {("trans_num",)}
