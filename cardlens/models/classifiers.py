@@ -35,9 +35,9 @@ COEFFICIENTS = "logistic_coefficients"
 CONVERGENCE = "logistic_convergence"
 IMPORTANCES = "feature_importance"
 
-_MIN_PARTITIONS = 8
-_MIN_ROWS_PER_PARTITION = 2_500
-_MAX_ROWS_PER_PARTITION = 500_000
+# Every partition sends its own histograms in every pass, so small ones cost more than they save.
+_MIN_ROWS_PER_PARTITION = 20_000
+_MAX_ROWS_PER_PARTITION = 2_000_000
 
 _MODEL_TYPES = {
     "logistic": LogisticRegressionModel,
@@ -50,20 +50,23 @@ _MODEL_TYPES = {
 class TrainingSet:
     """Weighted training rows, laid out for the many passes that fitting makes over them.
 
-    Partitioning and order follow from the rows alone. Bootstrap samples are drawn by position, so
-    this makes a model the same on any cluster and after any executor is lost.
+    Bootstrap samples are drawn by position, and a row's position follows from the rows and the
+    number of partitions alone. So a model does not depend on how its input was partitioned or on
+    executors being lost, and with a given number of partitions it is the same on any cluster.
     """
 
     rows: DataFrame
     sizes: ClassSizes
 
     @classmethod
-    def of(cls, usable_rows: DataFrame) -> Self:
+    def of(cls, usable_rows: DataFrame, partitions: int | None = None) -> Self:
+        """By default there is a partition per core, as far as that leaves them a sensible size."""
         columns = [*FEATURES, "is_fraud"]
         sizes = ClassSizes.of(usable_rows)
+        cores = usable_rows.sparkSession.sparkContext.defaultParallelism
         laid_out = (
             usable_rows.select(*columns)
-            .repartition(_partitions_for(sizes.total), *columns)
+            .repartition(partitions or _partitions_for(sizes.total, cores), *columns)
             .sortWithinPartitions(*columns)
         )
         return cls(sizes.attach(pin(laid_out)), sizes)
@@ -76,10 +79,9 @@ class TrainingSet:
         )
 
 
-def _partitions_for(rows: int) -> int:
-    """Large partitions, since each sends its own histograms in every pass, but not too few."""
-    for_small_sets = min(_MIN_PARTITIONS, rows / _MIN_ROWS_PER_PARTITION)
-    return math.ceil(max(1, for_small_sets, rows / _MAX_ROWS_PER_PARTITION))
+def _partitions_for(rows: int, cores: int) -> int:
+    worthwhile = min(cores, rows / _MIN_ROWS_PER_PARTITION)
+    return math.ceil(max(1, worthwhile, rows / _MAX_ROWS_PER_PARTITION))
 
 
 def _feature_vector(scaler: Scaler | None) -> Column:

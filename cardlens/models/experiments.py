@@ -42,9 +42,9 @@ class Holdout:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("split") == "test")
 
-    def fit(self, fit: Fit) -> Classifier:
+    def fit(self, fit: Fit, partitions: int | None = None) -> Classifier:
         """A model that has seen the training rows only."""
-        return fit(TrainingSet.of(self.train))
+        return fit(TrainingSet.of(self.train, partitions))
 
     def scores(self, classifier: Classifier) -> DataFrame:
         """The verdict on every row, training and test; no rows if no model could be fitted."""
@@ -59,13 +59,17 @@ class Holdout:
 
 
 def backtest(
-    payments: DataFrame, run_date: date, cutoff: datetime, fit: Fit = fit_forest
+    payments: DataFrame,
+    run_date: date,
+    cutoff: datetime,
+    fit: Fit = fit_forest,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Train on the payments before ``cutoff`` and judge the model on each later month."""
     encoder = FeatureEncoder.fit(payments, run_date)
     features = usable(encoder.encode(on_all_cores(payments), keep=[PAID_AT]))
     is_past = F.col(PAID_AT) < clock.wall_clock(cutoff)
-    later = fit(TrainingSet.of(features.where(is_past))).score(features.where(~is_past))
+    later = fit(TrainingSet.of(features.where(is_past), partitions)).score(features.where(~is_past))
     scores = pin(
         later.where("scored").select(
             clock.month_of(), F.col("is_fraud").alias("label"), "fraud_probability", "prediction"
@@ -78,11 +82,14 @@ def backtest(
 
 
 def tune_forest_depth(
-    holdout: Holdout, depths: Sequence[int] = (6, 12, 20), trees: int = 100
+    holdout: Holdout,
+    depths: Sequence[int] = (6, 12, 20),
+    trees: int = 100,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Fit a forest per depth limit and select the best F1 on validation rows, shallow on ties."""
     inner = holdout.for_validation()
-    fitting = TrainingSet.of(inner.train)
+    fitting = TrainingSet.of(inner.train, partitions)
 
     def judge(depth: int) -> Row:
         verdicts = fit_forest(fitting, trees, depth).score(inner.test)

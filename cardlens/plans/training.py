@@ -26,18 +26,32 @@ SCORES = "scores"
 
 
 def train_scorer(
-    payments: DataFrame, run_date: date, output: Versions, fit: Fit = classifiers.fit_forest
+    payments: DataFrame,
+    run_date: date,
+    output: Versions,
+    fit: Fit = classifiers.fit_forest,
+    partitions: int | None = None,
 ) -> Folder:
     """Fit one model on the training rows and publish it with its category codes and run date."""
     holdout = Holdout.of(payments, run_date)
-    scorer = Scorer(holdout.encoder, holdout.fit(fit))
+    training = TrainingSet.of(holdout.train, partitions)
     with output.publish() as draft:
-        scorer.save(draft)
+        save_scorer(Scorer(holdout.encoder, fit(training)), training.sizes.total, draft)
     return output.latest()
 
 
+def save_scorer(scorer: Scorer, n_train: int, folder: Folder) -> None:
+    """Store a scorer together with the number of rows that it was trained on."""
+    scorer.save(folder)
+    folder.write(ROW_COUNTS, small_table(folder.spark, [(n_train,)], "n_train bigint"))
+
+
 def train_and_compare(
-    payments: DataFrame, run_date: date, output: Versions, candidates: Sequence[Fit] = CANDIDATES
+    payments: DataFrame,
+    run_date: date,
+    output: Versions,
+    candidates: Sequence[Fit] = CANDIDATES,
+    partitions: int | None = None,
 ) -> Folder:
     """Fit the candidates on one split and publish them with their scores and their evaluation.
 
@@ -45,7 +59,7 @@ def train_and_compare(
     """
     spark = payments.sparkSession
     holdout = Holdout.of(payments, run_date)
-    training = TrainingSet.of(holdout.train)
+    training = TrainingSet.of(holdout.train, partitions)
     models = side_by_side(spark, lambda fit: fit(training), candidates)
     with output.publish() as draft:
         holdout.encoder.save(draft)

@@ -93,12 +93,12 @@ def test_logistic_coefficients_equal_newtons_method(spark, request, folder):
     assert found == pytest.approx(dict(zip(["intercept", *FEATURES], solution)), 1e-4, 1e-6)
 
 
-def test_a_forest_does_not_depend_on_how_its_input_is_laid_out(holdout):
-    forests = [
-        small_forest(TrainingSet.of(rows))
-        for rows in (holdout.train, holdout.train.repartition(7).sortWithinPartitions("amt"))
-    ]
-    assert_same_rows(*(holdout.scores(forest) for forest in forests))
+@pytest.mark.parametrize("partitions", [None, 5])
+def test_a_forest_does_not_depend_on_how_its_input_is_laid_out(holdout, partitions):
+    layouts = holdout.train, holdout.train.repartition(7).sortWithinPartitions("amt")
+    sets = [TrainingSet.of(rows, partitions) for rows in layouts]
+    assert {training_set.rows.rdd.getNumPartitions() for training_set in sets} == {partitions or 1}
+    assert_same_rows(*(holdout.scores(small_forest(training_set)) for training_set in sets))
 
 
 def test_later_labels_do_not_reach_a_backtested_model(sample):
