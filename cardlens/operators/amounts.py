@@ -17,13 +17,18 @@ FENCE_REACH = Decimal("1.5")
 _QUARTILES = {"q1": Decimal("0.25"), "median": Decimal("0.50"), "q3": Decimal("0.75")}
 
 
-def amount_stats(payments: DataFrame) -> DataFrame:
-    """The mean, smallest and largest amount per label, null being a label."""
-    return payments.groupBy("is_fraud").agg(
+def amount_measures() -> list[Column]:
+    """Aggregates: the mean, smallest and largest amount."""
+    return [
         measures.rounded_mean(F.col("amt"), 2).cast("decimal(10,2)").alias("avg_amount"),
         F.min("amt").alias("min_amount"),
         F.max("amt").alias("max_amount"),
-    )
+    ]
+
+
+def amount_stats(payments: DataFrame) -> DataFrame:
+    """:func:`amount_measures` per label, null being a label."""
+    return payments.groupBy("is_fraud").agg(*amount_measures())
 
 
 def fraud_rate_by_band(

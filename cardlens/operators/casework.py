@@ -51,14 +51,15 @@ def review_queue(scores: DataFrame, payments: DataFrame, length: int = 10) -> Da
 
 def errors_by_category(scores: DataFrame, payments: DataFrame) -> DataFrame:
     """Per model and category on test rows: right and wrong verdicts, and the money in them."""
-    verdicts = (
+    verdicts = pin(
         scores.where(F.col("split") == "test")
         .dropna(subset=["label", "prediction"])
         .groupBy("trans_num", "model")
         .agg(*confusion_counts(F.col("prediction")))
     )
+    scored = lookup(payments, verdicts.select("trans_num").distinct(), "trans_num", "left_semi")
     return (
-        verdicts.join(_payment_per_id(payments, "category"), "trans_num")
+        verdicts.join(_payment_per_id(scored, "category"), "trans_num")
         .groupBy("model", "category")
         .agg(
             *(F.sum(cell).alias(cell) for cell in ("tp", "fn", "fp", "tn")),

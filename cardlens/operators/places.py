@@ -1,6 +1,6 @@
 """Whether fraud depends on where card holders live and on how far from home they pay."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions import geo, measures
@@ -9,16 +9,25 @@ from cardlens.operators.ordered import OrderedGroups
 _MILES = "decimal(10,2)"
 
 
-def mean_degrees_from_home(payments: DataFrame) -> DataFrame:
-    """Per label, the mean gap in degrees between home and the place of payment."""
+def mean_degrees() -> Column:
+    """Aggregate: the mean gap in degrees between home and the place of payment."""
     mean = measures.rounded_mean(geo.degrees_from_home(), 4)
-    return payments.groupBy("is_fraud").agg(mean.cast("decimal(12,4)").alias("avg_location_diff"))
+    return mean.cast("decimal(12,4)").alias("avg_location_diff")
+
+
+def mean_miles() -> Column:
+    """Aggregate: the mean great-circle distance between home and the place of payment."""
+    return F.avg(geo.miles_from_home()).cast(_MILES).alias("avg_distance_miles")
+
+
+def mean_degrees_from_home(payments: DataFrame) -> DataFrame:
+    """:func:`mean_degrees` per label."""
+    return payments.groupBy("is_fraud").agg(mean_degrees())
 
 
 def mean_miles_from_home(payments: DataFrame) -> DataFrame:
-    """Per label, the mean great-circle distance between home and the place of payment."""
-    mean = F.avg(geo.miles_from_home())
-    return payments.groupBy("is_fraud").agg(mean.cast(_MILES).alias("avg_distance_miles"))
+    """:func:`mean_miles` per label."""
+    return payments.groupBy("is_fraud").agg(mean_miles())
 
 
 def fraud_rate_by_distance_decile(payments: DataFrame) -> DataFrame:

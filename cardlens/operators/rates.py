@@ -3,7 +3,9 @@
 Every operator aggregates before it shuffles, so a dominant category or hour costs nothing extra.
 """
 
+from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from cardlens.functions import clock, measures
 from cardlens.functions.holder import age_group
 from cardlens.schema import PAID_AT
+from cardlens.session import pin
 
 ONLINE_SUFFIX = "_net"
 IN_PERSON_SUFFIX = "_pos"
@@ -28,9 +31,11 @@ def count_frauds(payments: DataFrame) -> DataFrame:
 
 def overview(payments: DataFrame) -> DataFrame:
     """One row with the payments, the frauds, the fraud rate and the period covered."""
-    return payments.agg(
-        *measures.rate_measures(), F.min(PAID_AT).alias("first_ts"), F.max(PAID_AT).alias("last_ts")
-    )
+    return payments.agg(*measures.rate_measures(), *_period(PAID_AT, PAID_AT))
+
+
+def _period(starts: str, ends: str) -> list[Column]:
+    return [F.min(starts).alias("first_ts"), F.max(ends).alias("last_ts")]
 
 
 def fraud_rate(payments: DataFrame, *by: str | Column) -> DataFrame:
@@ -40,10 +45,36 @@ def fraud_rate(payments: DataFrame, *by: str | Column) -> DataFrame:
 
 def riskiest_first(payments: DataFrame, by: str | Column) -> DataFrame:
     """:func:`fraud_rate` sorted by the rounded rate, ties going to the lower key."""
-    rates = fraud_rate(payments, by)
+    return _by_risk(fraud_rate(payments, by))
+
+
+def _by_risk(rates: DataFrame) -> DataFrame:
     return rates.orderBy(F.desc("fraud_rate_pct"), F.asc_nulls_last(rates.columns[0]))
 
 
+@dataclass(frozen=True)
+class RateCells:
+    """Counts per category, hour, gender and age band, so that many reports need only one scan."""
+
+    cells: DataFrame
+
+    @classmethod
+    def of(cls, payments: DataFrame, run_date: date) -> Self:
+        cells = payments.groupBy("category", clock.hour_of_day(), "gender", age_group(run_date))
+        counts = measures.total(), measures.fraud_count()
+        return cls(pin(cells.agg(*counts, *_period(PAID_AT, PAID_AT))))
+
+    def overview(self) -> DataFrame:
+        sums = self.cells.agg(*measures.rolled_up_rate_measures(), *_period("first_ts", "last_ts"))
+        return sums.fillna(0, ["total", "fraud_count"])
+
+    def fraud_rate(self, by: str) -> DataFrame:
+        return self.cells.groupBy(by).agg(*measures.rolled_up_rate_measures())
+
+    def riskiest_first(self, by: str) -> DataFrame:
+        return _by_risk(self.fraud_rate(by))
+
+
 def top_categories(payments: DataFrame, count: int = 5) -> DataFrame:
     """The categories with the highest fraud rate."""
     return riskiest_first(payments, "category").limit(count).select("category", "fraud_rate_pct")

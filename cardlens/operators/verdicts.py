@@ -4,12 +4,11 @@
 label or a prediction count in no measure.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.metrics import class_measures, confusion_counts
 from cardlens.operators.curves import roc_auc
-from cardlens.operators.ordered import with_position
 
 
 def confusion_matrix(scores: DataFrame) -> DataFrame:
@@ -72,7 +71,8 @@ def held_out_results(scores: DataFrame) -> DataFrame:
         .withColumns(class_measures())
         .join(roc_auc(held_out, ["model"]).select("model", "roc_auc"), "model", "left")
     )
-    return with_position(results, [F.desc("f1"), F.asc("model")])
+    position = F.row_number().over(Window.orderBy(F.desc("f1"), "model"))  # One row per model.
+    return results.withColumn("position", position.cast("long"))
 
 
 def scorecard(scores: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cardlens.functions.clock import hour_of_day
-from cardlens.functions.holder import age_group
 from cardlens.models.classifiers import IMPORTANCES
 from cardlens.operators import amounts, rates, verdicts
 from cardlens.plans.reports import OVERVIEW, REPORT_KEYS, long_form, require_matching_totals, stack
@@ -30,13 +28,14 @@ def refresh_dashboard(
 
     If a training run has been published in ``training``, its feature importances are included.
     """
+    cells = rates.RateCells.of(payments, run_date)
     panels = {
-        OVERVIEW: rates.overview(payments),
-        "fraud_rate_by_hour": rates.riskiest_first(payments, hour_of_day()),
-        "fraud_rate_by_category": rates.riskiest_first(payments, "category"),
+        OVERVIEW: cells.overview(),
+        "fraud_rate_by_hour": cells.riskiest_first("hour_of_day"),
+        "fraud_rate_by_category": cells.riskiest_first("category"),
         "amount_stats_by_label": amounts.amount_stats(payments),
-        "fraud_rate_by_gender": rates.fraud_rate(payments, "gender"),
-        "fraud_rate_by_age_group": rates.riskiest_first(payments, age_group(run_date)),
+        "fraud_rate_by_gender": cells.fraud_rate("gender"),
+        "fraud_rate_by_age_group": cells.riskiest_first("age_group"),
         "model_scorecard": verdicts.scorecard(scores),
     }
     if training is not None and training.numbers() and (training.latest() / IMPORTANCES).exists():

@@ -6,24 +6,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cardlens import schema
-from cardlens.functions.clock import hour_of_day
-from cardlens.functions.holder import age_group
 from cardlens.operators import amounts, cards, places, rates, timelines
 from cardlens.plans.reports import OVERVIEW, REPORT_KEYS, long_form, require_matching_totals, stack
+from cardlens.session import pin
 from cardlens.sources.folders import Versions
 
 
 def publish_profile(payments: DataFrame, run_date: date, output: Versions) -> dict[str, DataFrame]:
     """Check the table, publish its ten reports in place of earlier ones and return them."""
     payments = schema.require_schema(payments, schema.PAYMENTS)
+    cells = rates.RateCells.of(payments, run_date)
+    measures = [*amounts.amount_measures(), places.mean_degrees(), places.mean_miles()]
+    by_label = pin(payments.groupBy("is_fraud").agg(*measures))
     reports = {
-        OVERVIEW: rates.overview(payments),
-        "fraud_rate_by_category": rates.riskiest_first(payments, "category"),
-        "fraud_rate_by_age_group": rates.riskiest_first(payments, age_group(run_date)),
-        "fraud_rate_by_hour": rates.riskiest_first(payments, hour_of_day()),
-        "location_diff_by_label": places.mean_degrees_from_home(payments),
-        "distance_by_label": places.mean_miles_from_home(payments),
-        "amount_stats_by_label": amounts.amount_stats(payments),
+        OVERVIEW: cells.overview(),
+        "fraud_rate_by_category": cells.riskiest_first("category"),
+        "fraud_rate_by_age_group": cells.riskiest_first("age_group"),
+        "fraud_rate_by_hour": cells.riskiest_first("hour_of_day"),
+        "location_diff_by_label": by_label.select("is_fraud", "avg_location_diff"),
+        "distance_by_label": by_label.select("is_fraud", "avg_distance_miles"),
+        "amount_stats_by_label": by_label.drop("avg_location_diff", "avg_distance_miles"),
         "card_activity_rank": cards.activity_rank(payments),
         "card_amount_lag": timelines.first_payments(payments, cards.busiest_card_number(payments)),
         "spending_spikes": timelines.largest_spikes(payments),

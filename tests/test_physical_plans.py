@@ -6,7 +6,8 @@ import pytest
 
 from cardlens.operators import validation
 from cardlens.plans.feed_merge import newest_deliveries
-from cardlens.queries import amounts, assistant, cards, evaluation, features, rates
+from cardlens.queries import amounts, assistant, cards, evaluation, features, jobs, rates
+from cardlens.sources.folders import Folder
 from cardlens.sources.tables import CSV_LINES, FEED
 
 
@@ -71,3 +72,20 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, sample_dir, plan_o
 def test_each_csv_line_is_parsed_once(spark, sample_dir, plan_of):
     plan = plan_of(validation.validate(CSV_LINES.read(spark, sample_dir)))
     assert plan.count("from_csv(") == 1 and "Exchange" not in plan
+
+
+def test_only_scored_payments_are_reduced_to_one_per_id(spark, sample_dir, plan_of):
+    plan = plan_of(evaluation.model_errors_by_category(spark, sample_dir), "simple")
+    assert plan.index("partial_min_by") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"), [(jobs.dashboard_refresh, 2), (jobs.sql_profile_report, 5)]
+)
+def test_reports_share_their_scans_of_the_payments(spark, sample_dir, monkeypatch, job, scans):
+    stored, frame = [], type(spark.range(0))
+    write, checkpoint = Folder.write, frame.checkpoint
+    monkeypatch.setattr(Folder, "write", lambda *given: stored.append(given[2]) or write(*given))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    job(spark, sample_dir)
+    assert sum("card_transactions" in str(rows.inputFiles()) for rows in stored) == scans
