@@ -48,7 +48,9 @@ def as_table(answer: DataFrame) -> DataFrame:
 
 def _storable(data_type: T.DataType) -> T.DataType:
     match data_type:
-        case T.NullType() | T.CalendarIntervalType() | T.AnsiIntervalType() | T.StructType(names=[]):
+        case T.NullType() | T.CalendarIntervalType() | T.AnsiIntervalType():
+            return T.StringType()
+        case T.StructType(names=[]):
             return T.StringType()
         case T.StructType(names=names):
             if len({name.lower() for name in names}) < len(names):

@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +13,9 @@ from cardlens.assistant import answers
 from cardlens.assistant.client import ChatEndpoint, PatientClient
 from cardlens.assistant.generation import ModelResponder
 from cardlens.assistant.sandbox import Sandbox
+from cardlens.models.drift import feature_drift
 from cardlens.models.scorer import Scorer
-from cardlens.operators import rates, validation
+from cardlens.operators import findings, rates, validation
 from cardlens.plans import training
 from cardlens.plans.charts import plotted_numbers, publish_charts
 from cardlens.plans.csv_load import BulkLoad
@@ -22,6 +23,7 @@ from cardlens.plans.dashboard import dashboard_numbers, refresh_dashboard
 from cardlens.plans.end_to_end import Workflow
 from cardlens.plans.feed_merge import COUNTS, merge_feed
 from cardlens.plans.profile_report import profile_numbers, publish_profile
+from cardlens.plans.promotion import retrain_and_promote
 from cardlens.plans.rate_refresh import MonthlyRates
 from cardlens.plans.scoring import score_deliveries
 from cardlens.session import build_session, small_table
@@ -56,12 +58,24 @@ _OPTIONS = {
         "default": date.today(),
     },
     "training": {"help": "output folder of the train command"},
+    "partitions": {
+        "help": "training partitions; fix them for equal models on any cluster (default: by cores)",
+        "type": int,
+        "default": None,
+    },
+    "trained-on": {"help": "version of the table that the forest in use learnt from", "type": int},
+    "cutoff": {"help": "payments from this time on are held out", "type": datetime.fromisoformat},
     "model": {"choices": ["logistic", "forest", "boosted"], "default": "forest"},
     "scores": {"help": "Parquet score log (default: the training run's scores)", "default": None},
     "url": {"help": "JDBC address of the database"},
     "user": {"help": "database user", "default": None},
     "source": {"help": "database table, or a query in parentheses"},
     "split-on": {"help": "integer column by which the read is divided", "default": "idx"},
+    "split-where": {
+        "help": "conditions by which the read is divided instead, if that column is skewed",
+        "nargs": "+",
+        "default": None,
+    },
     "secret-variable": {"help": "environment variable with the password or key", "default": None},
     "statement": {"help": "one SELECT over the table transactions"},
     "question": {"help": "a question about the payments"},
@@ -69,7 +83,7 @@ _OPTIONS = {
     "examples": {"help": "Parquet with example_id, question and sql_text"},
     "endpoint": {"help": "HTTP address of a chat-completions service"},
     "language-model": {"help": "name of the model at that service"},
-    "tasks": {"help": "tasks that call the model (default: all cores)", "type": int, "default": None},
+    "tasks": {"help": "calling tasks (default: one per core)", "type": int, "default": None},
     "calls-per-task": {"help": "calls that each task has under way", "type": int, "default": 4},
     "job": {"choices": list(_STREAMS)},
     "inbox": {"help": "folder in which the stream's Parquet files arrive"},
@@ -90,7 +104,8 @@ def _import_database(spark: SparkSession, given: argparse.Namespace) -> DataFram
     properties = {"user": given.user} if given.user else {}
     if given.secret_variable:
         properties["password"] = os.environ[given.secret_variable]
-    extract = Database(spark, given.url, properties).extract(given.source, given.split_on)
+    database = Database(spark, given.url, properties)
+    extract = database.extract(given.source, given.split_where or given.split_on)
     table = PaymentsTable(spark, given.table)
     table.append(validation.conform(extract))
     return rates.overview(table.read())
@@ -102,6 +117,13 @@ def _merge(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return merge_feed(feed, table).read(COUNTS)
 
 
+def _compact(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Apply all merged corrections to the payments table, so that it reads faster."""
+    table = PaymentsTable(spark, given.table)
+    table.compact()
+    return rates.overview(table.read())
+
+
 def _monthly_rates(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Update the monthly fraud rates from the feed; the first run starts from the payments."""
     monthly = MonthlyRates(spark, given.output)
@@ -117,6 +139,11 @@ def _profile(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return profile_numbers(publish_profile(payments, given.run_date, output))
 
 
+def _findings(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Test which of six factors go with fraud beyond chance."""
+    return findings.fraud_factors(read_payments(spark, given.payments), given.run_date)
+
+
 def _charts(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Publish the data behind the charts."""
     payments, output = read_payments(spark, given.payments), Versions(spark, given.output)
@@ -126,7 +153,22 @@ def _charts(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def _train(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Train, compare and save the three classifiers."""
     payments, output = read_payments(spark, given.payments), Versions(spark, given.output)
-    return training.train_and_compare(payments, given.run_date, output).read(training.COMPARISON)
+    run = training.train_and_compare(payments, given.run_date, output, partitions=given.partitions)
+    return run.read(training.COMPARISON)
+
+
+def _drift(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Measure how far the features of delivered payments have moved from the stored ones."""
+    stored, feed = read_payments(spark, given.payments), spark.read.parquet(given.feed)
+    return feature_drift(stored, feed, given.run_date).orderBy("ks_distance", ascending=False)
+
+
+def _retrain(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Merge the feed, retrain the forest, and put it to use if it beats the current one."""
+    feed, table = spark.read.parquet(given.feed), PaymentsTable(spark, given.table)
+    settings = given.trained_on, given.cutoff, given.run_date, given.partitions
+    decision = retrain_and_promote(feed, table, Versions(spark, given.training), *settings)
+    return decision.read(training.COMPARISON)
 
 
 def _saved_scorer(spark: SparkSession, given: argparse.Namespace) -> Scorer:
@@ -206,6 +248,7 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return workflow.summary()
 
 
+_DATABASE_OPTIONS = "url user secret-variable source split-on split-where"
 _ASSISTANT_OPTIONS = (
     "payments examples endpoint language-model secret-variable tasks calls-per-task output"
 )
@@ -213,12 +256,16 @@ _ASSISTANT_OPTIONS = (
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "run": (_run, "landing run-date output"),
     "load": (_load, "landing table"),
-    "import-database": (_import_database, "url user secret-variable source split-on table"),
+    "import-database": (_import_database, f"{_DATABASE_OPTIONS} table"),
     "merge": (_merge, "feed table"),
+    "compact": (_compact, "table"),
     "monthly-rates": (_monthly_rates, "payments feed output"),
     "profile": (_profile, "payments run-date output"),
+    "findings": (_findings, "payments run-date"),
     "charts": (_charts, "payments output"),
-    "train": (_train, "payments run-date output"),
+    "train": (_train, "payments run-date partitions output"),
+    "drift": (_drift, "payments feed run-date"),
+    "retrain": (_retrain, "feed table training trained-on cutoff run-date partitions"),
     "score": (_score, "feed training model output"),
     "dashboard": (_dashboard, "payments training scores run-date output"),
     "sql": (_sql, "payments statement"),

@@ -82,7 +82,8 @@ class BulkLoad:
         lines = validation.validate(csv_exports.read_lines(self.landing, entries))
         exports = F.broadcast(small_table(spark, batch, csv_exports.EXPORTS))
         with scratch_folder(spark, "validated") as scratch, self.table.versions.publish() as draft:
-            numbered = csv_exports.number_lines(self.landing, scratch.write("lines", lines), exports)
+            lines = scratch.write("lines", lines)
+            numbered = csv_exports.number_lines(self.landing, lines, exports)
             verdicts = _verdicts(numbered, [export.file_name for export in batch])
             files = small_table(spark, verdicts, SETTLED_FILES)
             loaded = F.broadcast(files.where(F.col("status") == "loaded"))

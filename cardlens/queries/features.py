@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.models import splitting
+from cardlens.models.drift import feature_drift
 from cardlens.models.experiments import Holdout
 from cardlens.models.features import FEATURES, FeatureEncoder, signal_strength, usable
 from cardlens.models.scaling import Scaler
@@ -151,3 +152,32 @@ WITH fitted AS ({_USABLE_SQL})
 SELECT delivery_id, category_encoded, {_Z_SCORES_SQL}
 FROM ({_features_sql("card_feed", "delivery_id")})
 """
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the delivered payments has moved from the stored ones."""
+    return feature_drift(PAYMENTS.read(spark, data_dir), FEED.read(spark, data_dir), RUN_DATE)
+
+
+FEED_DRIFT_REPORT_SQL = f"""
+WITH sides AS (
+    SELECT * REPLACE (round(distance_miles, 2) AS distance_miles)
+    FROM ({_features_sql("card_transactions", "false AS is_new")}
+          UNION ALL {_features_sql("card_feed", "true AS is_new")})
+), cells AS (
+    SELECT is_new, unnest({list(FEATURES)}) AS feature,
+           unnest([{", ".join(FEATURES)}]::DOUBLE[]) AS value
+    FROM sides
+), gaps AS (
+    SELECT *, count(value) FILTER (is_new) OVER so_far
+              / nullif(count(value) FILTER (is_new) OVER whole, 0)
+              - count(value) FILTER (NOT is_new) OVER so_far
+              / nullif(count(value) FILTER (NOT is_new) OVER whole, 0) AS gap
+    FROM cells WINDOW whole AS (PARTITION BY feature), so_far AS (whole ORDER BY value)
+)
+SELECT feature, count(value) FILTER (NOT is_new) AS stored_values,
+       count(*) FILTER (NOT is_new AND value IS NULL) AS stored_nulls,
+       count(value) FILTER (is_new) AS feed_values,
+       count(*) FILTER (is_new AND value IS NULL) AS feed_nulls, max(abs(gap)) AS ks_distance
+FROM (SELECT unnest({list(FEATURES)}) AS feature) LEFT JOIN gaps USING (feature) GROUP BY 1
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.errors import require_count
+from cardlens.operators.findings import fraud_factors
 from cardlens.plans import charts, dashboard, profile_report
 from cardlens.plans.end_to_end import Workflow
 from cardlens.plans.reports import REPORT_KEYS
@@ -54,6 +55,11 @@ SQL_PROFILE_REPORT_SQL = " UNION ALL ".join(
 )
 
 
+def fraud_hypothesis_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly six suspected factors go with fraud, and whether chance could explain that."""
+    return fraud_factors(PAYMENTS.read(spark, data_dir), RUN_DATE)
+
+
 def chart_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the data of the three charts and list the numbers that they plot."""
     published = charts.publish_charts(PAYMENTS.read(spark, data_dir), new_output(spark, "charts"))

@@ -178,7 +178,7 @@ class TestSandbox:
         [
             "SELECT from_xml('<r><a>1</a></r>', 'a INT', map('rowValidationXSDPath', '/x')).a",
             "SELECT * FROM VALUES (schema_of_xml('<r/>', map('rowValidationXSDPath', '/x')))",
-            "SELECT IDENTIFIER('FROM_' || 'XML')('<r/>', 'a INT', map('rowValidationXSDPath', '/x'))",
+            "SELECT IDENTIFIER('FROM_' || 'XML')('<r/>', 'a INT')",
             """SELECT xpath_string('<!DOCTYPE r SYSTEM "file:///x"><r/>', 'r')""",
             "SELECT input_file_name() FROM transactions",
             "SELECT current_user()",
@@ -237,7 +237,7 @@ def test_awkward_answers_are_stored_and_bad_values_cost_only_their_request(spark
         "SELECT array(map('k', struct(idx, IDX, NULL))), struct(), map() FROM transactions": "ok",
         "SELECT make_interval(1), INTERVAL '1' YEAR AS `a.b`": "ok",
         "SELECT parse_json(job) FROM transactions": "uncorrectable",
-        "SELECT from_json(job, 'a INT', map('mode', 'FAILFAST')) FROM transactions": "uncorrectable",
+        "SELECT from_json('{', 'a INT', map('mode', 'FAILFAST'))": "uncorrectable",
         "SELECT raise_error('java.io.IOException')": "uncorrectable",
         "SELECT current_user()": "uncorrectable",
     }

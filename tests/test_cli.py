@@ -7,6 +7,7 @@ from cardlens.models import classifiers
 from cardlens.plans import training
 from cardlens.session import small_table
 from cardlens.sources.database import embedded_database
+from cardlens.sources.payments_table import PaymentsTable
 from tests.builders import RUN_DATE, csv_line, feed, payments
 
 
@@ -37,6 +38,7 @@ def test_filling_and_querying_a_table(spark, run, parquet, exports, tmp_path):
         source = {"url": database.url, "source": "payments", "split_on": '"idx"'}
         assert "|53 " in run("import-database", table=table, **source)
     assert "|1    |0       |" in run("merge", feed=deliveries, table=table)
+    assert "|54 " in run("compact", table=table)
     assert "|54 |" in run("sql", payments=table, statement="SELECT count(*) n FROM transactions")
     assert "|54 " in run("monthly-rates", payments=table, feed=deliveries, output=tmp_path / "out")
 
@@ -45,10 +47,21 @@ def test_publishing_reports(spark, run, parquet, tmp_path):
     stored, models = parquet("payments", payments(spark, {}, {})), tmp_path / "models"
     assert "overview_kpis" in run("profile", payments=stored, output=tmp_path / "profile")
     assert "whisker_low" in run("charts", payments=stored, output=tmp_path / "charts")
+    assert "cramers_v" in run("findings", payments=stored)
+    assert "ks_distance" in run("drift", payments=stored, feed=parquet("feed", feed(spark, {})))
     assert "selected" in run("train", payments=stored, output=models, run_date=RUN_DATE)
     assert "deep_dive" in run("dashboard", payments=stored, training=models, output=tmp_path / "d")
 
 
+def test_retraining(spark, run, parquet, tmp_path):
+    table, models = tmp_path / "table", tmp_path / "models"
+    PaymentsTable(spark, str(table)).append(payments(spark, {}))
+    run("train", payments=table, output=models, partitions=2)
+    options = {"trained_on": 0, "cutoff": "2024-01-16", "feed": parquet("feed", feed(spark, {}))}
+    assert "in_use" in run("retrain", table=table, training=models, **options)
+    assert "deep_dive" in run("dashboard", payments=table, training=models, output=tmp_path / "d")
+
+
 def test_running_everything(run, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "one.csv").write_text(f"header\n{csv_line()}")

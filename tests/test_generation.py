@@ -195,7 +195,7 @@ def test_the_endpoint_passes_on_the_wait_that_is_asked_for(monkeypatch, header,
     assert raised.value.retry_after == seconds
 
 
-def test_equal_prompts_are_sent_once_and_a_rerun_asks_only_what_is_open(spark, prompts, kept, output):
+def test_equal_prompts_go_once_and_a_rerun_asks_only_what_is_open(spark, prompts, kept, output):
     asked = ["count", "count", "count", "wipe", None]
     questions = small_table(spark, enumerate(asked), "question_id bigint, question string")
     calls = spark.sparkContext.accumulator(0)

@@ -60,6 +60,13 @@ def test_quotas_hold_when_all_rows_are_copies(spark, as_if_large):
     assert counts == {(False,): 18, (True,): 2}
 
 
+def test_copies_of_a_row_stay_on_one_side_unless_the_quota_runs_out_among_them(spark):
+    rows = spark.range(700).select((F.col("id") % 100).alias("idx"), F.lit(False).alias("is_fraud"))
+    for extra, parted in ((0, 0), (5, 1)):
+        sides = stratified_split(rows.union(rows.limit(extra))).select("idx", "split").distinct()
+        assert sides.count() - 100 <= parted
+
+
 def test_the_split_depends_on_the_seed_but_not_on_the_layout(spark, awkward_dir):
     rows = PAYMENTS.read(spark, awkward_dir).select("idx", "trans_num", "is_fraud")
     split = Counter(rows_of(stratified_split(rows)))
