@@ -5,6 +5,8 @@ import json
 import os
 import zlib
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.frames import let
 
-_PIECES_PER_MAP = 2
+# While a word is merged, each of its tokens is a separator and an id with a fixed number of digits.
+_SEPARATOR = ","
+_FINISHED = "."
 
 
 @dataclass(frozen=True)
@@ -36,27 +40,30 @@ class Vocabulary:
     def encode_word(self, word: Column) -> Column:
         """The ids of one match of the split pattern.
 
-        A fold over the array of its bytes, in which each step merges the adjacent pair with the
-        lowest rank. Pieces are spelled in hexadecimal, since bytes are not valid text alone.
+        A fold that starts with a token per byte, and in each step merges the adjacent pair with
+        the lowest rank.
         """
+        content, places = word.cast("binary"), F.sequence(F.lit(1), F.octet_length(word))
 
         def encode(table: Column) -> Column:
-            spelling = F.hex(word)
-            single_bytes = F.regexp_extract_all(spelling, F.lit(".."), F.lit(0))
-            pieces = F.aggregate(
-                F.sequence(F.lit(1), F.octet_length(word)),
-                _state(single_bytes, done=False),
-                lambda state, _: F.when(state.done, state).otherwise(_merge(table, state.pieces)),
-                lambda state: state.pieces,
-            )
-            pieces = F.when(_rank(table, spelling).isNull(), pieces).otherwise(F.array(spelling))
-            return F.transform(pieces, lambda piece: _rank(table, piece))
-
-        return let(self._rank_table(), encode)
+            def token_of(piece: Column) -> Column:
+                return self._look_up(table, F.hex(piece).cast("binary"))
+
+            def step(tokens: Column, _: Column) -> Column:
+                is_finished = tokens.endswith(_FINISHED)
+                return F.when(is_finished, tokens).otherwise(self._merge_best(table, tokens))
+
+            single_bytes = F.transform(places, lambda at: token_of(F.substring(content, at, 1)))
+            start = F.coalesce(token_of(content), F.array_join(single_bytes, ""))
+            merged = F.btrim(F.aggregate(places, start, step), F.lit(_SEPARATOR + _FINISHED))
+            return F.split(merged, _SEPARATOR).cast("array<int>")
+
+        rank_maps = _literal(self._rank_maps, "array<map<string, string>>")
+        return let(rank_maps.cast("array<map<binary, string>>"), encode)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for; an id beyond the vocabulary is an error."""
-        pieces = [""] * (max(self.ranks.values()) + 1)
+        pieces = [None] * (max(self.ranks.values()) + 1)
         for piece, rank in self.ranks.items():
             pieces[rank] = base64.b64encode(piece).decode()
         # Casts between binary and string keep every byte, and only strings can be joined at once.
@@ -65,47 +72,67 @@ class Vocabulary:
         spelled = F.transform(ids, lambda token: F.coalesce(F.get(table, token), unknown))
         return F.array_join(spelled, "").cast("binary")
 
-    def _rank_table(self) -> Column:
-        """The rank map, cut by checksum into tiny maps, because Spark searches maps linearly."""
-        maps = [{} for _ in range(len(self.ranks) // _PIECES_PER_MAP)]
-        for piece, rank in self.ranks.items():
-            spelling = piece.hex().upper()
-            maps[zlib.crc32(spelling.encode()) % len(maps)][spelling] = rank
-        return _literal(maps, "array<map<string, int>>")
+    def _merge_best(self, table: Column, tokens: Column) -> Column:
+        """Merge the best pair wherever it occurs, from left to right, or finish if there is none.
 
+        A token ranks after its parts, so this equals merging one occurrence at a time, and the
+        number of steps is bounded by the vocabulary however long the word is.
+        """
+        width = self._token_width
 
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant, which the optimizer folds into a single literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+        def merge(pairs: Column) -> Column:
+            def replace_best(merged: Column) -> Column:
+                best = F.array_min(merged)
+                return F.replace(tokens, pairs[F.array_position(merged, best) - 1], best)
+
+            return let(F.transform(pairs, lambda pair: self._look_up(table, pair)), replace_best)
 
+        def pairs_of(content: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.octet_length(content), F.lit(width))
+            return F.transform(starts, lambda start: F.substring(content, start, 2 * width))
 
-def _rank(table: Column, spelling: Column) -> Column:
-    return table[(F.crc32(spelling.cast("binary")) % F.size(table)).cast("int")][spelling]
+        shorter = let(let(tokens.cast("binary"), pairs_of), merge)
+        return F.coalesce(shorter, F.concat(tokens, F.lit(_FINISHED)))
 
+    def _look_up(self, table: Column, key: Column) -> Column:
+        return table[F.crc32(key).bitwiseAND(len(self._rank_maps) - 1)][key]
 
-def _state(pieces: Column, done: bool) -> Column:
-    return F.struct(pieces.cast("array<string>").alias("pieces"), F.lit(done).alias("done"))
+    @cached_property
+    def _token_width(self) -> int:
+        return len(f"{_SEPARATOR}{max(self.ranks.values())}")
 
+    @cached_property
+    def _rank_maps(self) -> list[dict[str, str]]:
+        """The rank map, cut by checksum into tiny maps, because Spark searches a map linearly.
 
-def _merge(table: Column, pieces: Column) -> Column:
-    """Merge the best pair wherever it occurs, from left to right; done if no pair has a rank.
+        A token is listed under the pair that merges into it or, if none does, under its bytes.
+        """
 
-    A trained token ranks after its parts, so this equals merging one occurrence at a time, and
-    the number of steps is bounded by the vocabulary however long the word is.
-    """
+        def spell(piece: bytes) -> str:
+            return _SEPARATOR + str(self.ranks[piece]).zfill(self._token_width - 1)
+
+        maps = [{} for _ in range(1 << (len(self.ranks) // 4).bit_length())]
+        for piece in self.ranks:
+            parts = self._parts(piece)
+            key = "".join(map(spell, parts)) if len(parts) == 2 else piece.hex().upper()
+            maps[zlib.crc32(key.encode()) % len(maps)][key] = spell(piece)
+        return maps
+
+    def _parts(self, piece: bytes) -> list[bytes]:
+        """What a token consists of just before its own turn, which a rank file does not say."""
+        parts, own_rank = [bytes([byte]) for byte in piece], self.ranks[piece]
+        while len(parts) > 2:
+            joined = [left + right for left, right in pairwise(parts)]
+            best = min(filter(self.ranks.__contains__, joined), key=self.ranks.get, default=None)
+            if best is None:
+                break
+            if self.ranks[best] > own_rank:
+                raise ValueError(f"token {own_rank} ranks before one of its parts")
+            at = joined.index(best)
+            parts[at : at + 2] = [best]
+        return parts
 
-    def merge_at(position: Column) -> Column:
-        left, right, comma = pieces[position - 1], pieces[position], F.lit(",")
-        replaced = F.replace(
-            F.concat(comma, F.array_join(pieces, ",,"), comma),
-            F.concat(comma, left, comma, comma, right, comma),
-            F.concat(comma, left, right, comma),
-        )
-        merged = _state(F.array_remove(F.split(replaced, ","), ""), done=False)
-        return F.when(position > 0, merged).otherwise(_state(pieces, done=True))
 
-    followers = F.slice(pieces, 2, F.size(pieces))
-    pairs = F.transform(followers, lambda right, at: F.concat(pieces[at], right))
-    ranks = F.transform(pairs, lambda pair: _rank(table, pair))
-    best = let(ranks, lambda known: F.array_position(known, F.array_min(known)).cast("int"))
-    return let(best, merge_at)
+def _literal(value: list, data_type: str) -> Column:
+    """A large constant, which the optimizer folds into a single literal."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

@@ -24,8 +24,6 @@ from cardlens.session import on_all_cores
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_COMMON_WORDS = 1 << 20
 
-# The bytes that can start a white-space character in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _MAX_COMMON_BYTES = 48
 _BATCH_BYTES = 6 << 20
 _DRAFT = "struct<stretches: array<array<int>>, gaps: array<int>, rare: array<string>>"
@@ -66,22 +64,39 @@ def encode_documents(
 def split(texts: pa.Array) -> Words:
     """The matches of ``SPLIT_PATTERN`` in each text.
 
-    A match always starts at a space that something other than white space follows. Texts are
-    cut there first, so that the pattern needs to run only over the distinct parts.
+    Texts are first cut where a match is certain to start. Most parts are then plain words, and
+    the pattern needs to run only over the distinct others.
     """
     content, offsets = bytes_of(texts)
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[:-2] = (content[:-1] == ord(" ")) & ~_MAY_START_SPACE[content[1:]]
-    is_cut[offsets - 1] = False
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = _certain_starts(content, offsets)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
     parts = parts.dictionary_encode()
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, parts.dictionary.to_numpy(False)))
-    words = pa.array(list(chain.from_iterable(matches)), pa.string()).dictionary_encode()
-    counts, part = np.fromiter(map(len, matches), np.int64), parts.indices.to_numpy()
-    codes = words.indices.to_numpy()[ranges(offsets_of(counts)[part], counts[part])]
-    return Words(words.dictionary, codes, offsets_of(counts[part])[np.searchsorted(cuts, offsets)])
+    distinct, part = parts.dictionary.cast(pa.string()), parts.indices.to_numpy()
+    is_plain = pc.match_substring_regex(distinct, r"\A ?\pL+\z").to_numpy(zero_copy_only=False)
+    others = distinct.filter(~is_plain).to_numpy(zero_copy_only=False)
+    matches = list(map(regex.compile(SPLIT_PATTERN).findall, others))
+    words = [distinct.filter(is_plain), pa.array(list(chain.from_iterable(matches)), pa.string())]
+    words = pa.concat_arrays(words).dictionary_encode()
+
+    firsts, counts = offsets_of(is_plain)[:-1], np.ones(len(distinct), np.int64)
+    counts[~is_plain] = list(map(len, matches))
+    firsts[~is_plain] = is_plain.sum() + offsets_of(counts[~is_plain])[:-1]
+    counts = counts[part]
+    codes = words.indices.to_numpy()[ranges(firsts[part], counts)]
+    return Words(words.dictionary, codes, offsets_of(counts)[np.searchsorted(cuts, offsets)])
+
+
+def _certain_starts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bounds of texts, ASCII non-letters after a letter, and spaces before visible text."""
+    # In UTF-8, white space outside ASCII starts with one of the bytes C2, E1, E2 and E3.
+    is_visible = (content > 0x20) & (content != 0xC2) & ((content < 0xE1) | (content > 0xE3))
+    is_letter = (content | 0x20 >= ord("a")) & (content | 0x20 <= ord("z"))
+    is_start = np.zeros(len(content) + 1, bool)
+    is_start[:-2] = (content[:-1] == ord(" ")) & is_visible[1:]
+    is_start[offsets - 1] = False
+    is_start[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)
+    is_start[offsets] = True
+    return np.flatnonzero(is_start)
 
 
 def _common_words(texts: DataFrame, limit: int) -> DataFrame:

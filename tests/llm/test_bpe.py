@@ -18,6 +18,7 @@ from cardlens.session import small_table
 from tests.llm.corpora import ODD_TEXTS, documents
 
 AWKWARD = "  \n\t\r'stlreaaA1.!é日🙂\x00\x1c\x85\xa0 　́﻿"
+SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, vocabulary, common_wor
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark, vocabulary):
-    table = small_table(spark, [(1, "to be"), (1, "to be"), (None, "to be")], "id long, text string")
+    table = small_table(spark, [(1, "to be")] * 2 + [(None, "to be")], "id long, text string")
     table = table.withColumns({"ids": F.lit("x"), "word": F.lit("mine")})
     found = [(row.ids, row.word) for row in encode_documents(table, vocabulary).collect()]
     assert found == [(library_encoder(vocabulary)("to be"), "mine")] * 3
@@ -59,6 +60,14 @@ def test_unknown_ids_and_incomplete_vocabularies_are_refused(spark, vocabulary):
         spark.range(1).select(vocabulary.decode(F.array(F.lit(10**6)))).collect()
     with pytest.raises(ValueError, match="every single byte"):
         Vocabulary({b"a": 0})
+    with pytest.raises(ValueError, match="ranks before one of its parts"):
+        Vocabulary(SINGLE_BYTES | {b"abc": 256, b"ab": 257}).encode_word(F.lit("abc"))
+
+
+def test_a_token_that_no_merge_leads_to_is_used_only_for_a_whole_word(spark):
+    odd = Vocabulary(SINGLE_BYTES | {b"aa": 256, b"xyz": 257, b"aaa": 100_000})
+    for row in encode_documents(documents(spark, ["xyz", "xyzaaaaa"]), odd).collect():
+        assert row.ids == library_encoder(odd)(row.text)
 
 
 @given(st.lists(st.text(AWKWARD), min_size=1))
