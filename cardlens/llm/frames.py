@@ -1,6 +1,7 @@
 """DataFrame and Column helpers that the corpus operators share."""
 
 import pickle
+import uuid
 from collections.abc import Callable
 
 from pyspark import Broadcast, cloudpickle
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.session import pin, using_settings
+from cardlens.sources.folders import Folder
 
 # The characters that separate words, and the pattern of a word.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -22,6 +24,12 @@ def settle(table: DataFrame) -> DataFrame:
         return pin(table.select("*"))
 
 
+def stow(table: DataFrame, scratch: Folder) -> DataFrame:
+    """Like ``settle``, for a table that is to go as soon as the ``scratch`` folder does."""
+    with using_settings(table.sparkSession, _FREE_SHUFFLE_FILES):
+        return scratch.write(uuid.uuid4().hex, table.select("*"))
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a bounded ``value`` together with its classes, as Spark does for task code."""
 

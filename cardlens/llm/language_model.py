@@ -2,29 +2,26 @@
 
 Each context word has a Chinese restaurant whose customers are the words that follow it. Every
 table sends one customer to the shared root restaurant, whose base is uniform over the known words
-and one unknown word. A Gibbs sweep reseats all dishes side by side, each given the totals of the
-sweep before, and predictive probabilities are averaged over the last sweeps.
+and one unknown word. Seatings are sampled by ``gibbs``, and a word's probability is the mean of
+its predictive probabilities under those samples.
 
-The model keeps every word and pair of the corpus and stays distributed. Pairs are dealt out by
-their own hash, so no frequent word fills a task. The figures of a bounded number of common words
-are broadcast, and those of all others are fetched through a shuffle.
+The model keeps every word and pair of the corpus, and stays distributed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.llm.arrays import by_text_size, combine, opens_run, ranges
+from cardlens.llm.arrays import by_text_size, combine
 from cardlens.llm.bigrams import BATCH_BYTES, END, POSTING, Lexicon, add_up, find
-from cardlens.llm.frames import settle, share, text_or_empty
+from cardlens.llm.frames import share, text_or_empty
+from cardlens.llm.gibbs import Chain, merge_dishes
 from cardlens.llm.parcels import (
     PARCELS,
     bucket_count,
@@ -32,129 +29,20 @@ from cardlens.llm.parcels import (
     pack,
     per_bucket,
     per_bucket_of_both,
-    per_row,
     records_of,
     unpack,
 )
-from cardlens.llm.seating import draw_tables
+from cardlens.llm.restaurants import DISH, Directory, Franchise, pair_keys, with_customers
 from cardlens.session import on_all_cores
 
 BYTES_PER_BUCKET = 7 << 20
+COMMON_WORDS = 1 << 19
 
-# A dish has one table at least; a sweep records only the dishes that have extra ones.
-_DISH = np.dtype([("context", "u8"), ("word", "u8"), ("customers", "i8"), ("extra_tables", "i8")])
-_WORD = np.dtype(
-    [
-        ("word", "u8"),
-        ("sweep", "u2"),
-        ("count", "i8"),
-        ("own_tables", "i8"),
-        ("root_customers", "i8"),
-        ("root_tables", "i8"),
-    ]
-)
-_REQUEST = np.dtype([("word", "u8"), ("asker", "i4")])
-_TALLY = np.dtype(
-    [
-        ("doc_id", "i8"),
-        ("rows", "i8"),
-        ("n_tokens", "i8"),
-        ("n_known", "i8"),
-        ("base_score", "f8"),
-        ("score", "f8"),
-    ]
-)
-# A pair is crowded if it alone has more than this part of a bucket's tokens.
+# A pair is crowded if it alone has this share of a bucket's tokens, so there are few per bucket.
 _CROWDED_SHARE = 1 / 16
-
-
-@dataclass(frozen=True)
-class Settings:
-    """The priors and the length of the chain. A null ``discount`` is estimated from the corpus."""
-
-    strength: float = 10.0
-    discount: float | None = None
-    burn_in: int = 2
-    samples: int = 3
-    common_words: int = 1 << 19
-    seed: int = 0
-
-
-@dataclass(frozen=True)
-class _Corpus:
-    """What tasks need to know about the training corpus as a whole."""
-
-    buckets: int
-    common: int
-    tokens: int
-    vocabulary: int
-    strength: float
-    discount: float
-
-    def opening(self, tables: np.ndarray | int) -> np.ndarray:
-        """The weight with which a restaurant asks its parent."""
-        return self.strength + self.discount * tables
-
-    def figures(self, words: np.ndarray, root: np.ndarray) -> dict[str, np.ndarray]:
-        """Each word's count, and per sweep its restaurant's opening and its root probability."""
-        seated = words["root_customers"] - self.discount * words["root_tables"]
-        unseated = self.opening(root["root_tables"]) / (self.vocabulary + 1)
-        probability = (seated + unseated) / (self.strength + root["root_customers"])
-        return {
-            "count": words["count"][:, 0].copy(),
-            "opening": self.opening(words["own_tables"]).astype(np.float32),
-            "probability": probability.astype(np.float32),
-        }
-
-
-@dataclass(frozen=True)
-class _Seating:
-    """One Gibbs sample: all ``extra_tables`` and ``words``, and locally the common words' records
-    and the ``root``'s totals.
-    """
-
-    extra_tables: DataFrame
-    words: DataFrame
-    common_words: np.ndarray
-    root: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Directory:
-    """Gives a task the figures, under one or more seatings, of the words in its bucket."""
-
-    corpus: _Corpus
-    common: Broadcast
-    root: np.ndarray
-
-    @classmethod
-    def of(cls, corpus: _Corpus, seatings: Sequence[_Seating]) -> Self:
-        root = np.concatenate([seating.root for seating in seatings])
-        words = np.zeros((corpus.common, len(seatings)), _WORD)
-        for sweep, seating in enumerate(seatings):
-            words[seating.common_words["word"], sweep] = seating.common_words
-        return cls(corpus, share(seatings[0].words.sparkSession, corpus.figures(words, root)), root)
-
-    def read(self, pairs: np.ndarray, fetched: pa.Table) -> tuple[np.ndarray, ...]:
-        """For each pair: its context's count, its word's count and its mean odds of a new table."""
-        rare = unpack(fetched, _WORD)
-        rare = rare[np.lexsort([rare["sweep"], rare["word"]])].reshape(-1, len(self.root))
-        unknown = np.zeros((1, len(self.root)), _WORD)
-        others = self.corpus.figures(np.concatenate([unknown, rare]), self.root)
-        count, opening, probability = (
-            np.concatenate([self.common.value[name], values]) for name, values in others.items()
-        )
-
-        def rows_of(codes: np.ndarray) -> np.ndarray:
-            rows = np.minimum(codes, self.corpus.common).astype(np.int64)
-            uncommon = np.flatnonzero(rows == self.corpus.common)
-            found, where = find(rare["word"][:, 0].copy(), codes[uncommon])
-            rows[uncommon[found]] += 1 + where
-            return rows
-
-        context, word = rows_of(pairs["context"]), rows_of(pairs["word"])
-        odds = np.einsum("ij,ij->i", opening.take(context, axis=0), probability.take(word, axis=0))
-        return count[context], count[word], odds.astype(np.float64) / len(self.root)
+# Parts of scores are whole multiples of these units, so the order of adding them does not matter.
+_UNITS = {"base_score": 2.0**-32, "score": 2.0**-20}
+_TALLY = np.dtype([(name, "i8") for name in ("doc_id", "rows", "n_tokens", "n_unknown", *_UNITS)])
 
 
 @dataclass(frozen=True)
@@ -162,30 +50,34 @@ class PitmanYorModel:
     """A fitted bigram model. Tokens are words with A-Z in lower case, and an end of text."""
 
     lexicon: Broadcast
-    corpus: _Corpus
+    franchise: Franchise
     dishes: DataFrame
-    seatings: Sequence[_Seating]
+    words: DataFrame
+    samples: int
 
     @classmethod
-    def fit(cls, documents: DataFrame, settings: Settings = Settings()) -> Self:
-        """Learn from the whole ``text`` of every row; null is empty, and repeated rows count."""
+    def fit(
+        cls, documents: DataFrame, chain: Chain = Chain(), common_words: int = COMMON_WORDS
+    ) -> Self:
+        """Learn from the whole ``text`` of every row; null is empty, and repeated rows count.
+
+        ``common_words`` bounds what is broadcast, not what is learned.
+        """
         texts = documents.select(text_or_empty().alias("text"))
         buckets = bucket_count(texts, BYTES_PER_BUCKET)
         texts = on_all_cores(texts)
-        local_lexicon = Lexicon.of(texts, buckets, settings.common_words)
-        lexicon = share(texts.sparkSession, local_lexicon)
-        dishes = settle(_count_dishes(texts, lexicon, buckets))
-        first_tables = settle(per_bucket(_word_totals(dishes, buckets), _merge_words))
-        corpus = _measure(dishes, first_tables, buckets, local_lexicon.common, settings)
+        lexicon = share(texts.sparkSession, Lexicon.of(texts, buckets, common_words))
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in by_text_size(batches, BATCH_BYTES):
+                pairs = lexicon.value.postings(batch["text"])
+                dishes = records_of(
+                    DISH, context=pairs["context"], word=pairs["word"], customers=pairs["times"]
+                )
+                yield from pack(dishes, bucket_of(pair_keys(dishes), buckets)).to_batches()
 
-        shared_dishes = settle(_with_customers(dishes, 2))
-        requests = settle(_request_words(shared_dishes, _DISH, corpus))
-        seatings = [_seat_root(corpus, first_tables, dishes.limit(0), None, settings.seed)]
-        for _ in range(settings.burn_in + settings.samples):
-            extra_tables = _reseat(corpus, shared_dishes, requests, seatings[-1], settings.seed)
-            seating = _seat_root(corpus, first_tables, extra_tables, seatings[-1], settings.seed)
-            seatings = [*seatings, seating][-settings.samples :]
-        return cls(lexicon, corpus, dishes, seatings)
+        counted = per_bucket(texts.mapInArrow(count, PARCELS), merge_dishes)
+        return cls(lexicon, *chain.run(counted, buckets, lexicon.value.common), chain.samples)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per ``doc_id``: ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
@@ -195,235 +87,70 @@ class PitmanYorModel:
         share an id give one row with their means, which for copies is the score of each. Rows
         without an id cannot be reported. Other columns are ignored. No rows in, no rows out.
         """
-        corpus, lexicon, samples = self.corpus, self.lexicon, len(self.seatings)
-        directory = _Directory.of(corpus, self.seatings)
-        dishes = _union([self.dishes, *(seating.extra_tables for seating in self.seatings)])
-        crowd = _CROWDED_SHARE * corpus.tokens / corpus.buckets
-        crowded = share(dishes.sparkSession, unpack(_with_customers(dishes, crowd).toArrow(), _DISH))
+        lexicon, franchise = self.lexicon, self.franchise
+        directory = Directory.of(franchise, self.words, self.samples)
+        popular = with_customers(self.dishes, _CROWDED_SHARE * franchise.tokens / franchise.buckets)
+        crowded = share(popular.sparkSession, unpack(popular.toArrow(), DISH))
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Crowded pairs, which every bucket knows, are spread by document."""
+            """Send each pair to its dish, but spread crowded ones, which every bucket knows."""
             for batch in by_text_size(batches, BATCH_BYTES):
                 postings = lexicon.value.postings(batch["text"], batch["doc_id"].to_numpy())
-                keys = _pair_keys(postings)
-                is_crowded = np.isin(keys, np.unique(_pair_keys(crowded.value)))
+                keys = pair_keys(postings)
+                is_crowded = np.isin(keys, pair_keys(crowded.value))
                 keys[is_crowded] = combine(keys[is_crowded], postings["doc_id"][is_crowded])
-                yield from pack(postings, bucket_of(keys, corpus.buckets)).to_batches()
+                yield from pack(postings, bucket_of(keys, franchise.buckets)).to_batches()
 
         def predict(_: int, parcels: pa.Table, known: pa.Table) -> pa.Table:
-            postings = unpack(parcels, POSTING)
-            own = unpack(known.filter(known["is_dish"]), _DISH)
-            own = np.concatenate([own[own["customers"] < crowd], crowded.value])
-            seated = _seated_weights(postings, own, corpus.discount, samples)
-            guests, count, odds = directory.read(postings, known.filter(pc.invert(known["is_dish"])))
-            base = (count + 1) / (corpus.tokens + corpus.vocabulary + 1)
-            tallies = _tally(postings, count > 0, base, (seated + odds) / (corpus.strength + guests))
-            return pack(tallies, bucket_of(tallies["doc_id"], corpus.buckets))
+            is_dish = known["is_dish"].to_numpy()
+            dishes = np.concatenate([unpack(known.filter(is_dish), DISH), crowded.value])
+            tallies = _tally(unpack(parcels, POSTING), dishes, directory, known.filter(~is_dish))
+            return pack(tallies, bucket_of(tallies["doc_id"], franchise.buckets))
 
         texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         posted = on_all_cores(texts.where("doc_id IS NOT NULL")).mapInArrow(post, PARCELS)
-        words = _union([seating.words for seating in self.seatings])
-        fetched = _fetch_words(_request_words(posted, POSTING, corpus), words)
-        known = dishes.withColumn("is_dish", F.lit(True)).union(fetched.select("*", F.lit(False)))
+        fetched = directory.fetch(franchise.requests(posted, POSTING), self.words)
+        known = self.dishes.withColumn("is_dish", F.lit(True))
+        known = known.union(fetched.withColumn("is_dish", F.lit(False)))
         return _document_scores(per_bucket_of_both(posted, known, predict))
 
 
-def _union(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, tables)
-
-
-def _pair_keys(pairs: np.ndarray) -> np.ndarray:
-    return combine(pairs["context"], pairs["word"])
-
-
-def _count_dishes(texts: DataFrame, lexicon: Broadcast, buckets: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, BATCH_BYTES):
-            pairs = lexicon.value.postings(batch["text"])
-            dishes = records_of(
-                _DISH, context=pairs["context"], word=pairs["word"], customers=pairs["times"]
-            )
-            yield from pack(dishes, bucket_of(_pair_keys(dishes), buckets)).to_batches()
-
-    def merge(bucket: int, parcels: pa.Table) -> pa.Table:
-        dishes = unpack(parcels, _DISH)
-        return pack(add_up(dishes, _pair_keys(dishes), "customers"), bucket)
-
-    return per_bucket(texts.mapInArrow(count, PARCELS), merge)
-
-
-def _with_customers(dishes: DataFrame, at_least: float) -> DataFrame:
-    def choose(bucket: int, parcel: pa.RecordBatch) -> pa.Table:
-        records = unpack(parcel, _DISH)
-        return pack(records[records["customers"] >= at_least], bucket)
-
-    return per_row(dishes, choose)
-
-
-def _word_totals(dishes: DataFrame, buckets: int) -> DataFrame:
-    """What the tables of ``dishes`` add to their contexts and words, on its way to those."""
-
-    def send(_: int, parcel: pa.RecordBatch) -> pa.Table:
-        records = unpack(parcel, _DISH)
-        codes, local = np.unique([records["context"], records["word"]], return_inverse=True)
-        context, word = local.reshape(2, len(records))
-        tables = np.maximum(records["extra_tables"], 1)
-        customers = np.where(records["extra_tables"] > 0, 0, records["customers"])
-        totals = records_of(
-            _WORD,
-            word=codes,
-            count=np.bincount(word, customers, len(codes)),
-            own_tables=np.bincount(context, tables, len(codes)),
-            root_customers=np.bincount(word, tables, len(codes)),
-        )
-        return pack(totals, bucket_of(codes, buckets))
-
-    return per_row(dishes, send)
-
-
-def _summed_words(parcels: pa.Table) -> np.ndarray:
-    words = unpack(parcels, _WORD)
-    return add_up(words, words["word"], "count", "own_tables", "root_customers")
-
-
-def _merge_words(bucket: int, parcels: pa.Table) -> pa.Table:
-    return pack(_summed_words(parcels), bucket)
-
-
-def _measure(
-    dishes: DataFrame, words: DataFrame, buckets: int, common: int, settings: Settings
-) -> _Corpus:
-    """The corpus's size, and the leave-one-out discount from the pairs seen once and twice."""
-
-    def count_pairs(_: int, parcel: pa.RecordBatch) -> pa.Table:
-        seen = unpack(parcel, _DISH)["customers"]
-        sums = {"tokens": seen, "once": seen == 1, "twice": seen == 2}
-        return pa.table({name: [values.sum()] for name, values in sums.items()})
-
-    def count_words(_: int, parcel: pa.RecordBatch) -> pa.Table:
-        return pa.table({"words": [len(unpack(parcel, _WORD))]})
-
-    pairs = per_row(dishes, count_pairs, "tokens bigint, once bigint, twice bigint")
-    tokens, once, twice = (total or 0 for total in pairs.groupBy().sum().first())
-    vocabulary = per_row(words, count_words, "words bigint").groupBy().sum().first()[0] or 0
-    discount = settings.discount or (once + 1) / (once + 2 * twice + 2)
-    return _Corpus(buckets, common, tokens, vocabulary, settings.strength, discount)
-
-
-def _request_words(pairs: DataFrame, layout: np.dtype, corpus: _Corpus) -> DataFrame:
-    """Each bucket's requests for the uncommon words in its pairs."""
-
-    def ask(bucket: int, parcels: pa.Table) -> pa.Table:
-        records = unpack(parcels, layout)
-        codes = np.concatenate([records["context"], records["word"]])
-        codes = np.sort(codes[codes >= corpus.common])
-        codes = codes[opens_run(codes)]
-        return pack(records_of(_REQUEST, word=codes, asker=bucket), bucket_of(codes, corpus.buckets))
-
-    return per_bucket(pairs, ask)
-
-
-def _fetch_words(requests: DataFrame, words: DataFrame) -> DataFrame:
-    def answer(_: int, asked: pa.Table, held: pa.Table) -> pa.Table:
-        wanted, records = unpack(asked, _REQUEST), unpack(held, _WORD)
-        records = records[np.argsort(records["word"])]
-        first = np.searchsorted(records["word"], wanted["word"])
-        matches = np.searchsorted(records["word"], wanted["word"], "right") - first
-        return pack(records.take(ranges(first, matches)), np.repeat(wanted["asker"], matches))
-
-    return per_bucket_of_both(requests, words, answer)
-
-
-def _reseat(
-    corpus: _Corpus, dishes: DataFrame, requests: DataFrame, before: _Seating, seed: int
-) -> DataFrame:
-    """Draw the tables of each dish in the context restaurants; keep those that have extra ones."""
-    directory, sweep = _Directory.of(corpus, [before]), before.root["sweep"].item()
-
-    def draw(bucket: int, parcel: pa.Table, fetched: pa.Table) -> pa.Table:
-        records = unpack(parcel, _DISH)
-        *_, odds = directory.read(records, fetched)
-        rng = np.random.default_rng([seed, sweep, bucket, 1])
-        records["extra_tables"] = draw_tables(records["customers"], odds, corpus.discount, rng) - 1
-        return pack(records[records["extra_tables"] > 0], bucket)
-
-    extra_tables = settle(per_bucket_of_both(dishes, _fetch_words(requests, before.words), draw))
-    directory.common.destroy()
-    return extra_tables
-
-
-def _seat_root(
-    corpus: _Corpus,
-    first_tables: DataFrame,
-    extra_tables: DataFrame,
-    before: _Seating | None,
-    seed: int,
-) -> _Seating:
-    """Send every table to the root restaurant as a customer, and draw the root's own tables."""
-    sweep = before.root["sweep"].item() + 1 if before else 0
-    tables_before = before.root["root_tables"].item() if before else corpus.vocabulary
-    odds = corpus.opening(tables_before) / (corpus.vocabulary + 1)
-
-    def draw(bucket: int, parcels: pa.Table) -> pa.Table:
-        words, rng = _summed_words(parcels), np.random.default_rng([seed, sweep, bucket, 2])
-        customers = words["root_customers"]
-        tables = draw_tables(customers, np.full(len(words), odds), corpus.discount, rng)
-        words["root_tables"], words["sweep"] = tables, sweep
-        is_common = words["word"] < corpus.common
-        parts = pack(words, is_common).rename_columns(["is_common", "records"])
-        chosen = [is_common == flag for flag in parts["is_common"].to_pylist()]
-        return (
-            parts.append_column("bucket", pa.array([bucket] * len(parts), pa.int32()))
-            .append_column("customers", pa.array([customers[part].sum() for part in chosen]))
-            .append_column("tables", pa.array([tables[part].sum() for part in chosen]))
-        )
-
-    arrivals = first_tables.union(_word_totals(extra_tables, corpus.buckets))
-    schema = "is_common int, records binary, bucket int, customers bigint, tables bigint"
-    words = settle(per_bucket(arrivals, draw, schema))
-    customers, tables = (total or 0 for total in words.groupBy().sum("customers", "tables").first())
-    return _Seating(
-        extra_tables,
-        words.where("is_common = 0").select("bucket", "records"),
-        unpack(words.where("is_common = 1").select("records").toArrow(), _WORD),
-        records_of(_WORD, sweep=[sweep], root_customers=customers, root_tables=tables),
-    )
-
-
-def _seated_weights(
-    postings: np.ndarray, dishes: np.ndarray, discount: float, samples: int
+def _tally(
+    postings: np.ndarray, dishes: np.ndarray, directory: Directory, fetched: pa.Table
 ) -> np.ndarray:
-    """For each posting, its dish's customers less the discount for its mean number of tables."""
-    extra = dishes["extra_tables"]
-    weights = np.where(extra > 0, -discount * extra / samples, dishes["customers"] - discount)
-    keys, dish = np.unique(_pair_keys(dishes), return_inverse=True)
-    found, where = find(keys, _pair_keys(postings))
-    seated = np.zeros(len(postings))
-    seated[found] = np.bincount(dish, weights)[where]
-    return seated
-
+    """What one bucket's pairs add to the counts and scores of each document."""
+    franchise, keys = directory.franchise, pair_keys(dishes)
+    order = np.argsort(keys)
+    found, where = find(keys[order], pair_keys(postings))
+    mean_tables = 1 + dishes["extra_tables"] / directory.samples
+    guests, count, weight = directory.read(postings, fetched)
+    weight[found] += (dishes["customers"] - franchise.discount * mean_tables)[order[where]]
 
-def _tally(postings: np.ndarray, known: np.ndarray, base: np.ndarray, model: np.ndarray) -> np.ndarray:
     doc_ids, document = np.unique(postings["doc_id"], return_inverse=True)
-    per_token = {
-        "rows": postings["word"] == END,
-        "n_tokens": 1,
-        "n_known": known,
-        "base_score": np.log10(base),
-        "score": np.log10(model),
-    }
-    times = postings["times"].astype(np.float64)
-    sums = {name: np.bincount(document, times * values) for name, values in per_token.items()}
-    return records_of(_TALLY, doc_id=doc_ids, **sums)
+
+    def per_document(per_token: np.ndarray | int) -> np.ndarray:
+        return np.rint(np.bincount(document, postings["times"] * per_token))
+
+    base = (count + 1) / (franchise.tokens + franchise.vocabulary + 1)
+    return records_of(
+        _TALLY,
+        doc_id=doc_ids,
+        rows=per_document(postings["word"] == END),
+        n_tokens=per_document(1),
+        n_unknown=per_document(count == 0),
+        base_score=per_document(np.log10(base) / _UNITS["base_score"]),
+        score=per_document(np.log10(weight / (franchise.strength + guests)) / _UNITS["score"]),
+    )
 
 
 def _document_scores(tallies: DataFrame) -> DataFrame:
     def total(_: int, parcels: pa.Table) -> pa.Table:
-        records = unpack(parcels.sort_by("records"), _TALLY)
+        records = unpack(parcels, _TALLY)
         sums = add_up(records, records["doc_id"], *_TALLY.names[1:])
-        counts = {name: sums[name] // sums["rows"] for name in ("n_tokens", "n_known")}
-        scores = {name: sums[name] / sums["rows"] for name in ("base_score", "score")}
-        return pa.table({"doc_id": sums["doc_id"], **counts, **scores})
+        tokens, unknown = (sums[name] // sums["rows"] for name in ("n_tokens", "n_unknown"))
+        counts = {"doc_id": sums["doc_id"], "n_tokens": tokens, "n_known": tokens - unknown}
+        scores = {name: sums[name] * unit / sums["rows"] for name, unit in _UNITS.items()}
+        return pa.table(counts | scores)
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))

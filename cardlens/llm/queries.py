@@ -129,7 +129,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.corpus.tokens).cast("long").alias("train_tokens"),
+        F.lit(model.franchise.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
         "perplexity",

@@ -3,7 +3,7 @@
 Given the rest of the seating, the ``c`` customers of a dish sit at ``t`` tables with probability
 proportional to ``S(c, t) * odds ** t``. ``S`` is the generalised Stirling number, the total weight
 of their seatings at ``t`` tables (Teh, 2006), and ``odds`` is the weight of opening a table: the
-strength plus the discount times the restaurant's tables, times the parent's probability of the dish.
+strength plus the discount times the restaurant's tables, times the dish's parent probability.
 """
 
 import numpy as np

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlens.llm import seating
-from cardlens.llm.language_model import PitmanYorModel, Settings
+from cardlens.llm.gibbs import Chain
+from cardlens.llm.language_model import PitmanYorModel
 from cardlens.session import small_table
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, words_of
 
@@ -36,14 +37,14 @@ TRAINING = [*chain_texts(0, 200), *ODD_TEXTS, "w1 w7 " * 3_000]
 @pytest.fixture(scope="module")
 def model(spark):
     """Few words are broadcast, so that most are fetched as in a huge corpus."""
-    return PitmanYorModel.fit(documents(spark, TRAINING), Settings(common_words=16))
+    return PitmanYorModel.fit(documents(spark, TRAINING), common_words=16)
 
 
 def test_counts_and_base_scores_match_brute_force(spark, model):
     counts = Counter(token for text in TRAINING for token in tokens_of(text))
     texts = [*TRAINING, *chain_texts(1, 30), "never seen before", "w3 " * 300_000]
     found = by_id(model.score(documents(spark, texts)), "n_tokens", "n_known", "base_score")
-    assert (model.corpus.tokens, model.corpus.vocabulary) == (counts.total(), len(counts))
+    assert (model.franchise.tokens, model.franchise.vocabulary) == (counts.total(), len(counts))
     for doc_id, tokens in enumerate(map(tokens_of, texts)):
         chances = [(counts[token] + 1) / (counts.total() + len(counts) + 1) for token in tokens]
         known, base = sum(token in counts for token in tokens), sum(map(math.log10, chances))
@@ -58,7 +59,7 @@ def test_held_out_text_is_far_likelier_than_under_the_base(spark, model):
 
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     training = ["", "", "a", "a", "a a", "a a a", "a", ""] * 5
-    model = PitmanYorModel.fit(documents(spark, training), Settings(strength=1.0, samples=2))
+    model = PitmanYorModel.fit(documents(spark, training), Chain(strength=1.0, samples=2))
     texts = [
         " ".join("a" if pattern >> at & 1 else "unknown" for at in range(length))
         for length in range(13)
@@ -69,7 +70,7 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
 
 
 def test_a_refit_on_other_partitions_gives_the_same_scores(spark, model):
-    again = PitmanYorModel.fit(documents(spark, TRAINING).repartition(7), Settings(common_words=16))
+    again = PitmanYorModel.fit(documents(spark, TRAINING).repartition(7), common_words=16)
     table = documents(spark, chain_texts(3, 20))
     first, second = (sorted(fit.score(table).select("score").collect()) for fit in (model, again))
     assert np.allclose(first, second, rtol=1e-12)
@@ -81,7 +82,7 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark, model):
     found = by_id(model.score(table), "n_tokens", "score")
     assert found.keys() == {1, 2} and found[1] == pytest.approx(found[2])
     assert model.score(table.limit(0)).count() == 0
-    untrained = PitmanYorModel.fit(table.limit(0), Settings(burn_in=0, samples=1))
+    untrained = PitmanYorModel.fit(table.limit(0), Chain(burn_in=0, samples=1))
     assert by_id(untrained.score(table), "n_known", "base_score", "score")[2] == (0, 0, 0)
 
 
