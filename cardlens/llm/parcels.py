@@ -72,6 +72,12 @@ def records_of(layout: np.dtype, **fields: np.ndarray | float) -> np.ndarray:
     return records
 
 
+def converted(records: np.ndarray, layout: np.dtype) -> np.ndarray:
+    """``records`` in another layout; fields are matched by name, and new ones are zero."""
+    names = [name for name in layout.names if name in records.dtype.names]
+    return records_of(layout, **{name: records[name] for name in names})
+
+
 def per_row(
     table: DataFrame, work: Callable[[int, pa.RecordBatch], pa.Table], schema: str = PARCELS
 ) -> DataFrame:
@@ -89,7 +95,8 @@ def per_bucket(
     table: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str = PARCELS
 ) -> DataFrame:
     """``work(bucket, rows)`` for each bucket."""
-    return table.groupBy("bucket").applyInArrow(lambda key, rows: work(key[0].as_py(), rows), schema)
+    buckets = table.groupBy("bucket")
+    return buckets.applyInArrow(lambda key, rows: work(key[0].as_py(), rows), schema)
 
 
 def per_bucket_of_both(

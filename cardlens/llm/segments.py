@@ -1,241 +1,115 @@
-"""What byte-level and word-level deduplication share: finding the windows that may repeat.
+"""Finds out which segments of words repeat, by bringing together those with equal anchors.
 
-A window is a fixed number of consecutive units, bytes or words, of one document. Each operator
-gives every window an anchor that depends on its content alone, so equal windows have equal
-anchors. Consecutive windows with one anchor form a segment, and only segments are shuffled:
-
-- if no other segment has its anchor, a segment shares no window with any other;
-- a segment whose 64-bit anchor and 64-bit digest equal an earlier one's is a copy of it;
-- the rest are contested, and the operator compares their windows.
+- If no other segment has its anchor, a segment shares no window with any other.
+- Segments whose 64-bit anchors and 64-bit digests are equal repeat each other as a whole.
+- The rest are contested. Their windows go through the same steps, each as a segment of its own.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardlens.llm.arrays import combine, offsets_of, opens_run, ranges, runs
-from cardlens.llm.frames import text_or_empty
-from cardlens.llm.parcels import bucket_count, bucket_of, pack, records_of
+from cardlens.llm.arrays import combine, offsets_of, ranges, runs
+from cardlens.llm.parcels import bucket_of, converted, pack, per_bucket, records_of, unpack
+from cardlens.llm.shelves import STRETCH, Shelf, join_adjacent, send_home
+
+VERDICT = np.dtype([*STRETCH.descr, ("findings", "u1")])
+# The findings on a segment: an equal one exists, different ones have its anchor, and an equal one
+# stands in for it from now on.
+REPEATED, CONTESTED, _FOLDED = 1, 2, 4
 
-SEGMENT = np.dtype(
-    [
-        ("anchor", "u8"),
-        ("digest", "u8"),
-        ("doc_id", "i8"),
-        ("start", "i4"),
-        ("windows", "i4"),
-        ("findings", "u1"),
-    ]
-)
-VERDICT = np.dtype([("doc_id", "i8"), ("start", "i4"), ("windows", "i4"), ("findings", "u1")])
-SPANS = "array<struct<start: bigint, end: bigint>>"
+# A passage can be on every shelf. No task takes it from more senders than this.
+SENDERS_PER_LANE = 20_000
 
-# The findings on a segment: it equals an earlier one, a later one equals it, different segments
-# have its anchor, and too many have it for one task to compare them.
-COPY, COPIED, CONTESTED, CROWDED = 1, 2, 4, 8
+_DIGESTED = np.dtype([("anchor", "u8"), ("digest", "u8"), *VERDICT.descr])
+_WINDOWS_AT_ONCE = 1 << 20
 
-BYTES_PER_SHELF = 4 << 20
-CROWD = 2_000
 
-_WINDOWS_AT_ONCE = 1 << 17
-# The modulus and multiplier of the Lehmer generator, a hash that SQL and NumPy compute alike.
-_MODULUS, _MULTIPLIER = 2**31 - 1, 950_706_376
+def having(records: np.ndarray, finding: int) -> np.ndarray:
+    return records[records["findings"] & finding > 0]
 
 
-def shelve(documents: DataFrame) -> tuple[DataFrame, int]:
-    """``bucket``, ``doc_id`` and ``text`` of every row, and the number of buckets."""
-    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    buckets = bucket_count(texts, BYTES_PER_SHELF)
-    key = F.coalesce("doc_id", F.xxhash64("text"))
-    bucket = F.pmod(key, _MODULUS) * _MULTIPLIER % _MODULUS % buckets
-    return texts.withColumn("bucket", bucket.cast("int")), buckets
+def with_digests(shelf: Shelf, segments: np.ndarray) -> np.ndarray:
+    segments, starts = converted(segments, _DIGESTED), shelf.positions(segments)
+    contents = _contents(shelf, starts, starts + segments["windows"] + shelf.width - 1)
+    segments["digest"] = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64)
+    return segments
 
 
-def send_home(records: np.ndarray, buckets: int) -> pa.Table:
-    """Parcels of verdicts, each for the bucket in which its document is shelved."""
-    verdicts = records_of(VERDICT, **{name: records[name] for name in VERDICT.names})
-    return pack(verdicts, verdicts["doc_id"] % _MODULUS * _MULTIPLIER % _MODULUS % buckets)
+def single_windows(shelf: Shelf, stretches: np.ndarray) -> Iterator[np.ndarray]:
+    """Each window of ``stretches`` as a segment, named by a 128-bit hash of its content."""
+    stretches = stretches[np.argsort(shelf.positions(stretches))]
+    batch_starts, _ = runs(offsets_of(stretches["windows"])[:-1] // _WINDOWS_AT_ONCE)
+    for batch in np.split(stretches, batch_starts[1:]):
+        starts = ranges(shelf.positions(batch), batch["windows"])
+        digests = map(xxhash.xxh3_128_digest, _contents(shelf, starts, starts + shelf.width))
+        halves = np.fromiter(digests, "V16", len(starts)).view(np.uint64)
+        yield records_of(
+            _DIGESTED,
+            anchor=halves[::2],
+            digest=halves[1::2],
+            doc_id=np.repeat(batch["doc_id"], batch["windows"]),
+            start=ranges(batch["start"], batch["windows"]),
+            windows=1,
+        )
 
 
-def send_to_anchors(segments: np.ndarray, buckets: int) -> pa.Table:
-    """Parcels in which equal anchors meet.
+def send_to_anchors(segments: np.ndarray, sender: int, buckets: int, hop: int = 1) -> pa.Table:
+    """Parcels in which equal anchors meet, or with very many buckets, come a step closer.
 
-    Copies that are already known need meet nothing and are spread evenly. So a passage that is
-    in every document costs its anchor's bucket one record per sender.
+    Equal segments are folded first. Those that another stands in for are spread evenly.
     """
-    segments = find_copies(segments)
-    is_copy = has(segments, COPY)
-    originals, copies = segments[~is_copy], join_adjacent(segments[is_copy])
-    copies["anchor"] = copies["digest"] = 0
-    keys = np.concatenate([originals["anchor"], combine(copies["doc_id"], copies["start"])])
-    return pack(np.concatenate([originals, copies]), bucket_of(keys, buckets))
+    is_folded = _fold(segments)["findings"] & _FOLDED > 0
+    standing, folded = segments[~is_folded], join_adjacent(segments[is_folded])
+    folded["anchor"] = folded["digest"] = 0
+    lanes = -(-buckets // SENDERS_PER_LANE**hop)
+    keys = [combine(standing["anchor"], sender % lanes), combine(folded["doc_id"], folded["start"])]
+    return pack(np.concatenate([standing, folded]), bucket_of(np.concatenate(keys), buckets))
+
+
+def judge(sent: DataFrame, buckets: int) -> DataFrame:
+    """From the parcels of ``send_to_anchors``, parcels of verdicts for the documents' shelves."""
 
+    def relay(hop: int, bucket: int, parcels: pa.Table) -> pa.Table:
+        in_fixed_order = parcels.sort_by("records")
+        return send_to_anchors(unpack(in_fixed_order, _DIGESTED), bucket, buckets, hop)
 
-def has(records: np.ndarray, findings: int) -> np.ndarray:
-    """Whether each record has any of the ``findings``."""
-    return records["findings"] & findings > 0
+    def decide(_: int, parcels: pa.Table) -> pa.Table:
+        segments = _fold(unpack(parcels, _DIGESTED))
+        segments["findings"][_sharing_an_anchor(segments)] |= CONTESTED
+        return send_home(segments[segments["findings"] > 0], VERDICT, buckets)
 
+    hop = 1
+    while buckets > SENDERS_PER_LANE**hop:
+        hop += 1
+        sent = per_bucket(sent, partial(relay, hop))
+    return per_bucket(sent, decide)
 
-def find_copies(segments: np.ndarray) -> np.ndarray:
-    """Mark each segment that equals an earlier one as COPY, and that earliest one as COPIED."""
+
+def _fold(segments: np.ndarray) -> np.ndarray:
+    """Mark equal segments as repeated, and let the earliest stand in for the others."""
     rivals = _sharing_an_anchor(segments)
     order = ("start", "doc_id", "digest", "anchor")
     rivals = rivals[np.lexsort([segments[name][rivals] for name in order])]
-    is_first = opens_run(segments["anchor"][rivals], segments["digest"][rivals])
-    segments["findings"][rivals[~is_first]] = COPY
-    segments["findings"][rivals[:-1][is_first[:-1] & ~is_first[1:]]] |= COPIED
+    firsts, sizes = runs(segments["anchor"][rivals], segments["digest"][rivals])
+    segments["findings"][np.delete(rivals, firsts)] = REPEATED | _FOLDED
+    segments["findings"][rivals[firsts[sizes > 1]]] |= REPEATED
     return segments
 
 
-def judge(segments: np.ndarray) -> np.ndarray:
-    """Those of a bucket's segments on which there is any finding."""
-    rivals = _sharing_an_anchor(find_copies(segments))
-    _, sizes = runs(segments["anchor"][rivals])
-    segments["findings"][rivals] |= CONTESTED
-    segments["findings"][rivals[np.repeat(sizes > CROWD, sizes)]] |= CROWDED
-    return segments[segments["findings"] > 0]
-
-
 def _sharing_an_anchor(segments: np.ndarray) -> np.ndarray:
-    """Indexes, in anchor order, of the segments that share an anchor, known copies aside."""
-    undecided = np.flatnonzero(~has(segments, COPY))
-    undecided = undecided[np.argsort(segments["anchor"][undecided])]
-    _, sizes = runs(segments["anchor"][undecided])
-    return undecided[np.repeat(sizes > 1, sizes)]
-
-
-def join_adjacent(records: np.ndarray) -> np.ndarray:
-    """Join each record with the one before it, if its windows go on where that one's end."""
-    if not len(records):
-        return records
-    shift = records["start"] - offsets_of(records["windows"])[:-1]
-    starts, _ = runs(records["doc_id"], shift)
-    joined = records[starts]
-    joined["windows"] = np.add.reduceat(records["windows"], starts)
-    return joined
-
-
-@dataclass(frozen=True)
-class Shelf:
-    """One bucket's documents in order of id, with their units laid end to end.
-
-    Of the rows that share a ``doc_id``, the one with the greatest text takes part. ``leader``
-    is the row whose result each row gets: its own, or that of the row that it is a copy of.
-    """
+    """Indexes of the segments that share an anchor, folded ones aside."""
+    standing = np.flatnonzero(segments["findings"] & _FOLDED == 0)
+    standing = standing[np.argsort(segments["anchor"][standing])]
+    _, sizes = runs(segments["anchor"][standing])
+    return standing[np.repeat(sizes > 1, sizes)]
 
-    ids: pa.Array
-    texts: pa.Array
-    units: np.ndarray
-    offsets: np.ndarray
-    taking_part: np.ndarray
-    leader: np.ndarray
-    width: int
-
-    @classmethod
-    def of(
-        cls, rows: pa.Table, split: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], width: int
-    ) -> Self:
-        """``split`` turns texts into units and offsets; a window has ``width`` units."""
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "descending")])
-        ids, texts = rows["doc_id"].combine_chunks(), rows["text"].combine_chunks()
-        taking_part, repeats = runs(ids.drop_null().to_numpy())
-        first_with_id = np.repeat(taking_part, repeats)
-        leader = np.arange(len(ids))
-        for row in np.flatnonzero(first_with_id != leader[: len(first_with_id)]):
-            if pc.equal(texts[row], texts[first_with_id[row]]).as_py():
-                leader[row] = first_with_id[row]
-        return cls(ids, texts, *split(texts), taking_part, leader, width)
-
-    def cut(self, anchor_runs: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The segments of all documents that take part.
-
-        ``anchor_runs`` takes some units and returns the first window and the anchor of each run
-        of windows with one anchor. Windows that reach into the next document are dropped here.
-        """
-        windows = len(self.units) - self.width + 1
-        if windows <= 0:
-            return np.zeros(0, SEGMENT)
-        firsts, anchors = [], []
-        for first in range(0, windows, _WINDOWS_AT_ONCE):
-            starts, values = anchor_runs(self.units[first:][: _WINDOWS_AT_ONCE + self.width - 1])
-            firsts.append(starts + first)
-            anchors.append(values)
-        firsts, anchors = np.concatenate(firsts), np.concatenate(anchors)
-        opens = self.offsets[self.taking_part]
-        closes = np.maximum(opens, self.offsets[self.taking_part + 1] - self.width + 1)
-        first_run = np.searchsorted(firsts, opens, "right") - 1
-        run_count = np.where(closes > opens, np.searchsorted(firsts, closes) - first_run, 0)
-        run = ranges(first_run, run_count)
-        starts = np.maximum(firsts[run], np.repeat(opens, run_count))
-        ends = np.minimum(np.append(firsts, windows)[run + 1], np.repeat(closes, run_count))
-        digests = map(xxhash.xxh3_64_intdigest, self._contents(starts, ends + self.width - 1))
-        return records_of(
-            SEGMENT,
-            anchor=anchors[run],
-            digest=np.fromiter(digests, np.uint64, len(run)),
-            doc_id=np.repeat(self.ids.take(self.taking_part).to_numpy(), run_count),
-            start=starts - np.repeat(opens, run_count),
-            windows=ends - starts,
-        )
 
-    def single_windows(self, verdicts: np.ndarray) -> Iterator[np.ndarray]:
-        """Each window of ``verdicts`` as a segment, named by a 128-bit hash of its content."""
-        verdicts = verdicts[np.argsort(self.positions(verdicts))]
-        batch_starts, _ = runs(offsets_of(verdicts["windows"])[:-1] // (8 * _WINDOWS_AT_ONCE))
-        for batch in np.split(verdicts, batch_starts[1:]):
-            starts = ranges(self.positions(batch), batch["windows"])
-            digests = map(xxhash.xxh3_128_digest, self._contents(starts, starts + self.width))
-            halves = np.fromiter(digests, "V16", len(starts)).view(np.uint64)
-            yield records_of(
-                SEGMENT,
-                anchor=halves[::2],
-                digest=halves[1::2],
-                doc_id=np.repeat(batch["doc_id"], batch["windows"]),
-                start=ranges(batch["start"], batch["windows"]),
-                windows=1,
-            )
-
-    def positions(self, verdicts: np.ndarray) -> np.ndarray:
-        """Where in ``units`` the first window of each verdict starts."""
-        ids = self.ids.take(self.taking_part).to_numpy()
-        rows = self.taking_part[np.searchsorted(ids, verdicts["doc_id"])]
-        return self.offsets[rows] + verdicts["start"]
-
-    def covered(self, verdicts: np.ndarray) -> np.ndarray:
-        """Whether each unit lies in a window of ``verdicts``."""
-        starts = self.positions(verdicts)
-        depth = np.zeros(len(self.units) + 1, np.int32)
-        np.add.at(depth, starts, np.int32(1))
-        np.add.at(depth, starts + verdicts["windows"] + self.width - 1, np.int32(-1))
-        covered = np.cumsum(depth, out=depth)[:-1] > 0
-        for row in np.flatnonzero(self.leader != np.arange(len(self.leader))):
-            covered[self._extent(row)] = covered[self._extent(self.leader[row])]
-        return covered
-
-    def spans(self, covered: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """Per row, the maximal runs of covered units, and how many units they have in all."""
-        opens = np.append(opens_run(covered), True)
-        opens[self.offsets] = True
-        bounds = np.flatnonzero(opens)
-        is_span = covered[bounds[:-1]]
-        starts, ends = bounds[:-1][is_span], bounds[1:][is_span]
-        first_span = np.searchsorted(starts, self.offsets)
-        origin = np.repeat(self.offsets[:-1], np.diff(first_span))
-        spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
-        sizes = np.diff(offsets_of(ends - starts)[first_span])
-        return pa.ListArray.from_arrays(first_span.astype(np.int32), spans), sizes
-
-    def _extent(self, row: int) -> slice:
-        return slice(self.offsets[row], self.offsets[row + 1])
-
-    def _contents(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
-        content, size = self.units.tobytes(), self.units.itemsize
-        bounds = zip(memoryview(starts * size), memoryview(ends * size), strict=True)
-        return (content[start:end] for start, end in bounds)
+def _contents(shelf: Shelf, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    content, size = shelf.units.tobytes(), shelf.units.itemsize
+    bounds = zip(memoryview(starts * size), memoryview(ends * size), strict=True)
+    return (content[start:end] for start, end in bounds)

@@ -19,18 +19,15 @@ from cardlens.llm.frames import settle
 from cardlens.llm.parcels import per_bucket, per_bucket_of_both, unpack
 from cardlens.llm.segments import (
     CONTESTED,
-    COPIED,
-    COPY,
-    SEGMENT,
-    SPANS,
+    REPEATED,
     VERDICT,
-    Shelf,
-    has,
+    having,
     judge,
-    send_home,
     send_to_anchors,
-    shelve,
+    single_windows,
+    with_digests,
 )
+from cardlens.llm.shelves import SPANS, Shelf, shelve
 
 MIN_WORDS = 35
 
@@ -39,7 +36,7 @@ _LENGTH_SHIFT, _INDEX_BITS = 44, 24
 
 
 def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per row: ``doc_id``, ``n_words``, ``n_removed``, removed word ``spans`` and the kept ``text``.
+    """Per row: ``doc_id``, ``n_words``, ``n_removed``, removed word ``spans`` and kept ``text``.
 
     A word goes if it lies in ``min_words`` consecutive words that also start anywhere else, the
     same document included; windows are judged on the input. Kept words are joined by one space.
@@ -52,24 +49,22 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
         raise ValueError("min_words must be positive")
     shelves, buckets = shelve(documents)
 
-    def recompress(_: int, rows: pa.Table) -> pa.Table:
+    def recompress(bucket: int, rows: pa.Table) -> pa.Table:
         shelf = Shelf.of(rows, _word_names, min_words)
-        return send_to_anchors(shelf.cut(lambda words: top_symbols(words, min_words)), buckets)
+        segments = shelf.cut(lambda words: top_symbols(words, min_words))
+        return send_to_anchors(with_digests(shelf, segments), bucket, buckets)
 
-    def compare(_: int, parcels: pa.Table) -> pa.Table:
-        return send_home(judge(unpack(parcels, SEGMENT)), buckets)
-
-    def fingerprint(_: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        found, shelf = unpack(parcels, VERDICT), Shelf.of(rows, _word_names, min_words)
-        batches = shelf.single_windows(found[has(found, CONTESTED)])
-        return pa.concat_tables(send_to_anchors(batch, buckets) for batch in batches)
+    def fingerprint(bucket: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        contested = having(unpack(parcels, VERDICT), CONTESTED)
+        batches = single_windows(Shelf.of(rows, _word_names, min_words), contested)
+        return pa.concat_tables(send_to_anchors(batch, bucket, buckets) for batch in batches)
 
     def remove(_: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        found = unpack(parcels, VERDICT)
-        return _without(Shelf.of(rows, _word_names, min_words), found[has(found, COPY | COPIED)])
+        repeats = having(unpack(parcels, VERDICT), REPEATED)
+        return _without(Shelf.of(rows, _word_names, min_words), repeats)
 
-    verdicts = settle(per_bucket(per_bucket(shelves, recompress), compare))
-    verified = per_bucket(per_bucket_of_both(shelves, verdicts, fingerprint), compare)
+    verdicts = settle(judge(per_bucket(shelves, recompress), buckets))
+    verified = judge(per_bucket_of_both(shelves, verdicts, fingerprint), buckets)
     return per_bucket_of_both(shelves, verdicts.union(verified), remove, _RESULT)
 
 

@@ -5,38 +5,43 @@ earlier. In suffix order, that earlier start is the nearest entry before or afte
 that lies earlier in the corpus, so two comparisons per suffix find it.
 
 The suffix array is built in independent parts. Suffixes are dealt out by the minimizer of their
-first ``min_bytes``, so those that agree that far always meet. Before any text is shuffled,
-``segments`` sets aside the suffixes that would meet no other, and folds identical runs into one.
+first ``min_bytes``, so those that agree that far always meet, and those whose minimizer occurs only
+once are not sorted at all. Hashes only route suffixes; every match is found on the bytes.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-
-from cardlens.llm.arrays import bytes_of, offsets_of, ranges, runs
-from cardlens.llm.frames import settle
-from cardlens.llm.parcels import bucket_of, pack, per_bucket, per_bucket_of_both, records_of, unpack
-from cardlens.llm.segments import (
-    CONTESTED,
-    COPY,
-    CROWDED,
-    SEGMENT,
-    SPANS,
-    VERDICT,
-    Shelf,
-    has,
-    join_adjacent,
-    judge,
-    send_home,
-    send_to_anchors,
-    shelve,
+from pyspark.sql import functions as F
+
+from cardlens.llm.arrays import bytes_of, combine, offsets_of, ranges, runs
+from cardlens.llm.frames import settle, stow
+from cardlens.llm.parcels import (
+    PARCELS,
+    bucket_of,
+    converted,
+    pack,
+    per_bucket,
+    per_bucket_of_both,
+    records_of,
+    unpack,
 )
+from cardlens.llm.shelves import SEGMENT, SPANS, STRETCH, Shelf, join_adjacent, send_home, shelve
+from cardlens.operators.skew import lookup
+from cardlens.sources.folders import Folder, scratch_folder
 
 MIN_BYTES = 100
+# A minimizer with more segments than this is split into lanes of about this many.
+SEGMENTS_PER_LANE = 2_000
 
 _RESULT = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {SPANS}, kept binary"
-_SUFFIXES_AT_ONCE = 1 << 16
+_SHARED_SEGMENT = np.dtype([*SEGMENT.descr, ("lanes", "u4")])
+_SUFFIXES_PER_BUCKET = 1 << 19
+_AT_ONCE = 1 << 16
 # An odd 64-bit multiplier, 2**64 divided by the golden ratio, for hashing eight bytes at a time.
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -56,38 +61,65 @@ def remove_later_copies(documents: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
         raise ValueError("min_bytes must be positive")
     shelves, buckets = shelve(documents)
 
-    def cut(_: int, rows: pa.Table) -> pa.Table:
-        shelf = Shelf.of(rows, bytes_of, min_bytes)
-        return send_to_anchors(shelf.cut(lambda text: _minimizers(text, min_bytes)), buckets)
+    def remove(_: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        return _without(Shelf.of(rows, bytes_of, min_bytes), unpack(parcels, STRETCH))
 
-    def triage(_: int, parcels: pa.Table) -> pa.Table:
-        judged = judge(unpack(parcels, SEGMENT))
-        return send_home(judged[has(judged, COPY | CONTESTED)], buckets)
+    with scratch_folder(documents.sparkSession, "suffixes") as scratch:
+        segments = _shared_segments(shelves, min_bytes, scratch)
+        copies = settle(_later_copies(shelves, buckets, segments, min_bytes, scratch))
+    return per_bucket_of_both(shelves, copies, remove, _RESULT)
 
-    def excerpt(_: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        found = unpack(parcels, VERDICT)
-        contested = found[has(found, CONTESTED) & ~has(found, CROWDED)]
-        excerpts = _excerpts(Shelf.of(rows, bytes_of, min_bytes), contested)
-        return pack(excerpts, bucket_of(excerpts["anchor"], buckets))
 
-    def sort_suffixes(_: int, parcels: pa.Table) -> pa.Table:
-        return send_home(_repeats(unpack(parcels, _excerpt_layout(min_bytes)), min_bytes), buckets)
+def _shared_segments(shelves: DataFrame, width: int, scratch: Folder) -> DataFrame:
+    """The segments whose minimizer occurs again, with the number of ``lanes`` that it needs."""
 
-    def disperse(_: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        """Deal out the suffixes of a crowded minimizer by all their leading bytes instead."""
-        found = unpack(parcels, VERDICT)
-        batches = Shelf.of(rows, bytes_of, min_bytes).single_windows(found[has(found, CROWDED)])
-        return pa.concat_tables(send_to_anchors(batch, buckets) for batch in batches)
+    def cut(bucket: int, rows: pa.Table) -> pa.Table:
+        segments = Shelf.of(rows, bytes_of, width).cut(lambda text: _minimizers(text, width))
+        columns = {name: segments[name].astype(np.int64) for name in SEGMENT.names}
+        return pa.table(columns | {"bucket": np.full(len(segments), bucket, np.int32)})
 
-    def remove(_: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        found = unpack(parcels, VERDICT)
-        return _without(Shelf.of(rows, bytes_of, min_bytes), found[has(found, COPY)])
+    schema = "anchor bigint, doc_id bigint, start bigint, windows bigint, bucket int"
+    with scratch_folder(scratch.spark, "minimizers") as census:
+        segments = stow(per_bucket(shelves, cut, schema), census)
+        lanes = F.ceil(F.col("count") / SEGMENTS_PER_LANE).alias("lanes")
+        shared = segments.groupBy("anchor").count().where("count > 1").select("anchor", lanes)
+        return stow(lookup(segments, stow(shared, census), "anchor", "inner"), scratch)
 
-    verdicts = settle(per_bucket(per_bucket(shelves, cut), triage))
-    from_suffixes = per_bucket(per_bucket_of_both(shelves, verdicts, excerpt), sort_suffixes)
-    from_crowds = per_bucket(per_bucket_of_both(shelves, verdicts, disperse), triage)
-    copies = verdicts.union(from_suffixes).union(from_crowds)
-    return per_bucket_of_both(shelves, copies, remove, _RESULT)
+
+def _later_copies(
+    shelves: DataFrame, homes: int, segments: DataFrame, width: int, scratch: Folder
+) -> DataFrame:
+    """Parcels with the suffixes of ``segments`` whose longest previous factor reaches ``width``.
+
+    One round settles a minimizer with one lane. What is first in one of several lanes goes on to
+    another round, in which it is dealt out by all its leading bytes and needs far fewer lanes.
+    """
+    layout = np.dtype([*_SHARED_SEGMENT.descr, ("content", "u1", 2 * width - _gram_bytes(width))])
+    suffixes = segments.agg(F.sum("windows")).first()[0] or 0
+    buckets = max(scratch.spark.sparkContext.defaultParallelism, suffixes // _SUFFIXES_PER_BUCKET)
+
+    def deal(excerpts: np.ndarray) -> pa.Table:
+        lane = combine(excerpts["doc_id"], excerpts["start"]) % excerpts["lanes"]
+        excerpts["anchor"] = combine(excerpts["anchor"], lane)
+        return pack(excerpts, bucket_of(excerpts["anchor"], buckets))
+
+    def excerpt(_: int, rows: pa.Table, wanted: pa.Table) -> pa.Table:
+        shelf, starts = Shelf.of(rows, bytes_of, width), range(0, len(wanted) + 1, _AT_ONCE)
+        batches = (wanted.slice(start, _AT_ONCE) for start in starts)
+        return pa.concat_tables(deal(_excerpts(shelf, batch, layout)) for batch in batches)
+
+    def sort(_: int, parcels: pa.Table) -> pa.Table:
+        copies, still_open = _factorise(unpack(parcels, layout), width)
+        parts = [send_home(copies, STRETCH, homes), deal(still_open)]
+        is_open = np.repeat([False, True], [len(part) for part in parts])
+        return pa.concat_tables(parts).append_column("is_open", [is_open])
+
+    excerpts, found = per_bucket_of_both(shelves, segments, excerpt), []
+    while not found or not excerpts.isEmpty():
+        outcome = stow(per_bucket(excerpts, sort, f"{PARCELS}, is_open boolean"), scratch)
+        found.append(outcome.where("NOT is_open"))
+        excerpts = outcome.where("is_open")
+    return reduce(DataFrame.union, found)
 
 
 def longest_previous_factors(prefixes: np.ndarray) -> np.ndarray:
@@ -146,45 +178,39 @@ def _minimizers(text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, hashes[least[starts] & (2**index_bits - 1)]
 
 
-def _excerpt_layout(width: int) -> np.dtype:
-    longest = 2 * width - _gram_bytes(width)
-    return np.dtype([("anchor", "u8"), *VERDICT.descr, ("content", "u1", longest)])
-
-
-def _excerpts(shelf: Shelf, contested: np.ndarray) -> np.ndarray:
-    """The contested segments with their bytes, padded with zeros, and their minimizers."""
-    layout = _excerpt_layout(shelf.width)
-    excerpts = records_of(layout, **{name: contested[name] for name in VERDICT.names})
+def _excerpts(shelf: Shelf, segments: pa.Table, layout: np.dtype) -> np.ndarray:
+    """``segments`` with their bytes, padded with zeros."""
+    excerpts = records_of(layout, **{name: segments[name] for name in _SHARED_SEGMENT.names})
     (longest,) = layout["content"].shape
     padded = np.concatenate([shelf.units, np.zeros(longest, np.uint8)])
-    is_used = np.arange(longest) < (contested["windows"] + shelf.width - 1)[:, None]
-    excerpts["content"] = sliding_window_view(padded, longest)[shelf.positions(contested)] * is_used
-    at_once = max(1, _SUFFIXES_AT_ONCE // shelf.width)
-    for first in range(0, len(excerpts), at_once):
-        batch = excerpts[first : first + at_once]
-        starts, anchors = _minimizers(batch["content"][:, : shelf.width].reshape(-1), shelf.width)
-        first_windows = np.arange(len(batch)) * shelf.width
-        batch["anchor"] = anchors[np.searchsorted(starts, first_windows, "right") - 1]
+    is_used = np.arange(longest) < (excerpts["windows"] + shelf.width - 1)[:, None]
+    excerpts["content"] = sliding_window_view(padded, longest)[shelf.positions(excerpts)] * is_used
     return excerpts
 
 
-def _repeats(excerpts: np.ndarray, width: int) -> np.ndarray:
-    """Verdicts on the suffixes of ``excerpts`` whose longest previous factor reaches ``width``."""
-    excerpts = excerpts[np.lexsort([excerpts[name] for name in ("start", "doc_id", "anchor")])]
-    anchor_starts, _ = runs(excerpts["anchor"])
-    batch_starts, _ = runs(offsets_of(excerpts["windows"])[anchor_starts] // _SUFFIXES_AT_ONCE)
-    found = []
-    for batch in np.split(excerpts, anchor_starts[batch_starts[1:]]):
-        excerpt = np.repeat(np.arange(len(batch)), batch["windows"])
+def _factorise(excerpts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of suffixes that repeat an earlier one, and those that another lane might."""
+    order = np.argsort(excerpts["anchor"])
+    anchor_starts, _ = runs(excerpts["anchor"][order])
+    batch_starts, _ = runs(offsets_of(excerpts["windows"][order])[anchor_starts] // _AT_ONCE)
+    copies, still_open = [], []
+    for batch in map(excerpts.take, np.split(order, anchor_starts[batch_starts[1:]])):
+        batch = batch.take(np.lexsort([batch["start"], batch["doc_id"]]))
+        source = np.repeat(np.arange(len(batch)), batch["windows"])
         offset = ranges(np.zeros(len(batch), np.int64), batch["windows"])
-        prefixes = sliding_window_view(batch["content"], width, axis=1)[excerpt, offset]
-        repeated = longest_previous_factors(prefixes) == width
-        excerpt, offset = excerpt[repeated], offset[repeated]
-        doc_id, start = batch["doc_id"][excerpt], batch["start"][excerpt] + offset
-        found.append(
-            join_adjacent(records_of(VERDICT, doc_id=doc_id, start=start, windows=1, findings=COPY))
-        )
-    return np.concatenate(found)
+        prefixes = sliding_window_view(batch["content"], width, axis=1)[source, offset]
+        suffixes = converted(batch, _SHARED_SEGMENT).take(source)
+        suffixes["start"], suffixes["windows"] = suffixes["start"] + offset, 1
+        is_copy = longest_previous_factors(prefixes) == width
+        copies.append(join_adjacent(suffixes.compress(is_copy)))
+
+        is_open = ~is_copy & (suffixes["lanes"] > 1)
+        singles = converted(suffixes.compress(is_open), excerpts.dtype)
+        singles["content"][:, :width] = prefixes[is_open]
+        singles["anchor"] = np.fromiter(map(xxhash.xxh3_64_intdigest, prefixes[is_open]), np.uint64)
+        singles["lanes"] = (singles["lanes"] - 1) // SEGMENTS_PER_LANE + 1
+        still_open.append(singles)
+    return np.concatenate(copies), np.concatenate(still_open)
 
 
 def _without(shelf: Shelf, copies: np.ndarray) -> pa.Table:
