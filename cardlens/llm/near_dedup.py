@@ -8,6 +8,7 @@ pairs of a bucket are never listed:
    of its fellows. This joins up a family of near copies of any size in linear work.
 3. Buckets that still span several groups are gone through in bounded tiles, leaving out the
    pairs inside their main group.
+4. Crowded buckets come last, and first lose the documents that provably match nothing in them.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from cardlens.llm.arrays import by_text_size
 from cardlens.llm.components import smallest_reachable
 from cardlens.llm.frames import settle, text_or_empty
-from cardlens.llm.shingles import band_keys, least_linked, shingle_sets, signature, similar_sets
+from cardlens.llm.shingles import band_keys, least_linked, overlaps, shingle_sets, signature
 from cardlens.operators.skew import lookup
 from cardlens.session import on_all_cores
 
@@ -48,6 +49,11 @@ class Similarity:
     band_size: int = 5
     seed: int = 0
 
+    def is_reached[Sizes: (Column, np.ndarray)](self, common: Sizes, either: Sizes) -> Sizes:
+        """Whether intersections and unions of these sizes meet the threshold, without rounding."""
+        share = Fraction(self.threshold).limit_denominator(10**6)
+        return common * share.denominator >= either * share.numerator
+
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -67,15 +73,23 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     is_copy = F.coalesce(F.col("doc_id") > F.col("original"), F.lit(False))
     copies = folded.where(is_copy).select("doc_id", "original").toDF("high", "low")
 
-    entries = folded.where(~is_copy).select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    band = F.explode("bands").alias("band")
+    entries = folded.where(~is_copy).select("doc_id", "n_shingles", band)
     buckets = _shared(entries, "band", F.min("doc_id").alias("first"))
     entries = settle(lookup(entries, buckets, "band", "inner"))
     texts = settle(texts.join(entries.select("doc_id").distinct(), "doc_id").distinct())
 
-    near_centres = _verify(_around_centres(entries), texts, similarity)
-    groups = smallest_reachable(copies.union(near_centres))
-    across_groups = _verify(_across_groups(_with_group(entries, groups)), texts, similarity)
-    groups = smallest_reachable(groups.union(across_groups))
+    def joined_up(links: DataFrame, seats: DataFrame) -> DataFrame:
+        return smallest_reachable(links.union(_verify(seats, texts, similarity)))
+
+    groups = joined_up(copies, _around_centres(entries))
+    members = _unsettled_circles(_with_group(entries, groups))
+    outsiders = members.where("outside").groupBy("circle").count()
+    crowded = settle(outsiders.where(F.col("count") > BLOCK_DOCUMENTS).select("circle"))
+    groups = joined_up(groups, _across_groups(lookup(members, crowded, "circle", "anti")))
+    if not crowded.isEmpty():
+        crowd = _regrouped(lookup(members, crowded, "circle", "semi"), groups)
+        groups = joined_up(groups, _across_groups(_hopeful(crowd, texts, similarity)))
     return _with_group(sketches.select("doc_id", "n_shingles"), groups).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
@@ -126,14 +140,13 @@ def _around_centres(entries: DataFrame) -> DataFrame:
         .groupBy("doc_id", "n_shingles")
         .agg(F.max("standing")["doc_id"].alias("circle"), F.lit(True).alias("outside"))
     )
-    seats = members.select("circle", "block", F.explode(F.array("doc_id", "circle")).alias("doc_id"))
-    return seats.distinct().select(
-        F.array("circle", "block").alias("tile"), "doc_id", F.col("doc_id").alias("component_id")
-    )
+    with_centre = F.explode(F.array("doc_id", "circle")).alias("doc_id")
+    seats = members.select(F.struct("circle", "block").alias("tile"), with_centre)
+    return seats.distinct().withColumn("component_id", F.col("doc_id"))
 
 
-def _across_groups(entries: DataFrame) -> DataFrame:
-    """Tiles in which any two documents meet that share a bucket but no group yet.
+def _unsettled_circles(entries: DataFrame) -> DataFrame:
+    """The members of the buckets that span several groups; ``outside`` if not in the main one.
 
     Overlapping buckets are merged into circles, so that two documents meet about once and not
     once per band: small buckets by their first document, large ones by their main group.
@@ -150,16 +163,70 @@ def _across_groups(entries: DataFrame) -> DataFrame:
     is_large = F.col("size") > BLOCK_DOCUMENTS // 16
     circle = F.concat_ws("/", "main", F.when(~is_large, F.col("first"))).alias("circle")
     outside = (F.col("component_id") != F.col("main")).alias("outside")
-    members = _in_blocks(
+    return settle(
         lookup(entries, unsettled, "band", "inner")
-        .select("doc_id", "n_shingles", "component_id", circle, outside)
+        .select("doc_id", "n_shingles", "component_id", "main", circle, outside)
         .distinct()
     )
+
+
+def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    members = _with_group(members.drop("component_id"), groups)
+    outside = F.col("component_id") != F.coalesce("new_main", "main")
+    members = lookup(settle(members), groups.toDF("main", "new_main"), "main")
+    return settle(members.withColumn("outside", outside))
+
+
+def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``members`` without those that provably match no other group of their circle.
+
+    A shingle that no other group has adds to a pair's union but not to its intersection. Pages
+    that only share a template thus drop out, however many they are.
+    """
+    census = texts.join(members.select("doc_id", "component_id").distinct(), "doc_id")
+    members = settle(members.join(_private_counts(census, similarity), "doc_id", "left").fillna(0))
+    best_partner = F.min("private").alias("fewest"), F.min("n_shingles").alias("smallest")
+    members = lookup(members, settle(members.groupBy("circle").agg(*best_partner)), "circle")
+    most_common = F.col("n_shingles") - F.col("private")
+    least_either = F.col("n_shingles") + F.greatest("fewest", F.col("smallest") - most_common)
+    return members.where(similarity.is_reached(most_common, least_either))
+
+
+def _private_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``doc_id``, a lower bound on its shingles that are ``private`` to its group."""
+    extremes = [(name, pick) for name in ("doc_id", "component_id") for pick in ("min", "max")]
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches, _BATCH_BYTES):
+            sets = shingle_sets(batch["text"], similarity.shingle_words)
+            owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
+            held = pa.table(batch.drop_columns("text").take(owners))
+            held = held.append_column("shingle", [np.concatenate(sets).view(np.int64)])
+            yield from held.group_by("shingle", use_threads=False).aggregate(extremes).to_batches()
+
+    schema = ", ".join(f"{name} bigint" for name in ["shingle", *map("_".join, extremes)])
+    first_and_last = F.array_distinct(F.array(F.min("doc_id_min"), F.max("doc_id_max")))
+    is_private = F.min("component_id_min") == F.max("component_id_max")
+    return (
+        texts.mapInArrow(holders, schema)
+        .groupBy("shingle")
+        .agg(F.when(is_private, first_and_last).alias("holders"))
+        .select(F.explode("holders").alias("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("private"))
+    )
+
+
+def _across_groups(members: DataFrame) -> DataFrame:
+    """Tiles in which each member that is ``outside`` meets every other member of its circle."""
+    members = _in_blocks(members)
     partners = F.col("outer_blocks") + F.when(F.col("outside"), F.col("inner_blocks")).otherwise(0)
+    is_only_block = F.col("outside") & (partners == 1)
     tile = F.struct("circle", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .where("partner != block")
+        members.where(partners > 0)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .where((F.col("partner") != F.col("block")) | is_only_block)
         .select(tile.alias("tile"), "doc_id", "component_id")
     )
 
@@ -169,8 +236,8 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     members, outside = settle(members), F.col("outside")
     load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
     circles = members.groupBy("circle").agg(
-        F.ceil(F.sum(F.when(outside, load))).alias("outer_blocks"),
-        F.ceil(F.sum(F.when(~outside, load))).alias("inner_blocks"),
+        F.ceil(F.sum(F.when(outside, load).otherwise(0))).alias("outer_blocks"),
+        F.ceil(F.sum(F.when(outside, 0).otherwise(load))).alias("inner_blocks"),
     )
     lot = F.xxhash64("doc_id")
     inner_block = F.col("outer_blocks") + F.pmod(lot, "inner_blocks")
@@ -180,12 +247,11 @@ def _in_blocks(members: DataFrame) -> DataFrame:
 
 def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A spanning forest of the groups that the full shingle sets in each tile link."""
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
 
     def link(tile: pa.Table) -> pa.Table:
         sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
         groups = tile["component_id"].to_numpy()
-        least = least_linked(similar_sets(sets, threshold), groups)
+        least = least_linked(similarity.is_reached(*overlaps(sets)), groups)
         return pa.table({"high": groups[groups > least], "low": least[groups > least]})
 
     return seats.join(texts, "doc_id").groupBy("tile").applyInArrow(link, "high bigint, low bigint")

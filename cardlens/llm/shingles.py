@@ -1,7 +1,5 @@
 """Shingle sets, their circulant MinHash signatures and their exact overlaps, inside one task."""
 
-from fractions import Fraction
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -62,8 +60,8 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def similar_sets(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """A matrix of whether the exact Jaccard similarity of two sets reaches ``threshold``."""
+def overlaps(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Matrices with the exact sizes of the intersection and union of any two different sets."""
     sizes = np.array([len(members) for members in sets])
     everything = np.concatenate(sets)
     order = np.argsort(everything)
@@ -78,8 +76,7 @@ def similar_sets(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
         shingle = np.repeat(np.arange(len(counts)), counts)
         incidence[shingle, owner[ends[first] : ends[first + len(counts)]]] = 1
         common += (incidence.T @ incidence).astype(np.int64)
-    either = sizes[:, None] + sizes - common
-    return threshold.denominator * common >= threshold.numerator * either
+    return common, sizes[:, None] + sizes - common
 
 
 def least_linked(linked: np.ndarray, labels: np.ndarray) -> np.ndarray:
