@@ -5,7 +5,7 @@ encoded first and broadcast. Tasks then split each text into words and fill in t
 distinct words that are left are encoded within the text's own row, so no text is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.arrays import Words, by_text_size, bytes_of, offsets_of, ranges
 from cardlens.llm.bpe import Vocabulary
-from cardlens.llm.frames import let, settle, share, text_or_empty
+from cardlens.llm.frames import let, settle, text_or_empty
 from cardlens.session import on_all_cores
 
 # The split pattern that goes with the GPT-2 family of rank files.
@@ -40,13 +40,15 @@ def encode_documents(
     """
     documents = on_all_cores(documents)
     words = _common_words(documents.select(text_or_empty().alias("text")), max_common_words)
-    encoded = words.withColumn("ids", vocabulary.encode_word(F.col("word"))).toArrow()
-    common = share(words.sparkSession, [column.combine_chunks() for column in encoded.columns])
+    encoded = words.withColumn("ids", vocabulary.encode_word(F.col("word")))
+    common = documents.sparkSession.sparkContext.broadcast(encoded.toArrow())
+    shorten = _shortener(vocabulary)
 
     @F.arrow_udf(_DRAFT)
     def draft(texts: pa.Array) -> pa.Array:
         batches = by_text_size([pa.record_batch({"text": texts})], _BATCH_BYTES)
-        return pa.concat_arrays([_draft(split(batch["text"]), *common.value) for batch in batches])
+        all_words = (shorten(split(batch["text"])) for batch in batches)
+        return pa.concat_arrays([_draft(words, common.value) for words in all_words])
 
     def fill_gaps(drafted: Column) -> Column:
         def splice(rare_ids: Column) -> Column:
@@ -70,20 +72,45 @@ def split(texts: pa.Array) -> Words:
     content, offsets = bytes_of(texts)
     cuts = _certain_starts(content, offsets)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
-    parts = parts.dictionary_encode()
-    distinct, part = parts.dictionary.cast(pa.string()), parts.indices.to_numpy()
-    is_plain = pc.match_substring_regex(distinct, r"\A ?\pL+\z").to_numpy(zero_copy_only=False)
-    others = distinct.filter(~is_plain).to_numpy(zero_copy_only=False)
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, others))
-    words = [distinct.filter(is_plain), pa.array(list(chain.from_iterable(matches)), pa.string())]
-    words = pa.concat_arrays(words).dictionary_encode()
-
-    firsts, counts = offsets_of(is_plain)[:-1], np.ones(len(distinct), np.int64)
-    counts[~is_plain] = list(map(len, matches))
-    firsts[~is_plain] = is_plain.sum() + offsets_of(counts[~is_plain])[:-1]
-    counts = counts[part]
-    codes = words.indices.to_numpy()[ranges(firsts[part], counts)]
-    return Words(words.dictionary, codes, offsets_of(counts)[np.searchsorted(cuts, offsets)])
+    encoded = parts.cast(pa.string()).dictionary_encode()
+    parts = Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))
+    is_plain = pc.match_substring_regex(parts.distinct, r"\A ?\pL+\z")
+    return _subdivide(parts, pc.invert(is_plain), regex.compile(SPLIT_PATTERN).findall)
+
+
+def _subdivide(words: Words, chosen: pa.Array, cut: Callable[[str], list[str]]) -> Words:
+    """``words`` with each of the ``chosen`` distinct ones replaced by what ``cut`` makes of it."""
+    is_cut = chosen.to_numpy(zero_copy_only=False)
+    if not is_cut.any():
+        return words
+    pieces = list(map(cut, words.distinct.filter(is_cut).to_numpy(zero_copy_only=False)))
+    added = pa.array(list(chain.from_iterable(pieces)), pa.string())
+    encoded = pa.concat_arrays([words.distinct.filter(~is_cut), added]).dictionary_encode()
+    firsts, counts = offsets_of(~is_cut)[:-1], np.ones(len(is_cut), np.int64)
+    counts[is_cut] = list(map(len, pieces))
+    firsts[is_cut] = (~is_cut).sum() + offsets_of(counts[is_cut])[:-1]
+    firsts, counts = firsts[words.codes], counts[words.codes]
+    codes = encoded.indices.to_numpy()[ranges(firsts, counts)]
+    return Words(encoded.dictionary, codes, offsets_of(counts)[words.offsets])
+
+
+def _shortener(vocabulary: Vocabulary) -> Callable[[Words], Words]:
+    """Cuts very long words, which merge slowly, between two bytes that no token has side by side.
+
+    The pieces stay longer than any token, so that none is mistaken for a whole word.
+    """
+    joinable = {pair for piece in vocabulary.ranks for pair in pairwise(piece)}
+    least = 1 + max(map(len, vocabulary.ranks))
+
+    def cut(word: str) -> list[str]:
+        bounds = [0]
+        for at in range(least, len(word) - least):
+            if at - bounds[-1] >= least:
+                if (word[at - 1].encode()[-1], word[at].encode()[0]) not in joinable:
+                    bounds.append(at)
+        return [word[start:end] for start, end in pairwise([*bounds, len(word)])]
+
+    return lambda words: _subdivide(words, pc.greater(pc.binary_length(words.distinct), least), cut)
 
 
 def _certain_starts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -123,13 +150,14 @@ def _common_words(texts: DataFrame, limit: int) -> DataFrame:
     return words.where(F.col("uses") > too_rare).select("word").repartition(cores)
 
 
-def _draft(words: Words, common_words: pa.Array, common_ids: pa.ListArray) -> pa.StructArray:
+def _draft(words: Words, common: pa.Table) -> pa.StructArray:
     """Per text: its distinct ``rare`` words, which fills each of the ``gaps`` that they leave, and
     the ``stretches`` of known ids before, between and after the gaps.
     """
-    found = pc.index_in(common_words, words.distinct).fill_null(-1).to_numpy()
+    found = pc.index_in(common["word"], words.distinct)
+    common_ids = common["ids"].filter(found.is_valid()).combine_chunks()
     entry = np.full(len(words.distinct), -1)
-    entry[found[found >= 0]] = np.flatnonzero(found >= 0)
+    entry[found.drop_null().to_numpy()] = np.arange(len(common_ids))
     known = common_ids.take(pa.array(entry, mask=entry < 0)).take(words.codes)
     gaps = np.flatnonzero(entry[words.codes] < 0)
     first_gap = np.searchsorted(gaps, words.offsets)

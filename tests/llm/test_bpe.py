@@ -1,6 +1,7 @@
 """Encoding against the tiktoken library, and decoding as an exact round trip."""
 
 import random
+from string import ascii_letters
 
 import pyarrow as pa
 import pytest
@@ -38,6 +39,7 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, vocabulary, common_wor
     texts = ["".join(rng.choices(pieces, k=60)) for _ in range(150)]
     texts += ["".join(rng.choices(AWKWARD, k=80)) for _ in range(150)]
     texts += [*ODD_TEXTS, "<|endoftext|>", "I'LL say we'll", "a" * 20_001, "so long " * 50_000]
+    texts += ["".join(rng.choices(letters, k=60_000)) for letters in (ascii_letters, "日本語の文字")]
     encoded = encode_documents(documents(spark, texts), vocabulary, common_words)
     rows = encoded.withColumn("decoded", vocabulary.decode(F.col("ids"))).collect()
     expected = library_encoder(vocabulary)
