@@ -119,12 +119,9 @@ def candidates(queries: np.ndarray, bars: np.ndarray, bucket: np.ndarray) -> np.
 
 
 def _quantise(vectors: DataFrame, scale: float) -> DataFrame:
-    def whole(component):
-        return F.floor(component * scale)
-
+    whole = F.transform("embedding", lambda component: F.floor(component * scale))
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    quantised = usable(vectors).withColumn("embedding", F.transform("embedding", whole))
-    return quantised.withColumn("length", F.sqrt(squares))
+    return usable(vectors).withColumn("embedding", whole).withColumn("length", F.sqrt(squares))
 
 
 def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +157,8 @@ def _scan(
         bars = np.maximum(given_bars, scores[:, -1])
         possible = candidates(queries, bars, probes[start : start + _ROWS_PER_BUCKET])
         asking, offered = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
-        products, offered_ids = _products(queries[asking], probes[start + offered]), ids[start + offered]
+        offered += start
+        products, offered_ids = _products(queries[asking], probes[offered]), ids[offered]
         last, last_id = scores[asking, -1:], best[asking, -1:]
         enters = (products > last) | ((products == last) & (offered_ids < last_id))
         enters &= (products >= bars[asking, None]) & (offered_ids != query_ids[asking, None])

@@ -55,11 +55,11 @@ def mix_sources(
     plan = settle(targets.join(_cutoffs(ledger, targets), "key", "left"))
     once_more = F.coalesce(F.col("lot") < F.col("cutoff"), F.lit(False)).cast("int")
     added = ("size", "source_size", "target", "copies")
-    own = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in added]
+    own = [name for name in documents.columns if name.lower() not in added]
     return (
         lookup(rows, plan, "key")
         .withColumn("copies", F.col("epochs") + once_more)
-        .select(*own, *added)
+        .select(*(F.col("row")[name].alias(name) for name in own), *added)
     )
 
 

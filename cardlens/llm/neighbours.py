@@ -28,6 +28,7 @@ from cardlens.llm.vectors import (
     search_shards,
     usable,
 )
+from cardlens.session import shuffle_width
 
 MAX_SAMPLE_ROWS = 100_000
 MAX_CALIBRATION_QUERIES = 256
@@ -116,7 +117,7 @@ class NeighbourIndex:
         case. It never matches its own id, and ties go to the smaller id.
         """
         layout, width, enough = self.layout, self.width, max(checks, k + 1)
-        queries = settle(_non_zero(queries))
+        queries = settle(_non_zero(queries).repartition(shuffle_width(self.rows.sparkSession)))
         full_width = max(width, extent(queries)[1])
 
         def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,6 +155,7 @@ class NeighbourIndex:
             .groupBy(F.col("query_id").alias("vec_id"))
             .agg(F.collect_list("leaf").alias("leaves"))
             .join(sample.withColumn("embedding", F.slice("embedding", 1, width)), "vec_id")
+            .repartition(min(max_queries, shuffle_width(sample.sparkSession)))
         )
 
         def depths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -121,7 +121,8 @@ def context_vectors(texts: DataFrame) -> np.ndarray:
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         parcels = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-        yield from pack(sum(unpack(parcel, _SUM) for parcel in parcels), key[0].as_py()).to_batches()
+        total = sum(unpack(parcel, _SUM) for parcel in parcels)
+        yield from pack(total, key[0].as_py()).to_batches()
 
     partial = on_all_cores(texts.select("text")).mapInArrow(count, PARCELS)
     shards = partial.groupBy("bucket").applyInArrow(add_up, PARCELS).toArrow().sort_by("bucket")

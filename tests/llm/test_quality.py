@@ -1,7 +1,6 @@
 """The quality classifier on held-out documents, and its calibration."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -55,7 +54,7 @@ def test_a_score_depends_on_the_whole_text_and_nothing_else(spark, classifier):
     scored = classifier.score(table.withColumns({"score": F.lit("x"), "lot": F.lit("y")})).collect()
     assert len(scored) == len(rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
-    assert Counter(round(row.score, 9) for row in scored if row.text == good).most_common()[0][1] == 3
+    assert len({round(row.score, 9) for row in scored if row.text == good}) == 1
     assert {(row.doc_id, row.predicted) for row in scored} >= {(1, 1), (None, 1), (2, 0)}
     assert classifier.score(table.limit(0)).count() == 0
 

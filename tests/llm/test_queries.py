@@ -15,6 +15,7 @@ from cardlens.llm import frames, queries
 from cardlens.llm.bpe import Vocabulary
 from cardlens.llm.tables import read_documents
 from cardlens.session import pin, small_table
+from cardlens.sources.folders import Folder
 from tests.llm.corpora import ODD_TEXTS, by_id
 from tests.llm.test_bpe import library_encoder
 from tests.llm.test_repeats import later_copies_by_brute_force, repeated_passages_by_brute_force
@@ -121,10 +122,11 @@ def test_each_pipeline_stage_takes_effect(spark, sample_dir, quality):
 def test_the_pipeline_runs_on_empty_and_odd_tables(spark, tmp_path, rows):
     odd = [(at, text, None, "s", None) for at, text in enumerate([*ODD_TEXTS, "long " * 100_000])]
     odd += [odd[4], (None, "no id", None, "s", None), (None, None, None, None, None)]
-    table = small_table(spark, odd, "doc_id long, text string, lang string, source string, n_chars long")
-    clashing = {name: F.lit("mine") for name in ("row", "score", "n_lines", "kept", "copies", "epoch")}
-    table.withColumns(clashing).limit(rows).write.parquet(str(tmp_path / "documents.parquet"))
-    small_table(spark, [], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    clashing = dict.fromkeys(["row", "score", "n_lines", "kept", "copies", "epoch"], F.lit("mine"))
+    folder = Folder(spark, str(tmp_path))
+    folder.write("documents.parquet", small_table(spark, odd[:rows], columns).withColumns(clashing))
+    folder.write("labels.parquet", small_table(spark, [], "doc_id long, quality int"))
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert bool(result) == bool(rows)
     assert all(row.round_trip and {row[name] for name in clashing} == {"mine"} for row in result)

@@ -73,7 +73,8 @@ def test_calibrated_search_reaches_its_recall_on_other_queries(spark, noise, mos
         distances = np.linalg.norm(matrix - matrix[query], axis=1)
         own = sorted((row.score, row.vec_id, row.rank) for row in found if row.query_id == query)
         scores, matches, ranks = map(list, zip(*own, strict=True))
-        assert ranks == list(range(1, 11)) and scores == pytest.approx(distances[matches], rel=1e-12)
+        assert ranks == list(range(1, 11))
+        assert scores == pytest.approx(distances[matches], rel=1e-12)
         hits += len(set(matches) & set(best_by_brute_force(distances, query, 10)))
     assert len(found) == 1_500 and hits >= 0.9 * len(found) and checks < most_checks
 
