@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardlens.llm.arrays import Words, by_text_size, runs
-from cardlens.llm.parcels import PARCELS, bucket_of, pack, per_bucket, records_of, unpack
+from cardlens.llm.parcels import PARCELS, delivered, per_bucket, records_of, send_by, unpack
 
 # The token that ends every text, and so also the context of every first word.
 END = 0
@@ -39,21 +40,27 @@ class Lexicon:
 
     @classmethod
     def of(cls, texts: DataFrame, buckets: int, common_words: int) -> Self:
-        """Count all words, and number each bucket's share of the ``common_words`` most used."""
+        """Count all words, and number up to ``common_words``: the most used of each bucket."""
         share = -(-common_words // buckets)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in by_text_size(batches, BATCH_BYTES):
                 words = Words.of(pc.ascii_lower(batch["text"]))
                 uses = records_of(_USES, hash=words.hashes(), uses=np.bincount(words.codes))
-                yield from pack(uses, bucket_of(uses["hash"], buckets)).to_batches()
+                yield from send_by(uses, uses["hash"], buckets).to_batches()
 
-        def choose(bucket: int, parcels: pa.Table) -> pa.Table:
-            return pack(_most_used_first(parcels)[:share], bucket)
+        def choose(_: int, parcels: pa.Table) -> pa.Table:
+            uses = unpack(parcels, _USES)
+            uses = add_up(uses, uses["hash"], "uses")
+            best = uses[np.argsort(-uses["uses"], kind="stable")[:share]]
+            return pa.table({"hash": best["hash"].astype(np.int64), "uses": best["uses"]})
 
-        chosen = _most_used_first(per_bucket(texts.mapInArrow(count, PARCELS), choose).toArrow())
-        order = np.argsort(chosen["hash"])
-        return cls(chosen["hash"][order], order.astype(np.uint32) + END + 1)
+        counted = delivered(texts.mapInArrow(count, PARCELS), _USES, buckets)
+        candidates = per_bucket(counted, choose, "hash bigint, uses bigint")
+        chosen = candidates.orderBy(F.desc("uses"), "hash").limit(common_words).toArrow()
+        hashes = chosen["hash"].to_numpy().astype(np.uint64)
+        order = np.argsort(hashes)
+        return cls(hashes[order], order.astype(np.uint32) + END + 1)
 
     @property
     def common(self) -> int:
@@ -92,9 +99,3 @@ def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     order, where = order[where < len(known)], where[where < len(known)]
     matches = known[where] == wanted[order]
     return order[matches], where[matches]
-
-
-def _most_used_first(parcels: pa.Table) -> np.ndarray:
-    uses = unpack(parcels, _USES)
-    uses = add_up(uses, uses["hash"], "uses")
-    return uses[np.argsort(-uses["uses"], kind="stable")]

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from cardlens.llm.bigrams import add_up
 from cardlens.llm.frames import settle, stow
 from cardlens.llm.parcels import (
-    bucket_of,
+    delivered,
     pack,
     per_bucket,
     per_bucket_of_both,
     per_row,
     records_of,
+    send_by,
     unpack,
 )
 from cardlens.llm.restaurants import (
@@ -104,7 +105,7 @@ def merge_dishes(bucket: int, parcels: pa.Table) -> pa.Table:
 def _word_totals(dishes: DataFrame, buckets: int) -> DataFrame:
     """What ``dishes`` add to their two words: their extra tables or, without any, their first."""
 
-    def send(_: int, parcel: pa.RecordBatch) -> pa.Table:
+    def count(_: int, parcel: pa.RecordBatch) -> pa.Table:
         records = unpack(parcel, DISH)
         codes, local = np.unique([records["context"], records["word"]], return_inverse=True)
         context, word = local.reshape(2, len(records))
@@ -116,9 +117,9 @@ def _word_totals(dishes: DataFrame, buckets: int) -> DataFrame:
             own_tables=np.bincount(context, tables, len(codes))[:, None],
             root_customers=np.bincount(word, tables, len(codes))[:, None],
         )
-        return pack(totals, bucket_of(codes, buckets))
+        return send_by(totals, codes, buckets)
 
-    return per_row(dishes, send)
+    return delivered(per_row(dishes, count), _WORD, buckets)
 
 
 def _summed_words(parcels: pa.Table) -> np.ndarray:

@@ -25,11 +25,11 @@ from cardlens.llm.gibbs import Chain, merge_dishes
 from cardlens.llm.parcels import (
     PARCELS,
     bucket_count,
-    bucket_of,
-    pack,
+    delivered,
     per_bucket,
     per_bucket_of_both,
     records_of,
+    send_by,
     unpack,
 )
 from cardlens.llm.restaurants import DISH, Directory, Franchise, pair_keys, with_customers
@@ -74,9 +74,10 @@ class PitmanYorModel:
                 dishes = records_of(
                     DISH, context=pairs["context"], word=pairs["word"], customers=pairs["times"]
                 )
-                yield from pack(dishes, bucket_of(pair_keys(dishes), buckets)).to_batches()
+                yield from send_by(dishes, pair_keys(dishes), buckets).to_batches()
 
-        counted = per_bucket(texts.mapInArrow(count, PARCELS), merge_dishes)
+        sent = texts.mapInArrow(count, PARCELS)
+        counted = per_bucket(delivered(sent, DISH, buckets), merge_dishes)
         return cls(lexicon, *chain.run(counted, buckets, lexicon.value.common), chain.samples)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -87,9 +88,9 @@ class PitmanYorModel:
         share an id give one row with their means, which for copies is the score of each. Rows
         without an id cannot be reported. Other columns are ignored. No rows in, no rows out.
         """
-        lexicon, franchise = self.lexicon, self.franchise
+        lexicon, franchise, buckets = self.lexicon, self.franchise, self.franchise.buckets
         directory = Directory.of(franchise, self.words, self.samples)
-        popular = with_customers(self.dishes, _CROWDED_SHARE * franchise.tokens / franchise.buckets)
+        popular = with_customers(self.dishes, _CROWDED_SHARE * franchise.tokens / buckets)
         crowded = share(popular.sparkSession, unpack(popular.toArrow(), DISH))
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,20 +100,22 @@ class PitmanYorModel:
                 keys = pair_keys(postings)
                 is_crowded = np.isin(keys, pair_keys(crowded.value))
                 keys[is_crowded] = combine(keys[is_crowded], postings["doc_id"][is_crowded])
-                yield from pack(postings, bucket_of(keys, franchise.buckets)).to_batches()
+                yield from send_by(postings, keys, buckets).to_batches()
 
         def predict(_: int, parcels: pa.Table, known: pa.Table) -> pa.Table:
             is_dish = known["is_dish"].to_numpy()
             dishes = np.concatenate([unpack(known.filter(is_dish), DISH), crowded.value])
             tallies = _tally(unpack(parcels, POSTING), dishes, directory, known.filter(~is_dish))
-            return pack(tallies, bucket_of(tallies["doc_id"], franchise.buckets))
+            return send_by(tallies, tallies["doc_id"], buckets)
 
         texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         posted = on_all_cores(texts.where("doc_id IS NOT NULL")).mapInArrow(post, PARCELS)
+        posted = delivered(posted, POSTING, buckets)
         fetched = directory.fetch(franchise.requests(posted, POSTING), self.words)
         known = self.dishes.withColumn("is_dish", F.lit(True))
         known = known.union(fetched.withColumn("is_dish", F.lit(False)))
-        return _document_scores(per_bucket_of_both(posted, known, predict))
+        tallied = per_bucket_of_both(posted, known, predict)
+        return _document_scores(delivered(tallied, _TALLY, buckets))
 
 
 def _tally(

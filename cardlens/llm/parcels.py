@@ -3,6 +3,9 @@
 A Spark row costs several times the bytes of such a record. So a task sends all that it has for
 one bucket as a single row, a parcel, which holds a compressed NumPy array. Spark groups the
 parcels by bucket, and the number of buckets follows the input, so that each fits in memory.
+
+With very many buckets a task would have only a record or two for each. Parcels then change hands
+once at a hub, so that every task deals with only the square root of that number.
 """
 
 import math
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from cardlens.llm.arrays import runs, scramble
 
 PARCELS = "bucket int, records binary"
+MAX_DIRECT_BUCKETS = 10_000
 
 
 def bucket_count(texts: DataFrame, bytes_per_bucket: int) -> int:
@@ -26,10 +30,6 @@ def bucket_count(texts: DataFrame, bytes_per_bucket: int) -> int:
     return max(cores, math.ceil(size / bytes_per_bucket))
 
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (scramble(keys) % buckets).astype(np.min_scalar_type(buckets))
-
-
 def pack(records: np.ndarray, buckets: np.ndarray | int) -> pa.Table:
     """One parcel for each bucket that some record goes to. Records keep their order."""
     if np.ndim(buckets):
@@ -50,6 +50,35 @@ def pack(records: np.ndarray, buckets: np.ndarray | int) -> pa.Table:
     )
 
 
+def send(records: np.ndarray, to: np.ndarray, buckets: int) -> pa.Table:
+    """Parcels that reach the buckets ``to`` once their table has been ``delivered``."""
+    if buckets <= MAX_DIRECT_BUCKETS:
+        return pack(records, to)
+    to, side = to.astype(np.int64), math.isqrt(buckets)
+    addressed = records_of(_addressed(records.dtype), to=to, record=records)
+    # The choice among a range's hubs must not change when a lost task runs again.
+    return pack(addressed, to - to % side + to.sum() % side)
+
+
+def send_by(records: np.ndarray, keys: np.ndarray, buckets: int) -> pa.Table:
+    """``send`` so that equal keys meet."""
+    return send(records, (scramble(keys) % buckets).astype(np.min_scalar_type(buckets)), buckets)
+
+
+def delivered(sent: DataFrame, layout: np.dtype, buckets: int) -> DataFrame:
+    """The parcels of ``send``, each labelled with the bucket that its records are meant for."""
+
+    def forward(_: int, parcels: pa.Table) -> pa.Table:
+        addressed = unpack(parcels, _addressed(layout))
+        return pack(addressed["record"], addressed["to"])
+
+    return sent if buckets <= MAX_DIRECT_BUCKETS else per_bucket(sent, forward)
+
+
+def _addressed(layout: np.dtype) -> np.dtype:
+    return np.dtype([("to", "i4"), ("record", layout)])
+
+
 def unpack(parcels: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
     """All records of ``parcels``. A shuffle delivers parcels in no particular order."""
     decompressor = zstandard.ZstdDecompressor()

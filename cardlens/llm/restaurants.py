@@ -18,12 +18,14 @@ from cardlens.llm.arrays import combine, opens_run
 from cardlens.llm.bigrams import find
 from cardlens.llm.frames import share
 from cardlens.llm.parcels import (
-    bucket_of,
+    delivered,
     pack,
     per_bucket,
     per_bucket_of_both,
     per_row,
     records_of,
+    send,
+    send_by,
     unpack,
 )
 
@@ -90,9 +92,9 @@ class Franchise:
             codes = np.concatenate([records["context"], records["word"]])
             codes = np.sort(codes[codes >= self.common])
             wanted = records_of(_REQUEST, word=codes[opens_run(codes)], asker=bucket)
-            return pack(wanted, bucket_of(wanted["word"], self.buckets))
+            return send_by(wanted, wanted["word"], self.buckets)
 
-        return per_bucket(pairs, ask)
+        return delivered(per_bucket(pairs, ask), _REQUEST, self.buckets)
 
 
 @dataclass(frozen=True)
@@ -122,14 +124,15 @@ class Directory:
 
     def fetch(self, requests: DataFrame, words: DataFrame) -> DataFrame:
         """The requested words, as parcels for the buckets that asked."""
-        layout = word_layout(self.samples)
+        layout, buckets = word_layout(self.samples), self.franchise.buckets
 
         def answer(_: int, asked: pa.Table, held: pa.Table) -> pa.Table:
             wanted, records = unpack(asked, _REQUEST), unpack(held, layout)
             found, where = find(records["word"], wanted["word"])
-            return pack(records.take(where), wanted["asker"][found])
+            return send(records.take(where), wanted["asker"][found], buckets)
 
-        return per_bucket_of_both(requests, words.where(F.col("kind") == _RARE), answer)
+        answers = per_bucket_of_both(requests, words.where(F.col("kind") == _RARE), answer)
+        return delivered(answers, layout, buckets)
 
     def read(self, pairs: np.ndarray, fetched: pa.Table) -> tuple[np.ndarray, ...]:
         """For each pair: its context's count, its word's count and its mean odds of a new table."""

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from cardlens.llm.arrays import combine, offsets_of, ranges, runs
-from cardlens.llm.parcels import bucket_of, converted, pack, per_bucket, records_of, unpack
+from cardlens.llm.parcels import converted, delivered, per_bucket, records_of, send_by, unpack
 from cardlens.llm.shelves import STRETCH, Shelf, join_adjacent, send_home
 
 VERDICT = np.dtype([*STRETCH.descr, ("findings", "u1")])
@@ -64,19 +64,19 @@ def send_to_anchors(segments: np.ndarray, sender: int, buckets: int, hop: int =
     Equal segments are folded first. Those that another stands in for are spread evenly.
     """
     is_folded = _fold(segments)["findings"] & _FOLDED > 0
-    standing, folded = segments[~is_folded], join_adjacent(segments[is_folded])
+    standing, folded = segments[~is_folded], segments[is_folded]
+    folded = join_adjacent(folded[np.lexsort([folded["start"], folded["doc_id"]])])
     folded["anchor"] = folded["digest"] = 0
     lanes = -(-buckets // SENDERS_PER_LANE**hop)
     keys = [combine(standing["anchor"], sender % lanes), combine(folded["doc_id"], folded["start"])]
-    return pack(np.concatenate([standing, folded]), bucket_of(np.concatenate(keys), buckets))
+    return send_by(np.concatenate([standing, folded]), np.concatenate(keys), buckets)
 
 
 def judge(sent: DataFrame, buckets: int) -> DataFrame:
     """From the parcels of ``send_to_anchors``, parcels of verdicts for the documents' shelves."""
 
     def relay(hop: int, bucket: int, parcels: pa.Table) -> pa.Table:
-        in_fixed_order = parcels.sort_by("records")
-        return send_to_anchors(unpack(in_fixed_order, _DIGESTED), bucket, buckets, hop)
+        return send_to_anchors(unpack(parcels, _DIGESTED), bucket, buckets, hop)
 
     def decide(_: int, parcels: pa.Table) -> pa.Table:
         segments = _fold(unpack(parcels, _DIGESTED))
@@ -86,8 +86,8 @@ def judge(sent: DataFrame, buckets: int) -> DataFrame:
     hop = 1
     while buckets > SENDERS_PER_LANE**hop:
         hop += 1
-        sent = per_bucket(sent, partial(relay, hop))
-    return per_bucket(sent, decide)
+        sent = per_bucket(delivered(sent, _DIGESTED, buckets), partial(relay, hop))
+    return delivered(per_bucket(delivered(sent, _DIGESTED, buckets), decide), VERDICT, buckets)
 
 
 def _fold(segments: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.arrays import offsets_of, opens_run, ranges, runs
 from cardlens.llm.frames import text_or_empty
-from cardlens.llm.parcels import bucket_count, converted, pack, records_of
+from cardlens.llm.parcels import bucket_count, converted, records_of, send
 
 # Some consecutive windows of a document, and those of a segment.
 STRETCH = np.dtype([("doc_id", "i8"), ("start", "i4"), ("windows", "i4")])
@@ -41,9 +41,9 @@ def shelve(documents: DataFrame) -> tuple[DataFrame, int]:
 
 
 def send_home(records: np.ndarray, layout: np.dtype, buckets: int) -> pa.Table:
-    """Parcels of ``records`` in ``layout``, each for the bucket where its document is shelved."""
+    """``send`` each of ``records``, in ``layout``, to the bucket where its document is shelved."""
     homes = records["doc_id"] % _MODULUS * _MULTIPLIER % _MODULUS % buckets
-    return pack(converted(records, layout), homes)
+    return send(converted(records, layout), homes, buckets)
 
 
 def join_adjacent(records: np.ndarray) -> np.ndarray:

@@ -22,12 +22,12 @@ from cardlens.llm.arrays import bytes_of, combine, offsets_of, ranges, runs
 from cardlens.llm.frames import settle, stow
 from cardlens.llm.parcels import (
     PARCELS,
-    bucket_of,
     converted,
-    pack,
+    delivered,
     per_bucket,
     per_bucket_of_both,
     records_of,
+    send_by,
     unpack,
 )
 from cardlens.llm.shelves import SEGMENT, SPANS, STRETCH, Shelf, join_adjacent, send_home, shelve
@@ -101,10 +101,11 @@ def _later_copies(
     def deal(excerpts: np.ndarray) -> pa.Table:
         lane = combine(excerpts["doc_id"], excerpts["start"]) % excerpts["lanes"]
         excerpts["anchor"] = combine(excerpts["anchor"], lane)
-        return pack(excerpts, bucket_of(excerpts["anchor"], buckets))
+        return send_by(excerpts, excerpts["anchor"], buckets)
 
     def excerpt(_: int, rows: pa.Table, wanted: pa.Table) -> pa.Table:
         shelf, starts = Shelf.of(rows, bytes_of, width), range(0, len(wanted) + 1, _AT_ONCE)
+        wanted = wanted.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         batches = (wanted.slice(start, _AT_ONCE) for start in starts)
         return pa.concat_tables(deal(_excerpts(shelf, batch, layout)) for batch in batches)
 
@@ -116,10 +117,11 @@ def _later_copies(
 
     excerpts, found = per_bucket_of_both(shelves, segments, excerpt), []
     while not found or not excerpts.isEmpty():
-        outcome = stow(per_bucket(excerpts, sort, f"{PARCELS}, is_open boolean"), scratch)
+        arrived = delivered(excerpts, layout, buckets)
+        outcome = stow(per_bucket(arrived, sort, f"{PARCELS}, is_open boolean"), scratch)
         found.append(outcome.where("NOT is_open"))
         excerpts = outcome.where("is_open")
-    return reduce(DataFrame.union, found)
+    return delivered(reduce(DataFrame.union, found), STRETCH, homes)
 
 
 def longest_previous_factors(prefixes: np.ndarray) -> np.ndarray:

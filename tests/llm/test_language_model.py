@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardlens.llm import seating
+from cardlens.llm import parcels, seating
 from cardlens.llm.gibbs import Chain
 from cardlens.llm.language_model import PitmanYorModel
 from cardlens.session import small_table
@@ -69,7 +69,8 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     assert scores.agg(F.sum(F.pow(10, "score"))).first()[0] == pytest.approx(1, abs=1e-4)
 
 
-def test_a_refit_on_other_partitions_gives_the_same_scores(spark, model):
+def test_other_partitions_and_routes_give_the_same_scores(spark, model, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_DIRECT_BUCKETS", 1)
     again = PitmanYorModel.fit(documents(spark, TRAINING).repartition(7), common_words=16)
     table = documents(spark, chain_texts(3, 20))
     first, second = (sorted(fit.score(table).select("score").collect()) for fit in (model, again))

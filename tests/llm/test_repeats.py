@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 
-from cardlens.llm import segments, shelves, suffix_dedup
+from cardlens.llm import parcels, segments, shelves, suffix_dedup
 from cardlens.llm.arrays import combine
 from cardlens.llm.substring_dedup import remove_repeated_passages, top_symbols
 from cardlens.llm.suffix_dedup import longest_previous_factors, remove_later_copies
@@ -60,8 +60,9 @@ def repeated_passages_by_brute_force(texts, width):
 
 @pytest.fixture
 def cramped(monkeypatch):
-    """Many buckets, short batches and crowded anchors, as in a huge corpus."""
+    """Many buckets, hubs, short batches and crowded anchors, as in a huge corpus."""
     monkeypatch.setattr(shelves, "BYTES_PER_SHELF", 4_000)
+    monkeypatch.setattr(parcels, "MAX_DIRECT_BUCKETS", 1)
     monkeypatch.setattr(segments, "SENDERS_PER_LANE", 6)
     monkeypatch.setattr(suffix_dedup, "SEGMENTS_PER_LANE", 6)
     monkeypatch.setattr(shelves, "_WINDOWS_AT_ONCE", 150)
