@@ -129,18 +129,29 @@ def longest_previous_factors(prefixes: np.ndarray) -> np.ndarray:
 
     ``prefixes`` has the first bytes of each suffix as a row; no factor is measured beyond them.
     """
-    width = prefixes.shape[1]
-    suffix_array = np.argsort(prefixes.view(f"V{width}")[:, 0], kind="stable")
-    factors = np.zeros(len(prefixes), np.int64)
-    for positions in (suffix_array, suffix_array[::-1]):
-        nearest = _previous_smaller(positions)
-        later, earlier = positions[nearest >= 0], positions[nearest[nearest >= 0]]
-        differs = prefixes.take(later, axis=0) != prefixes.take(earlier, axis=0)
-        shared = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
-        factors[later] = np.maximum(factors[later], shared)
+    count, width = prefixes.shape
+    suffix_array, factors = _suffix_array(prefixes), np.zeros(count, np.int64)
+    for positions in (suffix_array, suffix_array[::-1].copy()):
+        nearest, earlier = _previous_smaller(positions), np.empty(count, np.int64)
+        earlier[positions] = np.where(nearest < 0, -1, positions[nearest])
+        differs = prefixes != prefixes.take(earlier, axis=0)
+        shared = differs.argmax(axis=1)
+        shared[(shared == 0) & ~differs[:, 0]] = width
+        np.maximum(factors, shared, out=factors, where=earlier >= 0)
     return factors
 
 
+def _suffix_array(prefixes: np.ndarray) -> np.ndarray:
+    """Sorting the first bytes as integers leaves little to do for the slow sort of whole rows."""
+    count, width = prefixes.shape
+    heads = np.zeros((count, 8), np.uint8)
+    heads[:, :width] = prefixes[:, :8]
+    index_bits = count.bit_length()
+    keys = heads.view(">u8")[:, 0] >> index_bits << index_bits | np.arange(count, dtype=np.uint64)
+    rough = (np.sort(keys) & (2**index_bits - 1)).view(np.int64)
+    return rough[np.argsort(prefixes.take(rough, axis=0).view(f"V{width}")[:, 0], kind="stable")]
+
+
 def _previous_smaller(values: np.ndarray) -> np.ndarray:
     """The index of the nearest smaller value before each one, or -1, by pointer jumping."""
     nearest = np.arange(len(values)) - 1
