@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +57,10 @@ class KeyedState:
 
     def remember(self, batch: DataFrame, number: int, draft: Folder) -> None:
         """Store the rows of ``batch``, with the parts that they absorb, in version ``number``."""
-        state, size = batch.select(*self.schema.names), batch.count()
-        absorbed = list(self._parts(number - 1, after=number & (number - 1)))
-        for part, rows in absorbed:
-            state, size = state.unionByName(part.read("", self.schema)), size + rows
+        parts = self._parts(number - 1, after=number & (number - 1))
+        absorbed = [part.read("", self.schema) for part, _ in parts]
+        state = reduce(DataFrame.unionByName, absorbed, batch.select(*self.schema.names))
+        size = state.count()
         state, buckets = self.fold(state) if absorbed else state, _buckets(size)
         target = (draft / self.name / f"up-to-{size}").qualified_path()
         if buckets == 1:

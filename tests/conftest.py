@@ -64,7 +64,7 @@ def any_size(request: pytest.FixtureRequest) -> None:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
