@@ -16,7 +16,7 @@ from cardlens.llm.parcels import PARCELS, delivered, per_bucket, records_of, sen
 # The token that ends every text, and so also the context of every first word.
 END = 0
 POSTING = np.dtype([("context", "u8"), ("word", "u8"), ("doc_id", "i8"), ("times", "i4")])
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 5 << 20
 
 _USES = np.dtype([("hash", "u8"), ("uses", "i8")])
 

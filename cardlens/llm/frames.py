@@ -8,7 +8,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.session import pin, using_settings
+from cardlens.session import on_all_cores, pin, using_settings
 from cardlens.sources.folders import Folder
 
 # The characters that separate words, and the pattern of a word.
@@ -16,6 +16,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def settle(table: DataFrame) -> DataFrame:
@@ -30,6 +31,18 @@ def stow(table: DataFrame, scratch: Folder) -> DataFrame:
         return scratch.write(uuid.uuid4().hex, table.select("*"))
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """A stored table of texts, ready to stream through Python on all cores in small batches.
+
+    Spark's default batch is far too large for long texts, since both sides hold several copies of
+    it. Unless the session has a limit of its own, this sets one. It stays, as results are lazy.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    return on_all_cores(texts)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a bounded ``value`` together with its classes, as Spark does for task code."""
 

@@ -136,7 +136,7 @@ def _reseat(dishes: DataFrame, fetched: DataFrame, before: Directory, seed: tupl
 
     def draw(bucket: int, parcel: pa.Table, words: pa.Table) -> pa.Table:
         records, rng = unpack(parcel, DISH), np.random.default_rng([*seed, bucket, 1])
-        *_, odds = before.read(records, words)
+        *_, odds = before.reader(words)(records)
         tables = draw_tables(records["customers"], odds, before.franchise.discount, rng)
         records["extra_tables"], records["customers"] = tables - 1, 0
         return pack(records[tables > 1], bucket)

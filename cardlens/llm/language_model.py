@@ -8,7 +8,7 @@ its predictive probabilities under those samples.
 The model keeps every word and pair of the corpus, and stays distributed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.arrays import by_text_size, combine
 from cardlens.llm.bigrams import BATCH_BYTES, END, POSTING, Lexicon, add_up, find
-from cardlens.llm.frames import share, text_or_empty
+from cardlens.llm.frames import for_python, share, text_or_empty
 from cardlens.llm.gibbs import Chain, merge_dishes
 from cardlens.llm.parcels import (
     PARCELS,
@@ -33,11 +33,14 @@ from cardlens.llm.parcels import (
     unpack,
 )
 from cardlens.llm.restaurants import DISH, Directory, Franchise, pair_keys, with_customers
-from cardlens.session import on_all_cores
 
 BYTES_PER_BUCKET = 7 << 20
 COMMON_WORDS = 1 << 19
 
+# Maps pairs to their word's count and to its probability after their context.
+_Predictor = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+_BATCHES_PER_BUCKET = 8
 # A pair is crowded if it alone has this share of a bucket's tokens, so there are few per bucket.
 _CROWDED_SHARE = 1 / 16
 # Parts of scores are whole multiples of these units, so the order of adding them does not matter.
@@ -65,7 +68,7 @@ class PitmanYorModel:
         """
         texts = documents.select(text_or_empty().alias("text"))
         buckets = bucket_count(texts, BYTES_PER_BUCKET)
-        texts = on_all_cores(texts)
+        texts = for_python(texts)
         lexicon = share(texts.sparkSession, Lexicon.of(texts, buckets, common_words))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +108,14 @@ class PitmanYorModel:
         def predict(_: int, parcels: pa.Table, known: pa.Table) -> pa.Table:
             is_dish = known["is_dish"].to_numpy()
             dishes = np.concatenate([unpack(known.filter(is_dish), DISH), crowded.value])
-            tallies = _tally(unpack(parcels, POSTING), dishes, directory, known.filter(~is_dish))
+            predictor = _predictor(dishes, directory, known.filter(~is_dish))
+            batches = parcels.to_batches(max(1, len(parcels) // _BATCHES_PER_BUCKET)) or [parcels]
+            postings = (unpack(batch, POSTING) for batch in batches)
+            tallies = np.concatenate([_tally(some, predictor, franchise) for some in postings])
             return send_by(tallies, tallies["doc_id"], buckets)
 
         texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        posted = on_all_cores(texts.where("doc_id IS NOT NULL")).mapInArrow(post, PARCELS)
+        posted = for_python(texts.where("doc_id IS NOT NULL")).mapInArrow(post, PARCELS)
         posted = delivered(posted, POSTING, buckets)
         fetched = directory.fetch(franchise.requests(posted, POSTING), self.words)
         known = self.dishes.withColumn("is_dish", F.lit(True))
@@ -118,17 +124,24 @@ class PitmanYorModel:
         return _document_scores(delivered(tallied, _TALLY, buckets))
 
 
-def _tally(
-    postings: np.ndarray, dishes: np.ndarray, directory: Directory, fetched: pa.Table
-) -> np.ndarray:
-    """What one bucket's pairs add to the counts and scores of each document."""
-    franchise, keys = directory.franchise, pair_keys(dishes)
-    order = np.argsort(keys)
-    found, where = find(keys[order], pair_keys(postings))
+def _predictor(dishes: np.ndarray, directory: Directory, fetched: pa.Table) -> _Predictor:
+    franchise, read = directory.franchise, directory.reader(fetched)
+    keys, order = np.unique(pair_keys(dishes), return_index=True)
     mean_tables = 1 + dishes["extra_tables"] / directory.samples
-    guests, count, weight = directory.read(postings, fetched)
-    weight[found] += (dishes["customers"] - franchise.discount * mean_tables)[order[where]]
+    seated = (dishes["customers"] - franchise.discount * mean_tables)[order]
+
+    def predict(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        guests, count, weight = read(pairs)
+        found, where = find(keys, pair_keys(pairs))
+        weight[found] += seated[where]
+        return count, weight / (franchise.strength + guests)
+
+    return predict
+
 
+def _tally(postings: np.ndarray, predict: _Predictor, franchise: Franchise) -> np.ndarray:
+    """What some pairs add to the counts and scores of their documents."""
+    count, probability = predict(postings)
     doc_ids, document = np.unique(postings["doc_id"], return_inverse=True)
 
     def per_document(per_token: np.ndarray | int) -> np.ndarray:
@@ -142,7 +155,7 @@ def _tally(
         n_tokens=per_document(1),
         n_unknown=per_document(count == 0),
         base_score=per_document(np.log10(base) / _UNITS["base_score"]),
-        score=per_document(np.log10(weight / (franchise.strength + guests)) / _UNITS["score"]),
+        score=per_document(np.log10(probability) / _UNITS["score"]),
     )
 
 

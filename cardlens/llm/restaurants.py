@@ -5,6 +5,7 @@ A dish also needs totals that belong to its two words. Those of a bounded number
 are broadcast, and those of all other words are fetched through a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -134,8 +135,8 @@ class Directory:
         answers = per_bucket_of_both(requests, words.where(F.col("kind") == _RARE), answer)
         return delivered(answers, layout, buckets)
 
-    def read(self, pairs: np.ndarray, fetched: pa.Table) -> tuple[np.ndarray, ...]:
-        """For each pair: its context's count, its word's count and its mean odds of a new table."""
+    def reader(self, fetched: pa.Table) -> Callable[[np.ndarray], tuple[np.ndarray, ...]]:
+        """Maps pairs to their context's count, their word's count and mean odds of a new table."""
         layout, common = word_layout(self.samples), self.franchise.common
         rare = unpack(fetched, layout)
         rare = rare.take(np.argsort(rare["word"]))
@@ -150,9 +151,12 @@ class Directory:
             rows[uncommon[found]] += 1 + where
             return rows
 
-        context, word = rows_of(pairs["context"]), rows_of(pairs["word"])
-        odds = np.einsum("ij,ij->i", opening.take(context, axis=0), probability.take(word, axis=0))
-        return count[context], count[word], odds.astype(np.float64) / self.samples
+        def read(pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+            context, word = rows_of(pairs["context"]), rows_of(pairs["word"])
+            odds = np.einsum("ij,ij->i", opening.take(context, 0), probability.take(word, 0))
+            return count[context], count[word], odds.astype(np.float64) / self.samples
+
+        return read
 
 
 def _figures(

@@ -2,8 +2,12 @@
 
 import hashlib
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
+from textwrap import dedent
 
 import duckdb
 import pyarrow.parquet as pq
@@ -100,6 +104,22 @@ def test_line_dedup_and_mixing_run_no_python_in_any_step(spark, sample_dir, monk
         assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_executors_need_not_have_the_library_installed(data_root, tmp_path, monkeypatch):
+    script = f"""
+        import inspect, sys
+        sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+        from cardlens.llm import queries
+        from cardlens.session import build_session
+
+        spark = build_session({{"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"}})
+        for name, query in inspect.getmembers(queries, inspect.isfunction):
+            if query.__module__ == queries.__name__ and not name.startswith("_"):
+                assert query(spark, {f"{data_root}/sf0.001"!r}).collect()
+    """
+    monkeypatch.delenv("PYTHONPATH", raising=False)
+    subprocess.run([sys.executable, "-c", dedent(script)], cwd=tmp_path, check=True, timeout=600)
+
+
 def test_each_pipeline_stage_takes_effect(spark, sample_dir, quality):
     docs, results = read_documents(spark, sample_dir), []
     columns = docs.dtypes
