@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.arrays import by_text_size
 from cardlens.llm.components import smallest_reachable
-from cardlens.llm.frames import settle, text_or_empty
+from cardlens.llm.frames import for_python, settle, text_or_empty
 from cardlens.llm.shingles import band_keys, least_linked, overlaps, shingle_sets, signature
 from cardlens.operators.skew import lookup
-from cardlens.session import on_all_cores
 
 # A block has about this many shingles at most, and about this many documents.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 19, 512
@@ -117,7 +116,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return on_all_cores(texts).mapInArrow(sketch, _SKETCH)
+    return for_python(texts).mapInArrow(sketch, _SKETCH)
 
 
 def _shared(rows: DataFrame, key: str, summary: Column) -> DataFrame:

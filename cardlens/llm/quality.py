@@ -6,8 +6,9 @@ says something about a word that is rare. Word vectors are pooled per document,
 learns from labelled documents what the pooled vectors of good ones look like.
 """
 
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import pairwise
 from typing import Self
 
@@ -18,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.arrays import Words, by_text_size, bytes_of, combine, opens_run
-from cardlens.llm.frames import share, text_or_empty
+from cardlens.llm.frames import for_python, share, text_or_empty
 from cardlens.llm.network import Network, fit_calibrated
 from cardlens.llm.parcels import PARCELS, pack, unpack
-from cardlens.session import on_all_cores
 
 MAX_TRAINING_ROWS = 20_000
 
@@ -30,7 +30,7 @@ _SLOTS = 1 << 16
 _CONTEXT_SIZE, _SPELLING_SIZE = 64, 48
 _WORD_SIZE = _CONTEXT_SIZE + _SPELLING_SIZE + 1
 _SHARDS = 64
-_SUM = np.dtype("i8")
+_SUM, _COMPONENT = np.dtype("i8"), np.dtype("f2")
 _BATCH_BYTES = 2 << 20
 _WORDS_AT_ONCE = 1 << 12
 
@@ -74,18 +74,26 @@ class QualityClassifier:
                 pooled = pa.array(list(pool(batch["text"], contexts.value)))
                 yield batch.drop_columns("text").append_column("pooled", pooled)
 
-        examples = (
-            on_all_cores(texts)
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                rows = pa.concat_batches(batches)
+                features = rows["pooled"].flatten().to_numpy().reshape(len(rows), -1)
+                network = fit_calibrated(features, rows["quality"].to_numpy(), seed)
+                yield pa.record_batch({"network": [pickle.dumps(astuple(network))]})
+
+        trained = (
+            for_python(texts)
             .join(F.broadcast(sample), "doc_id")
             .select(lot.alias("lot"), "quality", "text")
             .mapInArrow(describe, "lot bigint, quality double, pooled array<float>")
             .orderBy("lot", "pooled")
             .limit(max_training_rows)
-            .toArrow()
+            .mapInArrow(train, "network binary")
+            .collect()
         )
-        features = examples["pooled"].combine_chunks().flatten().to_numpy()
-        is_good = examples["quality"].to_numpy()
-        return cls(contexts, fit_calibrated(features.reshape(-1, 2 * _WORD_SIZE), is_good, seed))
+        if not trained:
+            return cls(contexts, fit_calibrated(np.zeros((0, 2 * _WORD_SIZE)), np.zeros(0)))
+        return cls(contexts, Network(*pickle.loads(trained[0].network)))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``documents`` plus ``score``, the probability of being good, and ``predicted``.
@@ -102,7 +110,7 @@ class QualityClassifier:
             pooled = (pool(batch["text"], contexts.value) for batch in batches)
             return pa.array(np.concatenate([[], *map(network.probabilities, pooled)]))
 
-        scored = on_all_cores(documents).withColumn("score", probability(text_or_empty()))
+        scored = for_python(documents).withColumn("score", probability(text_or_empty()))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -121,13 +129,13 @@ def context_vectors(texts: DataFrame) -> np.ndarray:
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         parcels = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-        total = sum(unpack(parcel, _SUM) for parcel in parcels)
-        yield from pack(total, key[0].as_py()).to_batches()
+        sums = sum(unpack(parcel, _SUM) for parcel in parcels).reshape(-1, _CONTEXT_SIZE)
+        scaled = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+        yield from pack(scaled.astype(_COMPONENT).reshape(-1), key[0].as_py()).to_batches()
 
-    partial = on_all_cores(texts.select("text")).mapInArrow(count, PARCELS)
+    partial = for_python(texts.select("text")).mapInArrow(count, PARCELS)
     shards = partial.groupBy("bucket").applyInArrow(add_up, PARCELS).toArrow().sort_by("bucket")
-    sums = np.resize(unpack(shards, _SUM), (_SLOTS, _CONTEXT_SIZE)).astype(np.float32)
-    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    return np.resize(unpack(shards, _COMPONENT), (_SLOTS, _CONTEXT_SIZE))
 
 
 def pool(texts: pa.Array, contexts: np.ndarray) -> np.ndarray:
