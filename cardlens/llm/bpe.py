@@ -4,20 +4,26 @@ import base64
 import json
 import os
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.frames import let
+from cardlens.session import small_table, using_settings
 
 # While a word is merged, each of its tokens is a separator and an id with a fixed number of digits.
 _SEPARATOR = ","
 _FINISHED = "."
+# Spark refuses these for fear of subqueries that use a lambda's variables, which a constant cannot.
+_ALLOW_SUBQUERY = {
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"
+}
 
 
 @dataclass(frozen=True)
@@ -37,40 +43,46 @@ class Vocabulary:
         fields = (line.rpartition(b" ") for line in lines if line)
         return cls({base64.b64decode(piece): int(rank) for piece, _, rank in fields})
 
-    def encode_word(self, word: Column) -> Column:
-        """The ids of one match of the split pattern.
-
-        A fold that starts with a token per byte, and in each step merges the adjacent pair with
-        the lowest rank.
-        """
-        content, places = word.cast("binary"), F.sequence(F.lit(1), F.octet_length(word))
-
-        def encode(table: Column) -> Column:
-            def token_of(piece: Column) -> Column:
-                return self._look_up(table, F.hex(piece).cast("binary"))
-
-            def step(tokens: Column, _: Column) -> Column:
-                is_finished = tokens.endswith(_FINISHED)
-                return F.when(is_finished, tokens).otherwise(self._merge_best(table, tokens))
-
-            single_bytes = F.transform(places, lambda at: token_of(F.substring(content, at, 1)))
-            start = F.coalesce(token_of(content), F.array_join(single_bytes, ""))
-            merged = F.btrim(F.aggregate(places, start, step), F.lit(_SEPARATOR + _FINISHED))
-            return F.split(merged, _SEPARATOR).cast("array<int>")
-
+    def encode(self, rows: DataFrame, words: Column) -> DataFrame:
+        """``rows`` plus ``ids``: for each of ``words``, matches of the split pattern, its ids."""
         rank_maps = _literal(self._rank_maps, "array<map<string, string>>")
-        return let(rank_maps.cast("array<map<binary, string>>"), encode)
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that an array of ids stands for; an id beyond the vocabulary is an error."""
+        return _using_literal(
+            rows,
+            "ids",
+            rank_maps.cast("array<map<binary, string>>"),
+            lambda table: F.transform(words, lambda word: self._fold(table, word.cast("binary"))),
+        )
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """``rows`` plus ``decoded``, the bytes of their ``ids``; an unknown id is an error."""
         pieces = [None] * (max(self.ranks.values()) + 1)
         for piece, rank in self.ranks.items():
             pieces[rank] = base64.b64encode(piece).decode()
+
+        def concatenate(table: Column) -> Column:
+            unknown = F.raise_error("an id is not in the vocabulary")
+            spelled = F.transform("ids", lambda token: F.coalesce(F.get(table, token), unknown))
+            return F.array_join(spelled, "").cast("binary")
+
         # Casts between binary and string keep every byte, and only strings can be joined at once.
         table = _literal(pieces, "array<binary>").cast("array<string>")
-        unknown = F.raise_error("an id is not in the vocabulary")
-        spelled = F.transform(ids, lambda token: F.coalesce(F.get(table, token), unknown))
-        return F.array_join(spelled, "").cast("binary")
+        return _using_literal(rows, "decoded", table, concatenate)
+
+    def _fold(self, table: Column, word: Column) -> Column:
+        """Start with a token per byte, and in each step merge the pair with the lowest rank."""
+
+        def token_of(piece: Column) -> Column:
+            return self._look_up(table, F.hex(piece).cast("binary"))
+
+        def step(tokens: Column, _: Column) -> Column:
+            is_finished = tokens.endswith(_FINISHED)
+            return F.when(is_finished, tokens).otherwise(self._merge_best(table, tokens))
+
+        places = F.sequence(F.lit(1), F.octet_length(word))
+        single_bytes = F.transform(places, lambda at: token_of(F.substring(word, at, 1)))
+        start = F.coalesce(token_of(word), F.array_join(single_bytes, ""))
+        merged = F.btrim(F.aggregate(places, start, step), F.lit(_SEPARATOR + _FINISHED))
+        return F.split(merged, _SEPARATOR).cast("array<int>")
 
     def _merge_best(self, table: Column, tokens: Column) -> Column:
         """Merge the best pair wherever it occurs, from left to right, or finish if there is none.
@@ -136,3 +148,16 @@ class Vocabulary:
 def _literal(value: list, data_type: str) -> Column:
     """A large constant, which the optimizer folds into a single literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+
+
+def _using_literal(
+    rows: DataFrame, name: str, literal: Column, use: Callable[[Column], Column]
+) -> DataFrame:
+    """``rows`` plus the column ``use(literal)``.
+
+    The literal enters as a scalar subquery. Otherwise Spark would spell out its megabytes in every
+    description of the plan that it makes and keeps.
+    """
+    one_row = small_table(rows.sparkSession, [(1,)], "one int").select(literal.alias("literal"))
+    with using_settings(rows.sparkSession, _ALLOW_SUBQUERY):
+        return rows.withColumn(name, let(one_row.scalar(), use))

@@ -98,11 +98,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary, ids = Vocabulary.load(STANDARD_VOCABULARY), F.col("ids")
     documents = read_documents(spark, data_dir).select("doc_id", "text")
-    return encode_documents(documents, vocabulary).select(
+    return vocabulary.decode(encode_documents(documents, vocabulary)).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

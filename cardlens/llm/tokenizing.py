@@ -1,24 +1,26 @@
-"""Encodes whole documents with a byte-level BPE vocabulary, merging each distinct word once.
+"""Encodes whole documents with a byte-level BPE vocabulary, merging only distinct words.
 
 All merging is done by the Spark expressions of ``bpe``. The most frequent words of the corpus are
 encoded first and broadcast. Tasks then split each text into words and fill in those ids, and the
 distinct words that are left are encoded within the text's own row, so no text is shuffled.
 """
 
+import io
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.arrays import Words, by_text_size, bytes_of, offsets_of, ranges
 from cardlens.llm.bpe import Vocabulary
-from cardlens.llm.frames import let, settle, text_or_empty
-from cardlens.session import on_all_cores
+from cardlens.llm.frames import for_python, let, settle, spare_name, text_or_empty
 
 # The split pattern that goes with the GPT-2 family of rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,6 +28,7 @@ MAX_COMMON_WORDS = 1 << 20
 
 _MAX_COMMON_BYTES = 48
 _BATCH_BYTES = 6 << 20
+_ENCODED = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 _DRAFT = "struct<stretches: array<array<int>>, gaps: array<int>, rare: array<string>>"
 
 
@@ -38,29 +41,33 @@ def encode_documents(
     text has no tokens. Every row is encoded on its own, whatever its id. Other columns pass
     through, except that ``ids`` is replaced. No rows in, no rows out.
     """
-    documents = on_all_cores(documents)
+    documents = for_python(documents)
     words = _common_words(documents.select(text_or_empty().alias("text")), max_common_words)
-    encoded = words.withColumn("ids", vocabulary.encode_word(F.col("word")))
-    common = documents.sparkSession.sparkContext.broadcast(encoded.toArrow())
-    shorten = _shortener(vocabulary)
+    encoded = vocabulary.encode(words, F.array("word")).withColumn("ids", F.flatten("ids"))
+    parts = [part for (part,) in encoded.mapInArrow(_compressed, "part binary").collect()]
+    common = documents.sparkSession.sparkContext.broadcast(parts)
+    shorten, name = _shortener(vocabulary), spare_name(documents)
 
     @F.arrow_udf(_DRAFT)
-    def draft(texts: pa.Array) -> pa.Array:
-        batches = by_text_size([pa.record_batch({"text": texts})], _BATCH_BYTES)
-        all_words = (shorten(split(batch["text"])) for batch in batches)
-        return pa.concat_arrays([_draft(words, common.value) for words in all_words])
+    def draft(all_texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = cache(lambda: _decompressed(common.value))
+        for texts in all_texts:
+            batches = by_text_size([pa.record_batch({"text": texts})], _BATCH_BYTES)
+            all_words = (shorten(split(batch["text"])) for batch in batches)
+            yield pa.concat_arrays([_draft(words, known()) for words in all_words])
+        # Workers outlive their task, and Arrow would hold on to the freed memory.
+        known.cache_clear()
+        pa.default_memory_pool().release_unused()
 
-    def fill_gaps(drafted: Column) -> Column:
-        def splice(rare_ids: Column) -> Column:
-            return F.zip_with(
-                drafted.stretches,
-                drafted.gaps,
-                lambda ids, gap: F.when(gap.isNull(), ids).otherwise(F.concat(ids, rare_ids[gap])),
-            )
+    def fill_gaps(rare_ids: Column) -> Column:
+        def extended(known: Column, gap: Column) -> Column:
+            return F.when(gap.isNull(), known).otherwise(F.concat(known, rare_ids[gap]))
 
-        return F.flatten(let(F.transform(drafted.rare, vocabulary.encode_word), splice))
+        return F.flatten(F.zip_with(F.col(name).stretches, F.col(name).gaps, extended))
 
-    return documents.withColumn("ids", let(draft(text_or_empty()), fill_gaps))
+    drafted = documents.withColumn(name, draft(text_or_empty()))
+    with_rare_ids = vocabulary.encode(drafted, F.col(name).rare)
+    return with_rare_ids.withColumn("ids", let(F.col("ids"), fill_gaps)).drop(name)
 
 
 def split(texts: pa.Array) -> Words:
@@ -150,9 +157,23 @@ def _common_words(texts: DataFrame, limit: int) -> DataFrame:
     return words.where(F.col("uses") > too_rare).select("word").repartition(cores)
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of encoded words as Parquet bytes, which are less than half its size."""
+    for batch in batches:
+        part = io.BytesIO()
+        pq.write_table(pa.table(batch).sort_by("word"), part, compression="zstd")
+        yield pa.record_batch({"part": [part.getvalue()]})
+
+
+def _decompressed(parts: list[bytes]) -> pa.Table:
+    tables = (pq.ParquetFile(io.BytesIO(part)).read(use_threads=False) for part in parts)
+    return pa.concat_tables([_ENCODED.empty_table(), *(table.cast(_ENCODED) for table in tables)])
+
+
 def _draft(words: Words, common: pa.Table) -> pa.StructArray:
-    """Per text: its distinct ``rare`` words, which fills each of the ``gaps`` that they leave, and
-    the ``stretches`` of known ids before, between and after the gaps.
+    """Each text as ``stretches`` of known ids with ``gaps`` between them.
+
+    A gap holds the number of the one among the text's distinct ``rare`` words that fills it.
     """
     found = pc.index_in(common["word"], words.distinct)
     common_ids = common["ids"].filter(found.is_valid()).combine_chunks()

@@ -41,7 +41,7 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, vocabulary, common_wor
     texts += [*ODD_TEXTS, "<|endoftext|>", "I'LL say we'll", "a" * 20_001, "so long " * 50_000]
     texts += ["".join(rng.choices(letters, k=60_000)) for letters in (ascii_letters, "日本語の文字")]
     encoded = encode_documents(documents(spark, texts), vocabulary, common_words)
-    rows = encoded.withColumn("decoded", vocabulary.decode(F.col("ids"))).collect()
+    rows = vocabulary.decode(encoded).collect()
     expected = library_encoder(vocabulary)
     assert len(rows) == len(texts)
     for row in rows:
@@ -57,13 +57,21 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark, vocabul
     assert encode_documents(documents(spark, [None]), vocabulary).first().ids == []
 
 
+def test_no_text_is_shuffled_and_no_row_or_plan_carries_the_tables(spark, vocabulary, capsys):
+    texts = spark.range(100).select(F.col("id").cast("string").alias("text"))
+    vocabulary.decode(encode_documents(texts, vocabulary)).explain()
+    plan = capsys.readouterr().out
+    assert len(plan) < 20_000 and "Exchange" not in plan
+    assert plan.count("transform(array(Subquery") == 2 and plan.count("draft(") == 1
+
+
 def test_unknown_ids_and_incomplete_vocabularies_are_refused(spark, vocabulary):
     with pytest.raises(PySparkException, match="not in the vocabulary"):
-        spark.range(1).select(vocabulary.decode(F.array(F.lit(10**6)))).collect()
+        vocabulary.decode(small_table(spark, [([10**6],)], "ids array<int>")).collect()
     with pytest.raises(ValueError, match="every single byte"):
         Vocabulary({b"a": 0})
     with pytest.raises(ValueError, match="ranks before one of its parts"):
-        Vocabulary(SINGLE_BYTES | {b"abc": 256, b"ab": 257}).encode_word(F.lit("abc"))
+        Vocabulary(SINGLE_BYTES | {b"abc": 256, b"ab": 257}).encode(spark.range(1), F.lit(["abc"]))
 
 
 def test_a_token_that_no_merge_leads_to_is_used_only_for_a_whole_word(spark):
