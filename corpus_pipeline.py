@@ -56,9 +56,10 @@ def encode_and_verify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     vocabulary = Vocabulary.load(STANDARD_VOCABULARY)
     checks = {
         "n_tokens": F.size("ids").cast("long"),
-        "round_trip": vocabulary.decode(F.col("ids")) == text_or_empty().cast("binary"),
+        "round_trip": F.col("decoded") == text_or_empty().cast("binary"),
     }
-    return encode_documents(docs, vocabulary).withColumns(checks).drop("text")
+    both_ways = vocabulary.decode(encode_documents(docs, vocabulary))
+    return both_ways.withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
