@@ -39,6 +39,10 @@ IMPORTANCES = "feature_importance"
 _MIN_ROWS_PER_PARTITION = 20_000
 _MAX_ROWS_PER_PARTITION = 2_000_000
 
+# A forest keeps a bootstrap count and a node for each row and tree, about 15 bytes that a task
+# reads in every pass. This many of those pairs make some 450 MB.
+_MAX_ROW_TREES_PER_PARTITION = 30_000_000
+
 _MODEL_TYPES = {
     "logistic": LogisticRegressionModel,
     "forest": RandomForestClassificationModel,
@@ -71,6 +75,18 @@ class TrainingSet:
         )
         return cls(sizes.attach(pin(laid_out)), sizes)
 
+    def for_trees(self, trees: int) -> Self:
+        """The same rows in partitions small enough for growing that many trees at once.
+
+        Larger ones are dealt out evenly, copies of a row too, over a multiple of their number.
+        """
+        partitions = self.rows.rdd.getNumPartitions()
+        pieces = math.ceil(self.sizes.total * trees / (partitions * _MAX_ROW_TREES_PER_PARTITION))
+        if pieces <= 1:
+            return self
+        dealt = self.rows.repartition(partitions * pieces)
+        return type(self)(dealt.sortWithinPartitions(*FEATURES, "is_fraud"), self.sizes)
+
     def for_mllib(self, weight: str, scaler: Scaler | None = None) -> DataFrame:
         return self.rows.select(
             _feature_vector(scaler).alias("features"),
@@ -178,7 +194,7 @@ def fit_forest(training: TrainingSet, trees: int = 100, max_depth: int = 12) ->
         cacheNodeIds=True,
         seed=SEED,
     )
-    return Classifier("forest", forest.fit(training.for_mllib("balanced_weight")))
+    return Classifier("forest", forest.fit(training.for_trees(trees).for_mllib("balanced_weight")))
 
 
 def fit_boosted(
