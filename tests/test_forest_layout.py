@@ -40,6 +40,7 @@ def small_tasks(monkeypatch):
     ("query", "n_train"),
     [
         (models.feature_importance, 240),
+        (models.random_forest, 240),
     ],
 )
 def test_all_training_rows_reach_the_forest_in_bounded_tasks(
