@@ -41,6 +41,7 @@ def small_tasks(monkeypatch):
     [
         (models.feature_importance, 240),
         (models.random_forest, 240),
+        (models.score_new_transactions, 240),
     ],
 )
 def test_all_training_rows_reach_the_forest_in_bounded_tasks(
