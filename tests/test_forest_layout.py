@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardlens.models import classifiers
 from cardlens.models.classifiers import TrainingSet
 from cardlens.models.features import FeatureEncoder
-from cardlens.queries import models
+from cardlens.queries import models, streams
 from cardlens.sources import tables
 from tests.awkward_tables import write_table
 from tests.builders import NOON, PAYMENT, RUN_DATE, column_of, rows_of
@@ -42,6 +42,7 @@ def small_tasks(monkeypatch):
         (models.feature_importance, 240),
         (models.random_forest, 240),
         (models.score_new_transactions, 240),
+        (streams.stream_fraud_scoring, 240),
     ],
 )
 def test_all_training_rows_reach_the_forest_in_bounded_tasks(
