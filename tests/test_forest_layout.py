@@ -43,6 +43,7 @@ def small_tasks(monkeypatch):
         (models.random_forest, 240),
         (models.score_new_transactions, 240),
         (streams.stream_fraud_scoring, 240),
+        (models.time_holdout_backtest, 250),
     ],
 )
 def test_all_training_rows_reach_the_forest_in_bounded_tasks(
