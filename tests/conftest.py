@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cardlens.models import binning, classifiers
 from cardlens.operators import skew
 from cardlens.session import build_session, using_settings
 from cardlens.sources import keyed_state
@@ -61,6 +62,14 @@ def any_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def binned_trees(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Grow trees on a few rows as on millions: binned, in several blocks and tasks."""
+    monkeypatch.setattr(classifiers, "_MAX_MLLIB_TREE_ROWS", 0)
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(binning, "_MAX_BLOCKS_PER_PARTITION", 10)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     if "TEST_DATA_DIR" not in os.environ:
