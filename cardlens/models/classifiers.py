@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.metrics import DEFAULT_THRESHOLD
 from cardlens.models.binning import bin_edges, binned_blocks
+from cardlens.models.boosting import boost
 from cardlens.models.ensemble import Ensemble
 from cardlens.models.features import FEATURES
 from cardlens.models.forest import FEATURES_PER_SPLIT, grow_forest
@@ -233,6 +234,12 @@ def fit_boosted(
     """Gradient-boosted trees for log loss on the unscaled features, with frauds weighted up."""
     if not training.sizes.has_both:
         return Classifier("boosted", None)
+    if training.sizes.total > _MAX_MLLIB_TREE_ROWS and max_depth > 0:
+        weights = np.array(training.sizes.boosting_weights())
+        edges, rates = bin_edges(training.rows, weights), [1.0] + [learning_rate] * (trees - 1)
+        with binned_blocks(training.rows, training.sizes.total, edges) as blocks:
+            grown = boost(blocks, weights, rates, max_depth)
+        return Classifier("boosted", Ensemble(edges, grown, rates))
     boosting = GBTClassifier(
         weightCol="weight",
         maxIter=trees,
