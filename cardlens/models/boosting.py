@@ -30,6 +30,10 @@ _MAX_CHAINED_ROUNDS = 20
 # From more partitions than this, sums are added up on the executors before they are collected.
 _MAX_COLLECTED_SUMS = 16
 
+# Margins are written in every round and read for every level. They hardly compress, and at a
+# serialized storage level Spark would pack and unpack them each time.
+_MARGIN_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+
 
 def boost(
     blocks: RDD, class_weights: np.ndarray, rates: list[float], max_depth: int
@@ -42,7 +46,7 @@ def boost(
             if steps:
                 anew = len(steps) % _MAX_CHAINED_ROUNDS == 0
                 state = _advanced(fresh, tuple(steps)) if anew else _advanced(state, (steps[-1],))
-                cached.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+                cached.append(state.persist(_MARGIN_STORAGE))
             tree = _grow(state, class_weights, max_depth)
             trees.append(tree)
             steps.append((routes(tree), rate * tree["total"] / tree["weight"]))
@@ -85,23 +89,26 @@ def _grow(state: RDD, class_weights: np.ndarray, max_depth: int) -> np.ndarray:
 def _sums(state: RDD, tree: np.ndarray, leaves: np.ndarray) -> np.ndarray:
     """By leaf, feature and bin: the number of rows and the sum of their targets, each by label."""
     way, starts = routes(tree), slots(tree, leaves) * TREE_BINS
-    features, size = len(FEATURES), len(leaves) * TREE_BINS
+    features, size, is_root = len(FEATURES), len(leaves) * TREE_BINS, len(tree) == 1
 
     def add_up(partition: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
-        sums = np.zeros((2, features, 2, size))
+        sums = np.zeros((2, features, size), complex)
         for label, block, margins in blocks:
-            start = starts.take(descend(block, way))
-            wanted, sign = np.flatnonzero(start < size), 2.0 * label - 1
-            rows, start = block.take(wanted), start.take(wanted)
-            if margins is None:
-                targets = np.full(len(rows), sign)
-            else:
-                targets = 4 * sign / (1 + np.exp(2 * sign * margins.take(wanted)))
-            for feature, (counts, totals) in enumerate(sums[label]):
-                places = cells(rows, FIELD_BITS * feature, start)
-                counts += np.bincount(places, minlength=size)
-                totals += np.bincount(places, targets, size)
-        yield partition, sums
+            wanted, start = slice(None), 0
+            if not is_root:
+                start = starts.take(descend(block, way))
+                wanted = np.flatnonzero(start < size)
+                start = start.take(wanted)
+            rows, sign = block[wanted], 2.0 * label - 1
+            # As one complex number, a row's count and its target are added in a single step.
+            terms = np.full(len(rows), complex(1, sign))
+            if margins is not None:
+                terms.imag = 4 * sign / (1 + np.exp(2 * sign * margins[wanted]))
+            own = np.zeros((features, size), complex)
+            for feature, tally in enumerate(own):
+                np.add.at(tally, cells(rows, FIELD_BITS * feature, start), terms)
+            sums[label] += own
+        yield partition, np.stack([sums.real, sums.imag], axis=2)
 
     parts = state.mapPartitionsWithIndex(add_up)
     if parts.getNumPartitions() > _MAX_COLLECTED_SUMS:

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cardlens.models import boosting
+from cardlens.models import boosting, trees
 from cardlens.models.classifiers import Classifier, TrainingSet, fit_boosted
 from cardlens.models.ensemble import Ensemble
 from cardlens.models.features import FEATURES
@@ -35,3 +35,37 @@ def test_binned_boosting_gives_the_probabilities_of_mllib(
     found = Classifier.load(folder, "boosted")
     assert isinstance(found.model, Ensemble) and len(found.model.trees) == rounds
     assert probabilities(found, rows) == pytest.approx(expected, abs=1e-9)
+
+
+def test_margins_are_cached_unpacked_and_released(rows, binned_trees, monkeypatch):
+    cached, sums = {}, boosting._sums
+
+    def recording(state, *arguments):
+        if state.is_cached:
+            cached[state] = state.getStorageLevel()
+        return sums(state, *arguments)
+
+    monkeypatch.setattr(boosting, "_sums", recording)
+    fit_boosted(TrainingSet.of(rows, 2), 3, 2)
+    assert [(level.deserialized, level.useDisk) for level in cached.values()] == [(True, True)] * 2
+    assert not any(state.is_cached for state in cached)
+
+
+@pytest.mark.parametrize("leaf", [0, 1, 2])
+def test_a_leaf_has_exactly_the_counts_and_totals_of_its_rows(spark, leaf):
+    draw, blocks = np.random.default_rng(8), []
+    tree = np.zeros(3 if leaf else 1, trees.NODE)
+    tree["left"][0], tree["feature"][0], tree["bin"][0] = leaf > 0, 2, 20
+    expected = np.zeros((len(FEATURES), trees.TREE_BINS, 2, 2))
+    for label, size in [(0, 900), (1, 200), (0, 700), (1, 0)]:
+        bins = draw.integers(trees.TREE_BINS, size=(len(FEATURES), size))
+        margins, sign = draw.normal(size=size), 2.0 * label - 1
+        edges = [np.arange(trees.TREE_BINS - 1)] * len(FEATURES)
+        blocks.append((label, trees.pack(bins, edges), margins))
+        targets = 4 * sign / (1 + np.exp(2 * sign * margins))
+        is_own = [bins[2] >= 0, bins[2] <= 20, bins[2] > 20][leaf]
+        for sums, places in zip(expected, bins[:, is_own]):
+            sums[:, 0, label] += np.bincount(places, minlength=trees.TREE_BINS)
+            sums[:, 1, label] += np.bincount(places, targets[is_own], trees.TREE_BINS)
+    (found,) = boosting._sums(spark.sparkContext.parallelize(blocks, 1), tree, np.array([leaf]))
+    assert np.array_equal(found, expected)
