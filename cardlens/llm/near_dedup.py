Shuffle signatures and bands once in minhash_near_dedup

Symptom: Shuffle grew faster than the corpus: 236 MB on 0.10 GB of documents and 1,545 MB on 0.51 GB, a power of 1.17.
Evidence: Once the table of exact copies outgrew a broadcast, the join that folds them ran four times and moved every signature each time (308 MB). All bands were then shuffled twice, to be counted and to be looked up (283 MB), though nearly all are unique.
Fix: Store the folded signatures and find the buckets in one pass over them, with a window. Hot bands are still added up in each task and looked up.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 556 -> 569 s, shuffle 1.52 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 135 -> 91 MB; at 6 GB of input CPU 3313 -> 2461 s, shuffle 23.35 -> 16.26 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 747 -> 235 MB; with hot keys, at 0.6 GB of input CPU 453 -> 525 s, shuffle 0.63 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 135 -> 75 MB.

@@ -18,14 +18,14 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.llm.arrays import by_text_size
 from cardlens.llm.components import smallest_reachable
 from cardlens.llm.frames import for_python, settle, text_or_empty
 from cardlens.llm.shingles import band_keys, least_linked, overlaps, shingle_sets, signature
-from cardlens.operators.skew import lookup
+from cardlens.operators.skew import lookup, split_hot
 
 # A block has about this many shingles at most, and about this many documents.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 19, 512
@@ -68,14 +68,12 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     sketches = settle(_sketch(texts, similarity))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     twins = _shared(linkable, "fingerprint", F.min("doc_id").alias("original"))
-    folded = lookup(linkable, twins, "fingerprint")
+    folded = settle(lookup(linkable, twins, "fingerprint").drop("fingerprint", "size"))
     is_copy = F.coalesce(F.col("doc_id") > F.col("original"), F.lit(False))
     copies = folded.where(is_copy).select("doc_id", "original").toDF("high", "low")
 
     band = F.explode("bands").alias("band")
-    entries = folded.where(~is_copy).select("doc_id", "n_shingles", band)
-    buckets = _shared(entries, "band", F.min("doc_id").alias("first"))
-    entries = settle(lookup(entries, buckets, "band", "inner"))
+    entries = settle(_in_buckets(folded.where(~is_copy).select("doc_id", "n_shingles", band)))
     texts = settle(texts.join(entries.select("doc_id").distinct(), "doc_id").distinct())
 
     def joined_up(links: DataFrame, seats: DataFrame) -> DataFrame:
@@ -124,6 +122,21 @@ def _shared(rows: DataFrame, key: str, summary: Column) -> DataFrame:
     return settle(rows.groupBy(key).agg(F.count("*").alias("size"), summary).where("size > 1"))
 
 
+def _in_buckets(entries: DataFrame) -> DataFrame:
+    """The entries that share their ``band``, with its bucket's ``size`` and ``first`` document.
+
+    Nearly all bands are unique, so adding them up in each task would not shrink them. They are
+    shuffled once and counted in a window; only hot bands are added up and looked up.
+    """
+    ordinary, hot = split_hot(entries, "band")
+    bucket, first = Window.partitionBy("band"), F.min("doc_id")
+    sized = ordinary.withColumns({"size": F.count("*").over(bucket), "first": first.over(bucket)})
+    if hot is not None:
+        buckets = _shared(hot, "band", first.alias("first"))
+        sized = sized.unionByName(lookup(hot, buckets, "band", "inner"))
+    return sized.where("size > 1")
+
+
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     grouped = rows.join(groups.toDF("doc_id", "component_id"), "doc_id", "left")
     return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))

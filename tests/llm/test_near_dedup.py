@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardlens.llm import near_dedup
+from cardlens.llm import frames, near_dedup
 from cardlens.llm.components import smallest_reachable
 from cardlens.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from cardlens.llm.shingles import signature
@@ -87,6 +87,29 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
     assert near_duplicate_groups(table.limit(0)).count() == 0
 
 
+def test_odd_rows_are_folded_and_banded_once(spark, as_if_large, monkeypatch, capsys):
+    pin = frames.pin
+    monkeypatch.setattr(frames, "pin", lambda table: table.explain() or pin(table))
+    rows = [(1, "a b"), (1, "a b"), (None, "a b"), (2, "a b"), (2, "c"), (3, "c"), (4, None)]
+    table = small_table(spark, [*rows, (5, ""), (6, " ")], "doc_id long, text string")
+    groups = near_duplicate_groups(table).collect()
+    found = Counter((row.doc_id, row.component_id) for row in groups)
+    alone = {(doc_id, doc_id): 1 for doc_id in (None, 4, 5, 6)}
+    assert found == {(1, 1): 2, (2, 1): 2, (3, 1): 1, **alone}
+    plans = capsys.readouterr().out
+    assert plans.count("Join [fingerprint") == plans.count("explode(bands") == 1
+
+
+def test_a_hot_band_is_counted_whole_and_apart_from_the_others(spark, as_if_large, capsys):
+    rows = [(doc_id, -1) for doc_id in range(5, 105)] + [(7, -2), (3, -2), (9, -3), (9, -3)]
+    unique = [(doc_id, doc_id) for doc_id in range(100)]
+    buckets = near_dedup._in_buckets(small_table(spark, rows + unique, "doc_id long, band long"))
+    expected = {-1: (100, 5), -2: (2, 3), -3: (2, 9)}
+    assert sorted(map(tuple, buckets.collect())) == sorted(row + expected[row[1]] for row in rows)
+    buckets.explain()
+    assert "Union" in capsys.readouterr().out
+
+
 def test_signatures_agree_as_often_as_sets_overlap():
     pairs = [np.arange(100) + 1_000 * trial for trial in range(300)]
     agree = np.array([signature(both[:90], 160) == signature(both[10:], 160) for both in pairs])
