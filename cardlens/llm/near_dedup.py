Compare each small family once in minhash_near_dedup

Symptom: The second pass of exact comparisons moved and shingled more texts than the first, and grew faster than the corpus: 8,566 texts on 0.10 GB and 46,657 on 0.51 GB.
Evidence: Documents that are similar but below the threshold stay in different groups, so their buckets were compared again even when one tile of the first pass had held them all. That stage took 15 task seconds and read 80 MB.
Fix: Leave out the circles of buckets whose members all sat in one tile. Every pair that was compared before is still compared.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 556 -> 569 s, shuffle 1.52 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 135 -> 91 MB; at 6 GB of input CPU 3313 -> 2461 s, shuffle 23.35 -> 16.26 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 747 -> 235 MB; with hot keys, at 0.6 GB of input CPU 453 -> 525 s, shuffle 0.63 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 135 -> 75 MB.

@@ -7,7 +7,7 @@ pairs of a bucket are never listed:
 2. Each candidate is compared with the most central document of its buckets and a bounded block
    of its fellows. This joins up a family of near copies of any size in linear work.
 3. Buckets that still span several groups are gone through in bounded tiles, leaving out the
-   pairs inside their main group.
+   pairs inside their main group and the buckets that step 2 has compared whole.
 4. Crowded buckets come last, and first lose the documents that provably match nothing in them.
 """
 
@@ -79,8 +79,9 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     def joined_up(links: DataFrame, seats: DataFrame) -> DataFrame:
         return smallest_reachable(links.union(_verify(seats, texts, similarity)))
 
-    groups = joined_up(copies, _around_centres(entries))
-    members = _unsettled_circles(_with_group(entries, groups))
+    first_seats = settle(_around_centres(entries))
+    groups = joined_up(copies, first_seats)
+    members = _yet_to_meet(_unsettled_circles(_with_group(entries, groups)), first_seats)
     outsiders = members.where("outside").groupBy("circle").count()
     crowded = settle(outsiders.where(F.col("count") > BLOCK_DOCUMENTS).select("circle"))
     groups = joined_up(groups, _across_groups(lookup(members, crowded, "circle", "anti")))
@@ -182,6 +183,14 @@ def _unsettled_circles(entries: DataFrame) -> DataFrame:
     )
 
 
+def _yet_to_meet(members: DataFrame, seats: DataFrame) -> DataFrame:
+    """``members`` without the circles that sat whole in one tile, where all pairs were compared."""
+    sizes = members.groupBy("circle").count()
+    together = members.join(seats, "doc_id").groupBy("circle", "tile").count()
+    scattered = settle(sizes.join(together, ["circle", "count"], "anti").select("circle"))
+    return settle(lookup(members, scattered, "circle", "semi"))
+
+
 def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
     members = _with_group(members.drop("component_id"), groups)
     outside = F.col("component_id") != F.coalesce("new_main", "main")

@@ -71,6 +71,16 @@ def test_pages_that_only_share_a_template_are_not_compared_in_pairs(spark, monke
     assert sum(table.count() for table in seats) < 3 * len(texts)
 
 
+def test_pairs_just_short_of_the_threshold_are_compared_once(spark, monkeypatch):
+    rng, seats, verify = random.Random(3), [], near_dedup._verify
+    openings = [prose(rng, 100) for _ in range(30)]
+    texts = [f"{opening} {prose(rng, 12)}" for opening in openings for _ in "ab"]
+    monkeypatch.setattr(near_dedup, "_verify", lambda *on: seats.append(on[0]) or verify(*on))
+    result = near_duplicate_groups(documents(spark, texts), Similarity(0.85))
+    assert by_id(result, "n_shingles", "component_id", "kept") == by_brute_force(texts, 85)
+    assert sum(table.count() for table in seats) == len(texts)
+
+
 def test_the_threshold_is_exact_and_long_texts_count_whole(spark):
     words = prose(random.Random(1), 200_000, 10**6).split()
     spans = [(0, 104), (0, 89), (200, 304), (200, 288), (0, 200_000), (0, 190_000), (0, 100_000)]
