@@ -1,6 +1,7 @@
 """Joins and splits that hold up when one key has a large share of all rows."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from cardlens.session import shuffle_width
 # A smaller group is done in one task sooner than it could be split.
 MIN_HOT_ROWS = 20_000
 
-_PROBES_PER_TASK = 1_000
+# So many rows of the smallest hot key are probed, which gives its size to about a tenth.
+_PROBES_PER_HOT_KEY = 100
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
@@ -23,17 +25,25 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
 def hot_keys(table: DataFrame, key: str) -> list:
     """The values of ``key``, null among them, that would fill over half a task on their own.
 
-    There can be only about two per task, however large the table. Sizes are estimated from a
-    random probe; the answer decides how rows are routed and never which rows a result has.
+    There can be only about two per task, however large the table. One random probe estimates both
+    their sizes and the table's; the answer decides how rows are routed and never which rows a
+    result has.
     """
-    rows = table.count()
-    if rows < MIN_HOT_ROWS:
+    most_keys = 2 * shuffle_width(table.sparkSession)
+    probed_share = min(1.0, _PROBES_PER_HOT_KEY / MIN_HOT_ROWS)
+    largest = (
+        table.select(F.col(key).alias("key"))
+        .sample(probed_share, seed=0)
+        .rollup("key")
+        .agg(F.grouping("key").alias("is_total"), F.count("*").alias("rows"))
+        .where(F.col("rows") >= MIN_HOT_ROWS * probed_share)
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(1 + most_keys)
+    )
+    if not largest:
         return []
-    tasks = shuffle_width(table.sparkSession)
-    probed_share = min(1.0, _PROBES_PER_TASK * tasks / rows)
-    hot_rows = max(MIN_HOT_ROWS, rows / (2 * tasks))
-    sizes = table.select(key).sample(probed_share, seed=0).groupBy(key).count()
-    return [row[key] for row in sizes.where(F.col("count") >= hot_rows * probed_share).collect()]
+    total, *sizes = largest
+    return [size.key for size in sizes if size.rows >= total.rows / most_keys]
 
 
 def split_hot(table: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
@@ -51,16 +61,23 @@ def _is_among(key: str, values: list) -> Column:
     return column.isNull() | listed if None in values else column.isNotNull() & listed
 
 
-def lookup(facts: DataFrame, entries: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    entries: DataFrame,
+    key: str,
+    how: str = "left",
+    find_hot: Callable[[], list] | None = None,
+) -> DataFrame:
     """Join ``facts``, where any key may be hot, to ``entries`` with one row per key.
 
     ``entries`` is measured first, so it should be stored or pinned. If it is small it is
     broadcast and the facts do not move. Otherwise both sides are shuffled, the facts of each hot
-    key spread over all tasks and its entry copied to each of them.
+    key spread over all tasks and its entry copied to each of them. Finding those keys takes a pass
+    over ``facts``, unless the caller has a cheaper way to ``find_hot`` ones.
     """
     if fits_broadcast(entries):
         return facts.join(F.broadcast(entries), key, how)
-    is_hot = _is_among(key, hot_keys(facts, key))
+    is_hot = _is_among(key, find_hot() if find_hot else hot_keys(facts, key))
     copies = F.when(is_hot, shuffle_width(facts.sparkSession)).otherwise(1)
     # Unlike a random number, the input partition is the same when a lost task runs again.
     salted_facts = facts.withColumn(_SALT, F.spark_partition_id() % copies)

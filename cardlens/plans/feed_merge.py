@@ -48,7 +48,8 @@ def merge_feed(feed: DataFrame, table: PaymentsTable) -> Folder:
     feed, stored_ids = schema.require_schema(feed, schema.FEED), table.read().select("trans_num")
     with table.versions.publish() as draft:
         newest = draft.write(CORRECTIONS, newest_deliveries(feed).select(*schema.PAYMENTS.names))
-        known = lookup(stored_ids, newest.select("trans_num"), "trans_num", "left_semi")
+        sent_ids = newest.select("trans_num")
+        known = lookup(stored_ids, sent_ids, "trans_num", "left_semi", find_hot=table.hot_ids)
         replaced = known.distinct().count()
         added = newest.count() - replaced
         draft.write_all(

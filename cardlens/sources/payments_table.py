@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens import schema
-from cardlens.operators.skew import lookup
+from cardlens.operators.skew import hot_keys, lookup
 from cardlens.session import pin
 from cardlens.sources.folders import VERSION, Versions
 
@@ -21,6 +21,7 @@ class PaymentsTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.versions = Versions(spark, path)
+        self._hot_ids: dict[tuple[int, ...], list] = {}
 
     def append(self, payments: DataFrame) -> None:
         """Add rows without touching earlier ones; refuse them if their columns do not match."""
@@ -30,23 +31,41 @@ class PaymentsTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """All payments, now or ``as_of`` a version; none if nothing has been stored yet."""
-        numbers = [number for number in self.versions.numbers() if as_of is None or number <= as_of]
-        start = max(set(numbers) & set(self.versions.numbers(having=COMPACTED)), default=0)
-        current = [number for number in numbers if number >= start]
+        current = self._current(as_of)
         rows = self._read(f"{{{COMPACTED},{APPENDED},{CORRECTIONS}}}", current)
         if set(current).isdisjoint(self.versions.numbers(having=CORRECTIONS)):
             return rows.drop(VERSION)
         corrected = self._read(CORRECTIONS, current).groupBy("trans_num")
-        rows = lookup(rows, pin(corrected.agg(F.max(VERSION).alias("corrected_in"))), "trans_num")
+        newest = pin(corrected.agg(F.max(VERSION).alias("corrected_in")))
+        rows = lookup(rows, newest, "trans_num", find_hot=lambda: self.hot_ids(as_of))
         is_current = F.col("corrected_in").isNull() | (F.col(VERSION) >= F.col("corrected_in"))
         return rows.where(is_current).select(*schema.PAYMENTS.names)
 
+    def hot_ids(self, as_of: int | None = None) -> list:
+        """The ids, null among them, that a join with the table should spread over all tasks.
+
+        Published rows never change and a merge adds only one row per id, so the table is probed
+        again only after an append or a compaction.
+        """
+        merges = set(self.versions.numbers(having=CORRECTIONS))
+        loads = tuple(number for number in self._current(as_of) if number not in merges)
+        if loads not in self._hot_ids:
+            rows = self._read(f"{{{COMPACTED},{APPENDED}}}", list(loads))
+            self._hot_ids[loads] = hot_keys(rows, "trans_num")
+        return self._hot_ids[loads]
+
     def compact(self) -> None:
         """Rewrite the table with its corrections applied, so that reading it needs no join."""
         number = max(self.versions.numbers(), default=-1) + 1
         with self.versions.publish(number) as draft:
             draft.write(COMPACTED, self.read(as_of=number - 1))
 
+    def _current(self, as_of: int | None) -> list[int]:
+        """The versions that make up the table: the last compaction and those after it."""
+        numbers = [number for number in self.versions.numbers() if as_of is None or number <= as_of]
+        start = max(set(numbers) & set(self.versions.numbers(having=COMPACTED)), default=0)
+        return [number for number in numbers if number >= start]
+
     def _read(self, name: str, numbers: list[int]) -> DataFrame:
         return self.versions.read_numbered(name, schema.PAYMENTS, numbers)
 

@@ -73,6 +73,15 @@ def test_hot_keys_include_null_and_leave_out_small_keys(rows, as_if_large):
     assert set(skew.hot_keys(rows, "key")) == {"hot", None}
 
 
+def test_a_sparse_probe_finds_the_hot_keys_of_a_large_table(spark):
+    lot = F.col("id") % 100
+    key = F.when(lot < 20, -1).when(lot < 30, None).otherwise(F.col("id"))
+    table = spark.range(2_000_000).select(key.alias("rows"))
+    assert set(skew.hot_keys(table, "rows")) == {-1, None}
+    assert skew.hot_keys(table.where("rows = -1"), "rows") == [-1]
+    assert skew.hot_keys(table.limit(1_000), "rows") == skew.hot_keys(table.limit(0), "rows") == []
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, rows, any_size, how):
     entries = small_table(spark, [("hot", 1), ("a", 2), (None, 3), ("z", 4)], "key string, n int")

@@ -99,6 +99,37 @@ class TestMerge:
         feed_merge.merge_feed(feed(spark, {"trans_num": "fixed", "amt": 8}), table)
         assert column_of(table.read().where("trans_num = 'fixed'"), "amt") == [8]
 
+    def test_merging_and_reading_back_probe_the_stored_rows_once(
+        self, spark, table, deliveries, as_if_large, monkeypatch
+    ):
+        stored_files, frame, passes = set(table.read().inputFiles()), type(spark.range(0)), []
+
+        def recorded(action):
+            return lambda rows: passes.append(set(rows.inputFiles())) or action(rows)
+
+        for name in ("count", "collect"):
+            monkeypatch.setattr(frame, name, recorded(getattr(frame, name)))
+        feed_merge.merge_feed(deliveries, table)
+        merged = table.read()
+        # One pass finds the hot ids and one counts the replaced payments.
+        assert sum(stored_files <= files for files in passes) == 2
+        expected = [("fixed", None), ("new", 3), ("kept", 1), ("kept", 1), (None, 1)]
+        assert_same_rows(rows_of(merged, "trans_num", "amt"), expected)
+
+    def test_hot_ids_follow_appends_and_compactions(self, spark, table, as_if_large):
+        assert table.hot_ids() == []
+        table.append(payments(spark, *[{"trans_num": "hot"}] * 50, {"trans_num": "rare"}))
+        version = feed_merge.merge_feed(feed(spark, {"trans_num": "hot"}), table)
+        assert rows_of(version.read(feed_merge.COUNTS), "added", "replaced") == [(0, 1)]
+        table.append(payments(spark, *[{"trans_num": None}] * 50))
+        assert set(table.hot_ids()) == {"hot", None} and table.hot_ids(as_of=1) == ["hot"]
+        version = feed_merge.merge_feed(feed(spark), table)
+        assert rows_of(version.read(feed_merge.COUNTS), "added", "replaced") == [(0, 0)]
+        sizes = table.read().groupBy("trans_num").count()
+        assert_same_rows(sizes, [("hot", 1), ("rare", 1), (None, 50)])
+        table.compact()
+        assert table.hot_ids() == [None]
+
     def test_a_stop_leaves_the_earlier_table(self, table, deliveries, monkeypatch):
         before, write_all = rows_of(table.read()), Folder.write_all
 
