Measure only close calls exactly in approximate_neighbours

Symptom: The search took 1,074 CPU seconds per GB of vectors, nearly three quarters of them in Python.
Evidence: Every query copied and subtracted all vectors of its leaves and sorted all distances to keep ten, which took 7 of 22 task seconds. Fitting the tree subtracted every centre from every point in the same way, for 2.8 s.
Fix: Estimate distances from inner products, with a bound on their rounding error, and subtract only the pairs that the bound cannot rule out. The tree, the leaves visited, ties and scores stay the same.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 336 -> 302 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3007 -> 1935 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 103 -> 52 s, peak JVM execution memory of a task 179 -> 179 MB; with hot keys, at 0.6 GB of input CPU 336 -> 341 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -1,6 +1,7 @@
 """A hierarchical k-means tree and its best-bin-first traversal (Muja and Lowe, 2009)."""
 
 import heapq
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -8,6 +9,8 @@ from typing import Self
 import numpy as np
 
 _LLOYD_STEPS = 8
+_POINTS_AT_ONCE = 1 << 10
+_EPSILON, _TINY = sys.float_info.epsilon, sys.float_info.min
 
 
 @dataclass(frozen=True)
@@ -62,12 +65,42 @@ class KMeansTree:
 
 
 def squared_distances(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
-    differences = vectors - point
-    return np.einsum("ij,ij->i", differences, differences)
+    return squared_lengths(vectors - point)
+
+
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def may_be_nearest(lengths: np.ndarray, products: np.ndarray, width: int, k: int) -> np.ndarray:
+    """Which pairs of vectors may be among the ``k`` nearest along the first axis, ties included.
+
+    A pair's summed squared ``lengths`` less twice its inner product is its squared distance. That
+    is far cheaper than ``squared_distances`` but rounds differently, so a pair is only ruled out
+    by more than both can err over ``width`` components, and never if the sum overflows.
+    """
+    if len(products) <= k:
+        return np.ones(products.shape, bool)
+    estimates = lengths - 2 * products
+    errors = 4 * (width + 4) * _EPSILON * lengths + _TINY
+    at_most = estimates + errors
+    limit = at_most.min(axis=0) if k == 1 else np.partition(at_most, k - 1, axis=0)[k - 1]
+    return ~(estimates - errors > limit)
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmin([squared_distances(points, centre) for centre in centres], axis=0)
+    """The number of each point's nearest centre. Only close calls are measured exactly."""
+    found = []
+    for first in range(0, len(points), _POINTS_AT_ONCE):
+        block = points[first : first + _POINTS_AT_ONCE]
+        lengths = squared_lengths(centres)[:, None] + squared_lengths(block)
+        possible = may_be_nearest(lengths, centres @ block.T, block.shape[1], 1)
+        nearest, unsure = possible.argmax(axis=0), possible.sum(axis=0) > 1
+        if len(close_calls := block[unsure]):
+            distances = [squared_distances(close_calls, centre) for centre in centres]
+            nearest[unsure] = np.argmin(distances, axis=0)
+        found.append(nearest)
+    return np.concatenate(found)
 
 
 def _k_means(points: np.ndarray, k: int, rng: np.random.Generator) -> list[np.ndarray]:
@@ -78,7 +111,7 @@ def _k_means(points: np.ndarray, k: int, rng: np.random.Generator) -> list[np.nd
         centres.append(points[np.argmax(gaps / rng.exponential(size=len(points)))])
         gaps = np.minimum(gaps, squared_distances(points, centres[-1]))
     for _ in range(_LLOYD_STEPS):
-        nearest = _nearest(points, centres)
+        nearest = _nearest(points, np.array(centres))
         clusters = [points[nearest == number] for number in np.unique(nearest)]
         centres = [cluster.mean(axis=0) for cluster in clusters]
     return clusters

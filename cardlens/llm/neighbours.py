@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.arrays import offsets_of, ranges
 from cardlens.llm.frames import settle, share
-from cardlens.llm.kmeans_tree import KMeansTree, squared_distances
+from cardlens.llm.kmeans_tree import KMeansTree, may_be_nearest, squared_distances, squared_lengths
 from cardlens.llm.vectors import (
     ROWS_PER_SHARD,
     as_matrix,
@@ -190,14 +190,16 @@ def _nearest_in_leaves(rows: pa.Table, asked: pa.Table, width: int, k: int) -> p
     rows = rows.sort_by("leaf")
     (ids, vectors), leaf_of = as_matrix(rows, width), rows["leaf"].to_numpy()
     query_ids, queries = as_matrix(asked, width)
-    found, scores = [], []
+    lengths, found, scores = squared_lengths(vectors), [], []
     for query_id, query, leaves in zip(query_ids, queries, asked["leaves"], strict=True):
-        first = np.searchsorted(leaf_of, leaves.values)
-        offered = ranges(first, np.searchsorted(leaf_of, leaves.values, "right") - first)
-        offered = offered[ids[offered] != query_id]
+        first, end = _spans(leaf_of, leaves.values.to_numpy())
+        offered = ranges(first, end - first)
+        products = np.concatenate([vectors[a:b] @ query for a, b in zip(first, end, strict=True)])
+        is_other = ids[offered] != query_id
+        offered, products = offered[is_other], products[is_other]
+        offered = offered[may_be_nearest(lengths[offered] + query @ query, products, width, k)]
         distances = np.sqrt(squared_distances(vectors.take(offered, axis=0), query))
-        near = np.flatnonzero(distances <= np.sort(distances)[:k].max(initial=0))
-        near = near[np.lexsort([ids[offered[near]], distances[near]])[:k]]
+        near = np.lexsort([ids[offered], distances])[:k]
         found.append(offered[near])
         scores.append(distances[near])
     chosen = np.concatenate([np.zeros(0, np.int64), *found])
@@ -209,3 +211,11 @@ def _nearest_in_leaves(rows: pa.Table, asked: pa.Table, width: int, k: int) -> p
             "leaf": leaf_of[chosen],
         }
     )
+
+
+def _spans(leaf_of: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the rows of ``leaves`` start and end in the sorted ``leaf_of``; adjacent ones join."""
+    leaves = np.sort(leaves)
+    first, end = np.searchsorted(leaf_of, leaves), np.searchsorted(leaf_of, leaves, "right")
+    is_gap = first[1:] > end[:-1]
+    return first[np.append(True, is_gap)], end[np.append(is_gap, True)]

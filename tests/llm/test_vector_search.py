@@ -3,11 +3,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cardlens.llm import kmeans_tree, neighbours
 from cardlens.llm import vectors as tiling
 from cardlens.llm.inner_products import candidates, top_inner_products
+from cardlens.llm.kmeans_tree import KMeansTree, squared_distances
 from cardlens.llm.neighbours import NeighbourIndex, nearest_neighbours
 from cardlens.session import small_table
 
@@ -79,6 +82,43 @@ def test_calibrated_search_reaches_its_recall_on_other_queries(spark, noise, mos
     assert len(found) == 1_500 and hits >= 0.9 * len(found) and checks < most_checks
 
 
+def search_in_leaves(matrix, query, leaves, k):
+    """One query's matches in a shard whose vector ``n`` lies in leaf ``n % 10``."""
+    ids = np.arange(len(matrix))
+    rows = pa.table({"vec_id": ids, "embedding": matrix.tolist(), "leaf": ids % 10})
+    asked = rows.slice(query, 1).append_column("leaves", [[leaves]])
+    return neighbours._nearest_in_leaves(rows, asked, matrix.shape[1], k).to_pydict()
+
+
+@pytest.mark.parametrize(("scale", "shift"), [(1, 0), (0.1, 0), (1, 1e8), (1e-162, 0), (1e154, 0)])
+def test_rounding_ties_and_overflow_change_no_nearest_vector(scale, shift):
+    matrix = np.random.default_rng(0).integers(-2, 3, (1_500, 4)) * float(scale) + shift
+    with np.errstate(all="ignore"):
+        exact = np.array([squared_distances(matrix, centre) for centre in matrix[:16]])
+        assert (kmeans_tree._nearest(matrix, matrix[:16]) == exact.argmin(axis=0)).all()
+        for query, k in enumerate([1, 10, 10, 10, 1_000]):
+            distances, leaves = np.sqrt(exact[query]), [7, 1, 2, 12]
+            ranked = best_by_brute_force(distances, query, len(matrix))
+            expected = [at for at in ranked if at % 10 in leaves][:k]
+            found = search_in_leaves(matrix, query, leaves, k)
+            assert (found["vec_id"], found["score"]) == (expected, distances[expected].tolist())
+
+
+def test_only_close_calls_are_measured_exactly(monkeypatch):
+    matrix, measured = np.random.default_rng(0).normal(size=(2_000, 8)), []
+    tree = KMeansTree.fit(matrix, leaf_size=64, branching=16)
+
+    def counted(vectors, point):
+        measured.append(len(vectors))
+        return squared_distances(vectors, point)
+
+    for module in (kmeans_tree, neighbours):
+        monkeypatch.setattr(module, "squared_distances", counted)
+    tree.leaves_of(matrix)
+    search_in_leaves(matrix, 0, list(range(10)), 10)
+    assert sum(measured) == 10
+
+
 def test_few_repeated_ragged_and_zero_vectors_clashing_columns_and_empty_tables(spark):
     rows = [(1, [3.0]), (1, [3.0]), (2, [0.0, -4.0]), (3, [0.0, 0.0]), (4, []), *UNUSABLE]
     table = small_table(spark, rows, SCHEMA).withColumns({"shard": F.lit("x"), "rank": F.lit("y")})
