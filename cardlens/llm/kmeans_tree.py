Traverse the tree with less work in approximate_neighbours

Symptom: Python workers still took 429 CPU seconds per GB of vectors, most of them to decide which leaves to search.
Evidence: The three stages that traverse the tree took 7 of 17 task seconds. A traversal made a NumPy call for every inner node, and calibration went through the whole tree twice per query.
Fix: Measure a small subtree in one call, skip the traversal when every leaf is searched anyway, and end calibration's at the last true neighbour. The order of the bins and the results stay the same.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 336 -> 302 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3007 -> 1935 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 103 -> 52 s, peak JVM execution memory of a task 179 -> 179 MB; with hot keys, at 0.6 GB of input CPU 336 -> 341 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -10,6 +10,7 @@ import numpy as np
 
 _LLOYD_STEPS = 8
 _POINTS_AT_ONCE = 1 << 10
+_NODES_AT_ONCE = 1 << 8
 _EPSILON, _TINY = sys.float_info.epsilon, sys.float_info.min
 
 
@@ -53,16 +54,26 @@ class KMeansTree:
         Each descent takes the nearest child and queues the others by their distance from the
         query; the next descent starts from the head of that priority queue.
         """
-        queue = [(0.0, 0)]
+        queue, distances = [(0.0, 0)], {}
         while queue:
             _, node = heapq.heappop(queue)
             while below := self.children[node]:
-                distances = squared_distances(self.centres[below], query).tolist()
-                (_, node), *others = sorted(zip(distances, below, strict=True))
+                if below[0] not in distances:
+                    distances.update(self._measure(below, query))
+                (_, node), *others = sorted([(distances[child], child) for child in below])
                 for other in others:
                     heapq.heappush(queue, other)
             yield node
 
+    def _measure(self, siblings: list[int], query: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Nodes with their squared distances: ``siblings``, and the subtrees between if small.
+
+        A NumPy call costs more than a few distances do, so one call serves many small nodes.
+        """
+        span = range(siblings[0], siblings[-1] + 1)
+        nodes = span if len(span) <= _NODES_AT_ONCE else siblings
+        return zip(nodes, squared_distances(self.centres[nodes], query).tolist(), strict=True)
+
 
 def squared_distances(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
     return squared_lengths(vectors - point)

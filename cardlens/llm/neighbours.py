@@ -9,6 +9,7 @@ the wanted share of them.
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice, takewhile
 from typing import Self
 
 import numpy as np
@@ -52,14 +53,27 @@ class _Layout:
         """The leaves that hold vectors, best bin first, each with the vectors seen before it."""
         seen = 0
         for leaf in self.tree.best_bins(query):
-            if size := self.starts[leaf + 1] - self.starts[leaf]:
+            if size := self.starts.item(leaf + 1) - self.starts.item(leaf):
                 yield leaf, seen
                 seen += size
 
     def shards_of(self, leaf: int) -> range:
-        first, end = self.starts[leaf : leaf + 2]
+        first, end = self.starts.item(leaf), self.starts.item(leaf + 1)
         return range(first // self.rows_per_shard, (end - 1) // self.rows_per_shard + 1)
 
+    def leaves_to_search(self, query: np.ndarray, enough: int) -> list[int]:
+        """The best leaves until they hold ``enough`` vectors. Taking all needs no traversal."""
+        if enough >= self.starts[-1]:
+            return np.flatnonzero(np.diff(self.starts)).tolist()
+        return [leaf for leaf, _ in takewhile(lambda visit: visit[1] < enough, self.visits(query))]
+
+    def seen_before(self, query: np.ndarray, leaves: list[int]) -> list[int]:
+        """The vectors seen before each of ``leaves``. The traversal ends at the last of them."""
+        wanted = set(leaves)
+        reached = (visit for visit in self.visits(query) if visit[0] in wanted)
+        seen = dict(islice(reached, len(wanted)))
+        return [seen[leaf] for leaf in leaves]
+
 
 @dataclass(frozen=True)
 class NeighbourIndex:
@@ -124,9 +138,7 @@ class NeighbourIndex:
             for batch in batches:
                 for row, query in enumerate(as_matrix(batch, full_width)[1]):
                     leaves = defaultdict(list)
-                    for leaf, seen in layout.value.visits(query[:width]):
-                        if seen >= enough:
-                            break
+                    for leaf in layout.value.leaves_to_search(query[:width], enough):
                         for shard in layout.value.shards_of(leaf):
                             leaves[shard].append(leaf)
                     yield (
@@ -161,8 +173,7 @@ class NeighbourIndex:
         def depths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for query, leaves in zip(as_matrix(batch, width)[1], batch["leaves"], strict=True):
-                    seen = dict(layout.value.visits(query))
-                    yield pa.record_batch({"seen": [seen[leaf] for leaf in leaves.as_py()]})
+                    yield pa.record_batch({"seen": layout.value.seen_before(query, leaves.as_py())})
 
         seen_first = truth.mapInArrow(depths, "seen bigint").toArrow()["seen"].to_numpy()
         checks = k + 1

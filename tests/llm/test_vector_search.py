@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm import kmeans_tree, neighbours
 from cardlens.llm import vectors as tiling
+from cardlens.llm.arrays import offsets_of
 from cardlens.llm.inner_products import candidates, top_inner_products
 from cardlens.llm.kmeans_tree import KMeansTree, squared_distances
 from cardlens.llm.neighbours import NeighbourIndex, nearest_neighbours
@@ -119,6 +120,30 @@ def test_only_close_calls_are_measured_exactly(monkeypatch):
     assert sum(measured) == 10
 
 
+def test_the_tree_is_traversed_only_as_far_as_needed(monkeypatch):
+    matrix = np.random.default_rng(0).normal(size=(2_000, 8))
+    tree, query = KMeansTree.fit(matrix, leaf_size=16, branching=4), matrix[0]
+    sizes = np.bincount(tree.leaves_of(matrix[:300]), minlength=len(tree.children))
+    layout = neighbours._Layout(tree, offsets_of(sizes), rows_per_shard=100)
+    leaves, seen = map(list, zip(*layout.visits(query), strict=True))
+    assert layout.leaves_to_search(query, seen[3]) == leaves[:3]
+
+    order = list(tree.best_bins(query))
+    unvisited = iter(order)
+    monkeypatch.setattr(KMeansTree, "best_bins", lambda *_: unvisited)
+    assert layout.leaves_to_search(query, 300) == sorted(leaves)
+    assert layout.seen_before(query, [leaves[4], leaves[0], leaves[4]]) == [seen[4], 0, seen[4]]
+    assert list(unvisited) == order[order.index(leaves[4]) + 1 :]
+
+
+def test_measuring_whole_subtrees_keeps_the_order_of_the_bins(monkeypatch):
+    matrix = clustered(3_000, 8, 0.3)
+    tree = KMeansTree.fit(matrix, leaf_size=4, branching=4)
+    orders = [list(tree.best_bins(query)) for query in matrix[:5]]
+    monkeypatch.setattr(kmeans_tree, "_NODES_AT_ONCE", 0)
+    assert [list(tree.best_bins(query)) for query in matrix[:5]] == orders
+
+
 def test_few_repeated_ragged_and_zero_vectors_clashing_columns_and_empty_tables(spark):
     rows = [(1, [3.0]), (1, [3.0]), (2, [0.0, -4.0]), (3, [0.0, 0.0]), (4, []), *UNUSABLE]
     table = small_table(spark, rows, SCHEMA).withColumns({"shard": F.lit("x"), "rank": F.lit("y")})
